@@ -1,0 +1,221 @@
+"""Jobs that write tables: the fact load, the device-day rollup and its refresh,
+the workbook import, and the scheduled run that chains them with the reports.
+
+Tables are written below ``out_dir`` when given, else below a fresh folder
+in the session's shared checkpoint folder; each job returns the written
+table read back, so what it returns is what a later reader sees.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldcheck.operators import cleaning, failures, matrix, notes as note_ops, sites as site_ops, trends, verdicts
+from fieldcheck.operators.joins import bounded_broadcast
+from fieldcheck.plans import reports
+from fieldcheck.plans.defaults import MAX_MATRIX_DATES, MONTH_END, MONTH_START, QUARTER_END, QUARTER_START, REFRESH_CUTOFF
+from fieldcheck.plans.registry import DEFAULT_REMOVED, DEFAULT_RESET
+from fieldcheck.schemas import EQUIPMENT_NOTES, SITE_REGISTRY
+from fieldcheck.session import scratch_path
+from fieldcheck.sinks.tables import (
+    export_csv,
+    export_site_reports,
+    read_device_days,
+    write_device_days,
+    write_partitioned,
+    write_table,
+)
+from fieldcheck.sources.tables import (
+    read_note_requests,
+    read_notes,
+    read_report_files,
+    read_report_rows,
+    read_sites,
+    read_tests,
+)
+
+
+def _out(spark: SparkSession, purpose: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else scratch_path(spark, purpose)
+
+
+# Facts ---------------------------------------------------------------------
+
+
+def load_site_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write registered sites' facts partitioned by site and test date; rerunning replaces."""
+    path = _out(spark, "facts", out_dir)
+    facts = reports.load_site_tests_frame(spark, data_dir)
+    write_partitioned(facts, path, ["site", "test_date"], sort_cols=["equipment_id", "time_tested"])
+    back = spark.read.schema(facts.schema).parquet(path)
+    return back.select(*facts.columns)
+
+
+# Device-day rollup ---------------------------------------------------------
+
+
+def build_device_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the device-day rollup from all facts and store it by site and test date."""
+    path = _out(spark, "device-days", out_dir)
+    write_device_days(verdicts.device_days(read_tests(spark, data_dir)), path)
+    return read_device_days(spark, path)
+
+
+def refresh_rollup(spark: SparkSession, all_tests: DataFrame, batch: DataFrame, path: str) -> None:
+    """Recompute only the (site, test date) partitions a batch touches, from all their rows.
+
+    The touched keys are few compared to the facts and are joined as a
+    size-checked broadcast; dynamic partition overwrite replaces exactly
+    those partitions, so a refresh restarted after a stop gives the same
+    table.
+    """
+    touched = (
+        verdicts.with_test_date(verdicts.known_devices(batch)).select("site", "test_date").distinct()
+    )
+    rows = verdicts.with_test_date(all_tests).join(bounded_broadcast(touched), ["site", "test_date"], "left_semi")
+    write_device_days(verdicts.device_days(rows), path)
+
+
+def refresh_device_days(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Rollup of rows stored up to ``cutoff``, then refreshed with the rows stored after it."""
+    path = _out(spark, "device-days-refresh", out_dir)
+    tests = read_tests(spark, data_dir)
+    stamp = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
+    write_device_days(verdicts.device_days(tests.where(F.col("imported_at") <= stamp)), path)
+    refresh_rollup(spark, tests, tests.where(F.col("imported_at") > stamp), path)
+    return read_device_days(spark, path)
+
+
+# Workbook import -----------------------------------------------------------
+
+
+def import_workbooks(
+    spark: SparkSession, files: DataFrame, rows: DataFrame, facts_path: str, audit_path: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Import received workbook rows: append facts once per file, write the audit.
+
+    Files whose rows are already in the fact table are skipped, so a run
+    restarted after a failure appends each file's rows exactly once.
+    """
+    facts = cleaning.import_reports(files, rows)
+    try:
+        done = spark.read.parquet(facts_path).select("file_id").distinct()
+        facts = facts.join(done, "file_id", "left_anti")
+    except Exception:
+        pass
+    write_partitioned(facts, facts_path, ["site", "test_date"], mode="append")
+    write_table(cleaning.import_audit(files, rows), audit_path)
+    if quarantine_path:
+        write_table(cleaning.quarantine_bad_rows(files, rows, with_cells=True), quarantine_path)
+    return spark.read.parquet(audit_path)
+
+
+# Registry and notes maintenance --------------------------------------------
+
+
+def register_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the registry with new site names added; a second run adds nothing."""
+    path = _out(spark, "registry", out_dir)
+    updated = site_ops.register_sites(read_sites(spark, data_dir), read_tests(spark, data_dir))
+    write_table(updated.coalesce(1), path)
+    return spark.read.schema(SITE_REGISTRY).parquet(path)
+
+
+def remove_sites(spark: SparkSession, data_dir: str, names=DEFAULT_REMOVED, purge: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Write the registry without the named sites; with ``purge`` also the facts and notes without them."""
+    base = _out(spark, "registry-remove", out_dir)
+    write_table(site_ops.remove_sites(read_sites(spark, data_dir), names).coalesce(1), f"{base}/registry")
+    if purge:
+        reset_sites(spark, data_dir, names, base)
+    return spark.read.schema(SITE_REGISTRY).parquet(f"{base}/registry")
+
+
+def reset_sites(spark: SparkSession, data_dir: str, names=DEFAULT_RESET, out_dir: str | None = None) -> DataFrame:
+    """Write new versions of the facts (by site and date) and notes without the named sites.
+
+    The new fact version only has partitions with rows, so no empty
+    partition of a reset site remains.
+    """
+    base = _out(spark, "reset", out_dir)
+    tests = site_ops.reset_sites(read_tests(spark, data_dir), names)
+    write_partitioned(tests, f"{base}/sensor_tests", ["site", "test_date"], dynamic=False)
+    write_table(site_ops.reset_sites(read_notes(spark, data_dir), names), f"{base}/equipment_notes")
+    return spark.read.parquet(f"{base}/sensor_tests").select("test_id", "site")
+
+
+def apply_note_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the notes table after applying the requests, as a whole new version."""
+    path = _out(spark, "notes", out_dir)
+    after = note_ops.apply_note_requests(read_notes(spark, data_dir), read_note_requests(spark, data_dir))
+    write_table(after, path)
+    return spark.read.schema(EQUIPMENT_NOTES).parquet(path)
+
+
+# Scheduled run -------------------------------------------------------------
+
+
+def scheduled_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = QUARTER_START,
+    end: str = QUARTER_END,
+    matrix_start: str = MONTH_START,
+    matrix_end: str = MONTH_END,
+) -> DataFrame:
+    """Import new workbooks, refresh the rollup, then rewrite the reports.
+
+    Steps: copy the stored facts into the run's fact table; import the
+    received workbooks into it (once per file); rebuild the device-day
+    rollup for the site-dates the import touched; write the consolidated
+    trend, the ranking, the per-site failure exports with the grid, and one
+    status matrix CSV per registered site with tests.  Returns one row per
+    written output with its row count.
+    """
+    base = _out(spark, "scheduled", out_dir)
+    sites = read_sites(spark, data_dir)
+    stored = read_tests(spark, data_dir)
+    facts_path, rollup_path = f"{base}/facts", f"{base}/device_days"
+
+    common = ["site", "equipment_id", "serial", "time_tested", "outcome", "test_date"]
+    write_partitioned(stored.select(*common), facts_path, ["site", "test_date"], dynamic=False)
+    write_device_days(verdicts.device_days(stored), rollup_path)
+
+    files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
+    new = cleaning.import_reports(files, rows)
+    write_partitioned(new.select(*common), facts_path, ["site", "test_date"], mode="append")
+    write_table(cleaning.import_audit(files, rows), f"{base}/import_audit")
+
+    facts = spark.read.parquet(facts_path)
+    refresh_rollup(spark, facts, new, rollup_path)
+
+    in_range = verdicts.filter_dates(facts, start, end)
+    outputs: list[tuple[str, DataFrame]] = []
+    trend = trends.consolidated_trend(in_range, sites)
+    write_table(trend, f"{base}/consolidated_trend")
+    outputs.append(("consolidated_trend", spark.read.parquet(f"{base}/consolidated_trend")))
+    report = failures.site_fail_export_rows(in_range, sites)
+    ranking = failures.consolidated_ranking(report, sites)
+    write_table(ranking, f"{base}/consolidated_ranking")
+    outputs.append(("consolidated_ranking", spark.read.parquet(f"{base}/consolidated_ranking")))
+    grid = trends.site_failure_grid(in_range, sites)
+    export_site_reports(report, trends.site_failure_grid_wide(grid), f"{base}/site_fail_export")
+    outputs.append(("site_fail_export", report))
+
+    month = verdicts.filter_dates(facts, matrix_start, matrix_end)
+    active = sorted(
+        r["site"] for r in month.join(bounded_broadcast(sites.select("site")), "site", "left_semi").select("site").distinct().collect()
+    )
+    for site in active:
+        first = verdicts.first_daily_outcomes(month.where(F.col("site") == site))
+        cells = matrix.matrix_report(spark, first, MAX_MATRIX_DATES)
+        label = site.replace("/", "_")
+        export_csv(matrix.matrix_wide(cells), f"{base}/matrix/{label}")
+        outputs.append((f"matrix_report:{site}", cells))
+    summary = [(name, df.count(), base) for name, df in outputs]
+    return spark.createDataFrame(summary, "output string, rows long, location string")
+
+

@@ -42,3 +42,25 @@ def read_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_rows")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream of Parquet files, with its declared schema.
+
+    A table kept as a folder streams its files as they appear; a table kept
+    as one file streams that file from its parent folder.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
