@@ -101,8 +101,10 @@ def file_layout(files: DataFrame) -> DataFrame:
     """
     mapped = mapped_headers("headers")
     readable = F.col("headers").isNotNull()
+    # array_position, not array_contains: unmapped headers are NULL elements,
+    # and array_contains gives NULL rather than false when a NULL is present.
     missing = F.filter(
-        F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(mapped, c)
+        F.array(*[F.lit(c) for c in REQUIRED]), lambda c: F.array_position(mapped, c) == 0
     )
     missing = F.when(readable, missing)
     out = files.select(
