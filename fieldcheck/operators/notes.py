@@ -164,16 +164,16 @@ def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"note_id": pd.Series(removed, dtype="int64")})
 
 
-def apply_note_requests(notes: DataFrame, requests: DataFrame) -> DataFrame:
+def apply_note_requests(notes: DataFrame, requests: DataFrame, id_base: int | None = None) -> DataFrame:
     """Apply add and delete requests in arrival order; return the surviving notes.
 
-    New notes get ``max(note_id) + request_id`` as id, which is fresh and
-    larger than any stored id.  Keys without deletes pass through as set
+    New notes get ``id_base + request_id`` as id (``id_base`` defaults to
+    the largest stored id), which is fresh and larger than any stored id.  Keys without deletes pass through as set
     operations.  For keys with deletes, only adds of that key and the
     stored notes that can be reached (the newest ``deletes`` of the key)
     are replayed in order, one small pandas group per key.
     """
-    max_id = notes.agg(F.max("note_id")).first()[0] or 0
+    max_id = id_base if id_base is not None else (notes.agg(F.max("note_id")).first()[0] or 0)
     adds = add_notes(requests).select(
         (F.lit(max_id) + F.col("request_id")).alias("note_id"),
         "site",

@@ -8,8 +8,8 @@ newest row per key, plus, for site- or day-level figures, one aggregation
 over that small per-key state.
 
 ``run_*`` functions start a query, drain the available input and return
-the current result; ``start_*`` functions only start the query, for
-continuous use with a processing-time trigger.
+the current result; ``changelog.start_update_stream`` with a
+processing-time trigger runs the same aggregations continuously.
 """
 
 from __future__ import annotations
@@ -63,19 +63,19 @@ def device_days_view(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def run_device_days(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+def run_device_days(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
     table, cp = _paths(spark, "stream-device-days", table_path, checkpoint_path)
-    run_to_end(start_update_stream(device_day_updates(stream_table(spark, data_dir, "sensor_tests")), table, cp))
+    run_to_end(start_update_stream(device_day_updates(stream_table(spark, data_dir, "sensor_tests", max_files)), table, cp))
     return device_days_view(spark, table)
 
 
 # Consolidated trend -------------------------------------------------------
 
 
-def run_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+def run_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per registered site and date: pass, fail, devices tested and failure rate, over all dates."""
     table, cp = _paths(spark, "stream-trend", table_path, checkpoint_path)
-    tests = only_registered(stream_table(spark, data_dir, "sensor_tests"), read_sites(spark, data_dir))
+    tests = only_registered(stream_table(spark, data_dir, "sensor_tests", max_files), read_sites(spark, data_dir))
     updates = with_test_date(known_devices(tests)).groupBy(*DEVICE_DAY_KEY).agg(
         F.bool_or(is_fail("outcome")).alias("any_failed")
     )
@@ -87,9 +87,9 @@ def run_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str |
 # Interval counts ----------------------------------------------------------
 
 
-def run_interval_counts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, minutes: int = 30) -> DataFrame:
+def run_interval_counts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None, minutes: int = 30) -> DataFrame:
     table, cp = _paths(spark, "stream-intervals", table_path, checkpoint_path)
-    rows = with_test_date(known_devices(stream_table(spark, data_dir, "sensor_tests")))
+    rows = with_test_date(known_devices(stream_table(spark, data_dir, "sensor_tests", max_files)))
     key = ["site", "equipment_id", "test_date", "bucket"]
     updates = rows.select(
         "site", "equipment_id", "test_date", floor_time("time_tested", minutes).alias("bucket")
@@ -104,10 +104,10 @@ def run_interval_counts(spark: SparkSession, data_dir: str, table_path: str | No
 # Failure alerts -----------------------------------------------------------
 
 
-def run_failure_alerts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+def run_failure_alerts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """One alert per failing device-day: earliest failing time and failing row count."""
     table, cp = _paths(spark, "stream-alerts", table_path, checkpoint_path)
-    rows = with_test_date(known_devices(stream_table(spark, data_dir, "sensor_tests")))
+    rows = with_test_date(known_devices(stream_table(spark, data_dir, "sensor_tests", max_files)))
     updates = rows.where(is_fail("outcome")).groupBy(*DEVICE_DAY_KEY).agg(
         F.min("time_tested").alias("first_fail_time"), F.count(F.lit(1)).alias("failing_rows")
     )
@@ -121,10 +121,10 @@ def run_failure_alerts(spark: SparkSession, data_dir: str, table_path: str | Non
 # Site profile -------------------------------------------------------------
 
 
-def run_site_profile(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+def run_site_profile(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Rows, date span and exact distinct devices per site, from per-device state."""
     table, cp = _paths(spark, "stream-profile", table_path, checkpoint_path)
-    rows = with_test_date(stream_table(spark, data_dir, "sensor_tests"))
+    rows = with_test_date(stream_table(spark, data_dir, "sensor_tests", max_files))
     updates = rows.groupBy("site", "equipment_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("test_date").alias("first_date"),
@@ -154,6 +154,7 @@ def run_import_reports(
     data_dir: str,
     table_path: str | None = None,
     checkpoint_path: str | None = None,
+    max_files: int | None = None,
     facts_path: str | None = None,
 ) -> DataFrame:
     """Workbook rows streamed in, cleaned, and kept as the lowest row per (file, device, second).
@@ -162,7 +163,7 @@ def run_import_reports(
     key, so the result equals a batch import of everything received.
     """
     table, cp = _paths(spark, "stream-import", table_path, checkpoint_path)
-    rows = stream_table(spark, data_dir, "report_rows")
+    rows = stream_table(spark, data_dir, "report_rows", max_files)
     timed = cleaning.timed_rows(read_report_files(spark, data_dir), rows).where(
         F.col("time_tested").isNotNull()
     )
@@ -206,7 +207,7 @@ def _latest_version(spark: SparkSession, path: str, before: int) -> str | None:
     return None if best is None else f"{path}/version={best}"
 
 
-def run_note_requests(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+def run_note_requests(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Apply streamed note requests to the notes, one table version per micro-batch.
 
     Batch ``n`` reads the newest version before ``n`` (or the starting
@@ -215,15 +216,16 @@ def run_note_requests(spark: SparkSession, data_dir: str, table_path: str | None
     """
     table, cp = _paths(spark, "stream-notes", table_path, checkpoint_path)
     start = read_notes(spark, data_dir)
+    id_base = start.agg(F.max("note_id")).first()[0] or 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         prev = _latest_version(spark, table, batch_id)
         current = spark.read.schema(start.schema).parquet(prev) if prev else start
-        after = note_ops.apply_note_requests(current, batch)
+        after = note_ops.apply_note_requests(current, batch, id_base)
         after.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
     query = (
-        stream_table(spark, data_dir, "note_requests")
+        stream_table(spark, data_dir, "note_requests", max_files)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", cp)
         .trigger(availableNow=True)
