@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when a count proves it is at most this many
-# rows; larger ones fall back to a shuffled join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a side for broadcast only if it is proven small; otherwise leave it.
-
-    The count runs one small job on the dimension, which is cheap for the
-    small tables this is meant for and protects executors when a dimension
-    grows past what fits in memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# A side is broadcast only when its size is known to be at most this many
+# bytes (the optimizer's estimate from file sizes, which for a scan is an
+# upper bound on what is read) or, when no estimate is available, at most
+# this many rows by count.  Larger sides fall back to a shuffled join, where
+# adaptive execution can still switch to a broadcast at run time.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a frame, if the session exposes it."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a side for broadcast only if it is proven small; otherwise leave it."""
+    size = estimated_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
+    n = df.limit(BROADCAST_MAX_ROWS + 1).count()
+    return F.broadcast(df) if n <= BROADCAST_MAX_ROWS else df
 
 
 def registered_tests(tests: DataFrame, sites: DataFrame) -> DataFrame:
