@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import is_fail
 from fieldcheck.operators.joins import attach_site_order, only_registered
+from fieldcheck.operators.ranking import global_row_number
 from fieldcheck.operators.verdicts import known_devices
 
 
@@ -91,7 +92,7 @@ def consolidated_ranking(site_report: DataFrame, sites: DataFrame) -> DataFrame:
 
     One aggregation per device collects the total, the first registered
     site's serial and the failing site names (bounded by the registry).
-    The rank is a row number over the aggregated devices only.
+    The rank is a distributed row number over the aggregated devices.
     """
     ordered = attach_site_order(site_report, sites)
     per_device = ordered.groupBy("equipment_id").agg(
@@ -99,14 +100,8 @@ def consolidated_ranking(site_report: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum("failed_days").cast("long").alias("total_failed_days"),
         F.array_join(F.sort_array(F.collect_set("site")), ", ").alias("sites_affected"),
     )
-    w = Window.orderBy(F.desc("total_failed_days"), F.asc("equipment_id"))
-    return per_device.select(
-        F.row_number().over(w).alias("rank"),
-        "equipment_id",
-        "serial",
-        "total_failed_days",
-        "sites_affected",
-    )
+    ranked = global_row_number(per_device, [F.desc("total_failed_days"), F.asc("equipment_id")], "rank")
+    return ranked.select("rank", "equipment_id", "serial", "total_failed_days", "sites_affected")
 
 
 def top_per_site(df: DataFrame, measure: str, k: int) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import format_date, numeric_key, percent_text
+from fieldcheck.operators.ranking import global_row_number
 
 METRIC_ROWS = ["Total Failures", "Failure Rate", "Availability"]
 FAILED_COLUMN = "failed"
@@ -85,14 +86,12 @@ def matrix_report(spark: SparkSession, first_days: DataFrame, max_dates: int | N
     """The status matrix of one site as cells, with the failed-day column and metric rows.
 
     ``first_days`` holds the first-minute verdicts of one site in the range.
-    Devices are numbered by id in code-point order; the numbering is a row
+    Devices are numbered by id in code-point order with a distributed row
     number over one row per device, after aggregation.
     """
     first_days = first_days.select("equipment_id", "test_date", "first_failed")
     dates = tested_dates(first_days, max_dates)
-    per_device = _device_cells(first_days).withColumn(
-        "row_order", F.row_number().over(Window.orderBy("equipment_id"))
-    )
+    per_device = global_row_number(_device_cells(first_days), [F.asc("equipment_id")], "row_order")
     n_devices = first_days.select("equipment_id").distinct().count()
     labels = [d.isoformat() for d in dates]
     date_cells = [
@@ -224,12 +223,20 @@ def sort_report(report: DataFrame, column: str = FAILED_COLUMN, descending: bool
     device_key = F.when(F.col("row_kind") == "device", key)
     is_metric = (F.col("row_kind") == "metric").cast("int")
     metric_order = F.when(F.col("row_kind") == "metric", F.col("row_order"))
-    w = Window.orderBy(
-        is_metric.asc(),
-        device_key.desc() if descending else device_key.asc(),
-        F.when(F.col("row_kind") == "device", F.col("row_label")).asc(),
-        metric_order.asc(),
-    )
-    return cells.select(
-        F.row_number().over(w).alias("position"), "row_kind", "row_label", "cell"
-    )
+    keyed = cells.select(
+        "row_kind",
+        "row_label",
+        "cell",
+        is_metric.alias("k0"),
+        device_key.alias("k1"),
+        F.when(F.col("row_kind") == "device", F.col("row_label")).alias("k2"),
+        metric_order.alias("k3"),
+    )
+    order = [
+        F.asc("k0"),
+        F.desc_nulls_last("k1") if descending else F.asc_nulls_last("k1"),
+        F.asc("k2"),
+        F.asc("k3"),
+    ]
+    ranked = global_row_number(keyed, order, "position")
+    return ranked.select("position", "row_kind", "row_label", "cell")

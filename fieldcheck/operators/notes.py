@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import clean_text, floor_time, format_minute, note_line
+from fieldcheck.operators.ranking import global_row_number
 from fieldcheck.portable import ship_by_value
 
 ship_by_value(__name__)
@@ -33,14 +34,14 @@ def notes_summary(notes: DataFrame) -> DataFrame:
     agg = notes.groupBy("site", "equipment_id").agg(
         F.count(F.lit(1)).alias("note_count"), F.max("created_date").alias("last_note")
     )
-    w = Window.partitionBy("site").orderBy(F.desc("last_note"), F.asc("equipment_id"))
-    return agg.select(
+    ranked = global_row_number(agg, [F.desc("last_note"), F.asc("equipment_id")], "position", ["site"])
+    return ranked.select(
         "site",
         "equipment_id",
         "note_count",
         "last_note",
         F.coalesce(format_minute("last_note"), F.lit("N/A")).alias("last_note_text"),
-        F.row_number().over(w).alias("position"),
+        "position",
     )
 
 
