@@ -22,10 +22,19 @@ FAILED_COLUMN = "failed"
 
 def tested_dates(first_days: DataFrame, max_dates: int | None = None) -> list[dt.date]:
     """Dates on which the site tested any device, ascending."""
-    dates = sorted(r["test_date"] for r in first_days.select("test_date").distinct().collect())
+    return _shape(first_days, max_dates)[0]
+
+
+def _shape(first_days: DataFrame, max_dates: int | None = None) -> tuple[list[dt.date], int]:
+    """Tested dates (bounded by the report range) and number of devices, in one job."""
+    row = first_days.agg(
+        F.sort_array(F.collect_set("test_date")).alias("dates"),
+        F.count_distinct("equipment_id").alias("devices"),
+    ).first()
+    dates = list(row["dates"] or [])
     if max_dates is not None and len(dates) > max_dates:
         raise ValueError(f"matrix would have {len(dates)} date columns, more than {max_dates}")
-    return dates
+    return dates, int(row["devices"] or 0)
 
 
 def _device_cells(first_days: DataFrame) -> DataFrame:
@@ -90,9 +99,8 @@ def matrix_report(spark: SparkSession, first_days: DataFrame, max_dates: int | N
     number over one row per device, after aggregation.
     """
     first_days = first_days.select("equipment_id", "test_date", "first_failed")
-    dates = tested_dates(first_days, max_dates)
+    dates, n_devices = _shape(first_days, max_dates)
     per_device = global_row_number(_device_cells(first_days), [F.asc("equipment_id")], "row_order")
-    n_devices = first_days.select("equipment_id").distinct().count()
     labels = [d.isoformat() for d in dates]
     date_cells = [
         F.struct(

@@ -83,7 +83,7 @@ def refresh_device_days(spark: SparkSession, data_dir: str, cutoff: str = REFRES
     """Rollup of rows stored up to ``cutoff``, then refreshed with the rows stored after it."""
     path = _out(spark, "device-days-refresh", out_dir)
     tests = read_tests(spark, data_dir)
-    stamp = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
+    stamp = F.lit(dt.datetime.fromisoformat(cutoff).isoformat(sep=" ")).cast("timestamp_ntz")
     write_device_days(verdicts.device_days(tests.where(F.col("imported_at") <= stamp)), path)
     refresh_rollup(spark, tests, tests.where(F.col("imported_at") > stamp), path)
     return read_device_days(spark, path)

@@ -57,3 +57,28 @@ def test_device_days_shuffle_once_after_partial_aggregation(spark, sf001):
     plan = plan_of(reports.device_days(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1 or plan.count("Exchange (") == 1
     assert "partial_min" in plan and "partial_max" in plan
+
+
+def test_distributed_row_number_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fieldcheck.operators import ranking
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 7).cast("string").alias("g"), (F.col("id") * 7919 % 5003).alias("v"), "id"
+    )
+    order = [F.desc("v"), F.asc("id")]
+    plain = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    plain_all = df.withColumn("want_all", F.row_number().over(Window.orderBy(*order)))
+    old = ranking.SINGLE_TASK_MAX_BYTES
+    ranking.SINGLE_TASK_MAX_BYTES = -1
+    try:
+        grouped = ranking.global_row_number(df, order, "got", ["g"], partitions=6)
+        whole = ranking.global_row_number(df, order, "got_all", partitions=6)
+    finally:
+        ranking.SINGLE_TASK_MAX_BYTES = old
+    a = grouped.join(plain, ["g", "v", "id"])
+    assert a.count() == 5000 and a.where("got <> want").count() == 0
+    b = whole.join(plain_all, ["g", "v", "id"])
+    assert b.count() == 5000 and b.where("got_all <> want_all").count() == 0
