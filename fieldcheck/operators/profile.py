@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import floor_time, format_hhmm, outcome_label
@@ -97,8 +99,6 @@ def interval_counts(tests: DataFrame, minutes: int = 30) -> DataFrame:
 
 def overdue_devices(tests: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Devices whose latest test date is before ``as_of - (days - 1)``."""
-    import datetime as dt
-
     end = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     cutoff = end - dt.timedelta(days=days - 1)
     latest = (
@@ -113,3 +113,57 @@ def overdue_devices(tests: DataFrame, as_of, days: int = 7) -> DataFrame:
         "last_test_date",
         F.datediff(F.lit(end), F.col("last_test_date")).alias("days_since"),
     )
+
+
+def device_test_gaps(tests: DataFrame) -> DataFrame:
+    """Per site and device tested on two or more dates: the longest run of untested days.
+
+    ``gap_days`` counts the calendar days strictly between two consecutive
+    tested dates (0 when the device was tested every day between its first
+    and last test); ``gap_start`` and ``gap_end`` bound the earliest longest
+    run.  The window holds one row per tested date of one device.
+    """
+    days = known_devices(tests).select("site", "equipment_id", "test_date").distinct()
+    w = Window.partitionBy("site", "equipment_id").orderBy("test_date")
+    paired = days.withColumn("next_date", F.lead("test_date").over(w)).where(F.col("next_date").isNotNull())
+    gap = F.datediff("next_date", "test_date") - 1
+    per_device = paired.groupBy("site", "equipment_id").agg(
+        F.max_by(F.struct("test_date", "next_date"), F.struct(gap, -F.unix_date("test_date"))).alias("g"),
+        F.max(gap).alias("gap_days"),
+        (F.count(F.lit(1)) + 1).alias("tested_days"),
+    )
+    has_gap = F.col("gap_days") > 0
+    return per_device.select(
+        "site",
+        "equipment_id",
+        F.col("tested_days").cast("long").alias("tested_days"),
+        F.col("gap_days").cast("int").alias("gap_days"),
+        F.when(has_gap, F.date_add("g.test_date", 1)).alias("gap_start"),
+        F.when(has_gap, F.date_sub("g.next_date", 1)).alias("gap_end"),
+    )
+
+
+def week_start(d: str) -> Column:
+    """Monday of the ISO week holding a date."""
+    return F.date_sub(F.col(d), (F.dayofweek(F.col(d)) + 5) % 7)
+
+
+def site_week_summary(device_days: DataFrame) -> DataFrame:
+    """Per site and week (from Monday): devices tested, device-days, worst and first-test failures.
+
+    Two partial aggregations: per (site, week, device), then per (site, week).
+    """
+    per_device = device_days.withColumn("week_start", week_start("test_date")).groupBy(
+        "site", "week_start", "equipment_id"
+    ).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if("any_failed").alias("failed"),
+        F.count_if("first_failed").alias("first_failed"),
+    )
+    agg = per_device.groupBy("site", "week_start").agg(
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("days").cast("long").alias("device_days"),
+        F.sum("failed").cast("long").alias("failed_device_days"),
+        F.sum("first_failed").cast("long").alias("first_test_failures"),
+    )
+    return agg.withColumn("first_failure_rate", F.col("first_test_failures") / F.col("device_days"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcheck.operators import failures, matrix, profile, trends, verdicts
-from fieldcheck.operators.joins import attach_site_order, registered_tests as _registered
+from fieldcheck.operators.joins import attach_site_order, only_registered, registered_tests as _registered
 from fieldcheck.plans.defaults import (
     AS_OF,
     DEFAULT_MATRIX_PATTERN,
@@ -254,3 +254,14 @@ def load_site_tests_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         "technician_name", "section", "shift", "time_tested", "gas_type", "measured_value", "outcome",
         "source_file", "source_row", "imported_at", "test_date",
     )
+
+
+def device_test_gaps(spark: SparkSession, data_dir: str, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
+    """Longest run of untested days per device in a range, to find skipped routine tests."""
+    return profile.device_test_gaps(_tests_in(spark, data_dir, start, end))
+
+
+def site_week_summary(spark: SparkSession, data_dir: str, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
+    """Weekly devices tested and failures per registered site, for safety meetings."""
+    tests = only_registered(_tests_in(spark, data_dir, start, end), read_sites(spark, data_dir))
+    return profile.site_week_summary(verdicts.device_days(tests))
