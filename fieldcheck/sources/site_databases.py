@@ -1,0 +1,103 @@
+"""Bulk-load per-site SQLite database files into Spark.
+
+Sites have kept their tests in one SQLite file each, named by the registry's
+``db_file``.  Files are listed with Spark's ``binaryFile`` source and joined
+to the registry on the file name, so only registered sites load and each
+row is tagged with its site; files may be spread over sub-folders (for
+example one per day).  Each task opens its files in memory with the
+standard library (``sqlite3`` ``deserialize``) and streams the table out in
+chunks; a missing table or a broken file yields no rows.  Times, stored as
+text, are parsed on the JVM side afterwards.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldcheck.functions.columns import calendar_date
+from fieldcheck.operators.cleaning import parse_time
+from fieldcheck.operators.joins import bounded_broadcast
+from fieldcheck.portable import ship_by_value
+
+ship_by_value(__name__)
+
+# Columns of the stored test table in a site database, in storage order.
+SITE_TEST_COLUMNS = [
+    "equipment_id",
+    "serial",
+    "equipment_type",
+    "employee_id",
+    "technician_name",
+    "section",
+    "shift",
+    "time_tested",
+    "gas_type",
+    "measured_value",
+    "outcome",
+]
+_RAW_SCHEMA = (
+    "site string, db_path string, id long, equipment_id string, serial string, equipment_type string, "
+    "employee_id string, technician_name string, section string, shift string, time_text string, "
+    "gas_type string, measured_value string, outcome string"
+)
+_CHUNK = 50_000
+
+
+def _rows_of(content: bytes, table: str) -> Iterator[list[tuple]]:
+    conn = sqlite3.connect(":memory:")
+    try:
+        conn.deserialize(content)
+        cols = ", ".join(["id", *[f"CAST({c} AS TEXT)" for c in SITE_TEST_COLUMNS]])
+        cur = conn.execute(f"SELECT {cols} FROM {table}")
+        while True:
+            chunk = cur.fetchmany(_CHUNK)
+            if not chunk:
+                break
+            yield chunk
+    finally:
+        conn.close()
+
+
+def _decode(table: str):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["site", "db_path", "id", *SITE_TEST_COLUMNS[:7], "time_text", *SITE_TEST_COLUMNS[8:]]
+        for batch in batches:
+            for site, path, content in zip(batch["site"], batch["path"], batch["content"]):
+                try:
+                    for chunk in _rows_of(bytes(content), table):
+                        yield pd.DataFrame([(site, path, *r) for r in chunk], columns=names)
+                except sqlite3.Error:
+                    continue
+
+    return decode
+
+
+def read_site_databases(
+    spark: SparkSession, paths: str | list[str], sites: DataFrame, table: str = "sensor_tests"
+) -> DataFrame:
+    """Test rows of every registered site's database file under ``paths``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.db")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "content", F.element_at(F.split("path", "/"), -1).alias("db_file"))
+    )
+    registry = bounded_broadcast(sites.select("site", "db_file"))
+    joined = files.join(registry, "db_file", "inner").select("site", "path", "content")
+    raw = joined.mapInPandas(_decode(table), _RAW_SCHEMA)
+    return raw.select(
+        "site",
+        "db_path",
+        F.col("id").alias("source_row"),
+        *SITE_TEST_COLUMNS[:7],
+        parse_time("time_text").alias("time_tested"),
+        "gas_type",
+        F.col("measured_value").try_cast("double").alias("measured_value"),
+        "outcome",
+    ).withColumn("test_date", calendar_date("time_tested"))
