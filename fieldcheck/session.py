@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for skewed keys and
 # partition coalescing, dynamic overwrite for partition rewrites, UTC so no
-# session zone can shift a wall-clock value, and no web UI.
+# session zone can shift a wall-clock value, no web UI, and streaming state
+# kept in RocksDB rather than on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

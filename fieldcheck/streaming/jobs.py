@@ -23,7 +23,7 @@ from fieldcheck.operators.joins import only_registered
 from fieldcheck.operators.trends import daily_trend
 from fieldcheck.operators.verdicts import DEVICE_DAY_KEY, known_devices, with_test_date
 from fieldcheck.session import scratch_path
-from fieldcheck.sinks.tables import write_partitioned
+from fieldcheck.sinks.tables import write_partitioned, write_table
 from fieldcheck.sources.tables import read_notes, read_report_files, read_sites, stream_table
 from fieldcheck.streaming.changelog import latest, run_to_end, start_update_stream
 
@@ -156,21 +156,35 @@ def run_import_reports(
     checkpoint_path: str | None = None,
     max_files: int | None = None,
     facts_path: str | None = None,
+    audit_path: str | None = None,
 ) -> DataFrame:
     """Workbook rows streamed in, cleaned, and kept as the lowest row per (file, device, second).
 
     A later-arriving lower row number replaces the row kept before for its
-    key, so the result equals a batch import of everything received.
+    key, so the result equals a batch import of everything received.  A
+    second query on the same stream keeps per-file row and bad-time counters,
+    from which the per-file audit is rebuilt after each run.  The facts are
+    written partitioned by site and test date, and the audit beside them
+    (``<table>-facts`` and ``<table>-audit`` unless paths are given).
     """
     table, cp = _paths(spark, "stream-import", table_path, checkpoint_path)
+    files = read_report_files(spark, data_dir)
     rows = stream_table(spark, data_dir, "report_rows", max_files)
-    timed = cleaning.timed_rows(read_report_files(spark, data_dir), rows).where(
-        F.col("time_tested").isNotNull()
+    timed = cleaning.timed_rows(files, rows)
+    updates = timed.where(F.col("time_tested").isNotNull()).groupBy(*IMPORT_KEY).agg(
+        F.min_by(F.struct(*IMPORT_PAYLOAD), "row_no").alias("r"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    updates = timed.groupBy(*IMPORT_KEY).agg(
-        F.min_by(F.struct(*IMPORT_PAYLOAD), "row_no").alias("r")
+    counters = timed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(F.col("time_tested").isNull()).alias("bad"),
     )
-    run_to_end(start_update_stream(updates, table, cp))
+    read_counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_read"))
+    kept_query = start_update_stream(updates, table, cp)
+    count_query = start_update_stream(counters, f"{table}-files", f"{cp}-files")
+    read_query = start_update_stream(read_counts, f"{table}-reads", f"{cp}-reads")
+    for q in (kept_query, count_query, read_query):
+        run_to_end(q)
     state = latest(spark, table, IMPORT_KEY)
     facts = state.select(
         "file_id",
@@ -183,11 +197,46 @@ def run_import_reports(
         F.col("r.measured_value").try_cast("double").alias("measured_value"),
         F.col("time_tested").cast("date").alias("test_date"),
     )
-    if facts_path:
-        write_partitioned(facts, facts_path, ["site", "test_date"])
+    write_partitioned(facts, facts_path or f"{table}-facts", ["site", "test_date"])
+    write_table(import_audit_view(spark, files, table), audit_path or f"{table}-audit")
     return facts
 
 
+def import_audit_view(spark: SparkSession, files: DataFrame, table_path: str) -> DataFrame:
+    """The per-file import audit from the streaming import's state tables."""
+    kept = latest(spark, table_path, IMPORT_KEY).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("kept"), F.sum("copies").alias("timed")
+    )
+    counts = latest(spark, f"{table_path}-files", ["file_id"], "file_id long, rows_in long, bad long")
+    reads = latest(spark, f"{table_path}-reads", ["file_id"], "file_id long, rows_read long")
+    layout = cleaning.file_layout(files)
+    joined = layout.join(reads, "file_id", "left").join(counts, "file_id", "left").join(kept, "file_id", "left")
+    accepted = F.coalesce(F.col("accepted"), F.lit(False))
+    missing = F.col("missing_required")
+    defaulted = F.filter(
+        F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"pos_{c}").alias("pos")) for c in cleaning.OPTIONAL]),
+        lambda s: s["pos"] == 0,
+    )
+    rows_read = F.when(F.col("readable"), F.coalesce("rows_read", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    bad = F.when(accepted, F.coalesce("bad", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    dups = F.when(accepted, F.coalesce(F.col("timed") - F.col("kept"), F.lit(0))).otherwise(F.lit(0)).cast("long")
+    return joined.select(
+        "file_id",
+        "file_name",
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(~F.col("readable"), F.lit("unreadable"))
+        .when(F.size(missing) > 0, F.concat(F.lit("missing: "), F.array_join(missing, ", ")))
+        .alias("reason"),
+        F.when(accepted, F.transform(defaulted, lambda s: s["name"]))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("defaulted_columns"),
+        rows_read.alias("rows_read"),
+        bad.alias("bad_dates"),
+        dups.alias("duplicates"),
+        F.when(accepted, rows_read - bad - dups).otherwise(F.lit(0)).cast("long").alias("rows_imported"),
+    )
+
+
 # Note requests ------------------------------------------------------------
 
 

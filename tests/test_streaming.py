@@ -90,3 +90,10 @@ def test_restart_continues_from_checkpoint(spark, sf0001, tmp_path):
     assert same(again, reports.device_days(spark, sf0001))
     # Running once more with nothing new changes nothing.
     assert same(jobs.run_device_days(spark, src, f"{out}/table", f"{out}/cp"), reports.device_days(spark, sf0001))
+
+
+def test_streamed_import_keeps_the_audit(spark, staged, sf0001, tmp_path):
+    out = str(tmp_path / "imp")
+    jobs.run_import_reports(spark, staged, f"{out}/table", f"{out}/cp", max_files=1, audit_path=f"{out}/audit")
+    got = spark.read.parquet(f"{out}/audit")
+    assert same(got, imports.import_audit(spark, sf0001))
