@@ -1,8 +1,8 @@
 """Failure risk: the chance that a device's next tested day at a site fails.
 
 Features of a device-day only look at that day and earlier days of the
-same device and site (trailing windows over one row per device-day), plus
-that site's failure rate on that day.  The label is the worst verdict of
+same device (trailing windows over one row per device-day, at that site and
+at all sites), plus that site's failure rate on that day.  The label is the worst verdict of
 the device's next tested day.  A logistic regression from Spark ML is
 trained on device-days before a cutoff and scores the requested dates.
 """
@@ -32,6 +32,10 @@ FEATURES = [
     "days_since_fail",
     "gap_days",
     "site_fail_rate_today",
+    "smoothed_fail_rate",
+    "recent_fail_rate",
+    "fail_row_share",
+    "device_fail_rate_all_sites",
 ]
 
 
@@ -62,6 +66,13 @@ def device_day_features(tests: DataFrame) -> DataFrame:
     dev = Window.partitionBy("site", "equipment_id").orderBy("test_date")
     so_far = dev.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = dev.rowsBetween(-2, Window.currentRow)
+    last_week = dev.rowsBetween(-6, Window.currentRow)
+    # The same device at every site, up to and including this date.
+    everywhere = (
+        Window.partitionBy("equipment_id")
+        .orderBy(F.unix_date("test_date"))
+        .rangeBetween(Window.unboundedPreceding, 0)
+    )
     failed_int = F.col("any_failed").cast("int")
     last_fail = F.max(F.when(F.col("any_failed"), F.col("test_date"))).over(so_far)
     feats = days.select(
@@ -76,6 +87,10 @@ def device_day_features(tests: DataFrame) -> DataFrame:
         F.coalesce(F.datediff("test_date", last_fail), F.lit(365)).cast("double").alias("days_since_fail"),
         F.coalesce(F.datediff("test_date", F.lag("test_date").over(dev)), F.lit(30)).cast("double").alias("gap_days"),
         "site_fail_rate_today",
+        ((F.sum(failed_int).over(so_far) + 1) / (F.count(F.lit(1)).over(so_far) + 10)).alias("smoothed_fail_rate"),
+        F.avg(failed_int).over(last_week).alias("recent_fail_rate"),
+        (F.col("fail_rows") / F.col("rows")).alias("fail_row_share"),
+        F.avg(failed_int).over(everywhere).alias("device_fail_rate_all_sites"),
         F.lead("any_failed").over(dev).cast("double").alias("label"),
         F.lead("test_date").over(dev).alias("next_date"),
     )
