@@ -72,3 +72,10 @@ def export_site_reports(report: DataFrame, grid_wide: DataFrame, path: str, fmt:
     else:
         writer.parquet(f"{path}/reports")
         write_table(grid_wide, f"{path}/grid")
+
+
+def export_matrix(report: DataFrame, path: str) -> None:
+    """Write a status matrix (cells) as one UTF-8 CSV: equipment_id, dates ascending, failed."""
+    from fieldcheck.operators.matrix import matrix_wide
+
+    export_csv(matrix_wide(report), path)

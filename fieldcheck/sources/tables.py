@@ -64,3 +64,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def scan_tests(spark: SparkSession, data_dir: str, site: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Stored facts of one site (or all), with only the named columns read."""
+    tests = read_tests(spark, data_dir)
+    if site is not None:
+        tests = tests.where(F.col("site") == site)
+    return tests.select(*columns) if columns else tests
