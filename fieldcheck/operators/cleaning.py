@@ -136,28 +136,31 @@ def _optional_cell(name: str) -> Column:
     )
 
 
-def bound_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
+def bound_rows(files: DataFrame, rows: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Rows of accepted files with every stored column bound as text.
 
     The per-file layout is joined to the rows on ``file_id``: it has one
-    small row per file, so it is broadcast when a count proves it small and
-    shuffled otherwise.
+    small row per file, so it is broadcast when its estimated size is small
+    and shuffled otherwise.  With ``keep_rejected`` rows of other files are
+    kept too, with every bound column NULL and ``accepted`` false.
     """
-    layout = file_layout(files).where("accepted").drop("readable", "missing_required", "accepted", "file_name")
-    joined = rows.join(bounded_broadcast(layout), "file_id", "inner")
+    layout = file_layout(files).where("accepted").drop("readable", "missing_required", "file_name")
+    joined = rows.join(bounded_broadcast(layout), "file_id", "left" if keep_rejected else "inner")
     return joined.select(
         "file_id",
         "row_no",
         "site",
         "cells",
+        F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
         _cell("equipment_id").alias("equipment_id"),
-        *[_optional_cell(c).alias(c) for c in OPTIONAL],
+        *[F.when(F.col("accepted"), _optional_cell(c)).alias(c) for c in OPTIONAL],
         _cell("time_tested").alias("raw_time"),
         _cell("outcome").alias("outcome"),
     )
 
 
 def fill_optional_columns(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every accepted row with its eight optional columns, defaults for absent ones."""
     return bound_rows(files, rows).select("file_id", "row_no", *OPTIONAL)
 
 
@@ -314,19 +317,20 @@ def quarantine_bad_rows(files: DataFrame, rows: DataFrame, with_cells: bool = Fa
 def import_audit(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per received file: status, reason, defaulted columns and row counts.
 
-    Row counts come from two partial aggregations (per device-second group,
-    then per file), joined back to the one-row-per-file layout.
+    One scan of the rows: every row is bound to its file's layout (a left
+    join, so rows of rejected files are counted too), then two partial
+    aggregations give the counts (per device-second group, then per file),
+    joined back to the one-row-per-file layout.
     """
     layout = file_layout(files)
-    timed = timed_rows(files, rows)
+    timed = bound_rows(files, rows, keep_rejected=True).withColumn("time_tested", parse_time("raw_time"))
     groups = timed.groupBy(*DEDUP_KEY).agg(F.count(F.lit(1)).alias("n"))
     per_file = groups.groupBy("file_id").agg(
-        F.sum("n").cast("long").alias("rows_in"),
+        F.sum("n").cast("long").alias("rows_read"),
         F.sum(F.when(F.col("time_tested").isNull(), F.col("n")).otherwise(0)).cast("long").alias("bad"),
         F.sum(F.when(F.col("time_tested").isNotNull(), F.col("n") - 1).otherwise(0)).cast("long").alias("dups"),
     )
-    read_counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    joined = layout.join(read_counts, "file_id", "left").join(per_file, "file_id", "left")
+    joined = layout.join(per_file, "file_id", "left")
     accepted = F.coalesce(F.col("accepted"), F.lit(False))
     missing = F.col("missing_required")
     reason = F.when(~F.col("readable"), F.lit("unreadable")).when(
