@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import format_date, numeric_key, percent_text
 from fieldcheck.operators.ranking import global_row_number
+from fieldcheck.session import shared_dir
 
 METRIC_ROWS = ["Total Failures", "Failure Rate", "Availability"]
 FAILED_COLUMN = "failed"
@@ -98,7 +99,12 @@ def matrix_report(spark: SparkSession, first_days: DataFrame, max_dates: int | N
     Devices are numbered by id in code-point order with a distributed row
     number over one row per device, after aggregation.
     """
-    first_days = first_days.select("equipment_id", "test_date", "first_failed")
+    # The verdicts feed three parts (shape, device cells, metric rows); they
+    # are one row per device and tested date of one site, so they are
+    # materialised once into the shared checkpoint folder instead of being
+    # recomputed from the raw rows three times.
+    shared_dir(spark)
+    first_days = first_days.select("equipment_id", "test_date", "first_failed").checkpoint()
     dates, n_devices = _shape(first_days, max_dates)
     per_device = global_row_number(_device_cells(first_days), [F.asc("equipment_id")], "row_order")
     labels = [d.isoformat() for d in dates]
