@@ -19,8 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored test facts with their calendar date added."""
+    """Stored test facts with their calendar date.
+
+    A fact table stored partitioned by ``site`` and ``test_date`` keeps its
+    partition column, so date-range filters prune whole partitions; a flat
+    table gets the date computed, and range filters on it reach the Parquet
+    scan as a ``time_tested`` range.
+    """
     tests = read_table(spark, data_dir, "sensor_tests")
+    if "test_date" in tests.columns:
+        return tests
     return tests.withColumn("test_date", calendar_date(F.col("time_tested")))
 
 

@@ -82,3 +82,18 @@ def test_distributed_row_number_matches_window(spark):
     assert a.count() == 5000 and a.where("got <> want").count() == 0
     b = whole.join(plain_all, ["g", "v", "id"])
     assert b.count() == 5000 and b.where("got_all <> want_all").count() == 0
+
+
+def test_partitioned_fact_table_prunes_dates(spark, sf001, tmp_path):
+    from fieldcheck.sinks.tables import write_partitioned
+    from fieldcheck.sources.tables import read_table, read_tests
+    from tests.compare import rows_of_spark
+
+    root = str(tmp_path / "stored")
+    write_partitioned(read_tests(spark, sf001), f"{root}/sensor_tests.parquet", ["site", "test_date"])
+    read_table(spark, sf001, "site_registry").write.parquet(f"{root}/site_registry.parquet")
+    stored = reports.consolidated_trend(spark, root)
+    assert rows_of_spark(stored) == rows_of_spark(reports.consolidated_trend(spark, sf001).select(*stored.columns))
+    plan = plan_of(stored)
+    partition_filters = [ln for ln in plan.splitlines() if ln.startswith("PartitionFilters") and "test_date" in ln]
+    assert partition_filters and ">=" in partition_filters[0]
