@@ -139,13 +139,25 @@ def delete_notes(notes: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*NOTE_KEY)
         .agg(F.count(F.lit(1)).alias("deletes"))
     )
-    touched = notes.join(deletes, NOTE_KEY, "inner")
-    w = Window.partitionBy(*NOTE_KEY).orderBy(F.desc("created_date"), F.desc("note_id"))
-    ranked = touched.withColumn("rank", F.row_number().over(w))
-    removed = ranked.where(F.col("rank") <= F.col("deletes")).select("note_id")
+    removed = _newest_per_key(notes, deletes).select("note_id")
     return notes.join(removed, "note_id", "left_anti").select(*NOTE_COLUMNS)
 
 
+def _newest_per_key(notes: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each key in ``counts``, its ``deletes`` newest notes.
+
+    The rank is first cut at the largest count of any key, a constant, so
+    Spark keeps only that many rows per key in each task before the
+    shuffle; a key with very many repeated notes is never sorted whole in
+    one task.
+    """
+    top = counts.agg(F.max("deletes")).first()[0] or 0
+    touched = notes.join(counts, NOTE_KEY, "inner")
+    w = Window.partitionBy(*NOTE_KEY).orderBy(F.desc("created_date"), F.desc("note_id"))
+    ranked = touched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(top))
+    return ranked.where(F.col("rank") <= F.col("deletes")).drop("rank", "deletes")
+
+
 def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one key's events in arrival order and return the note ids removed.
 
@@ -191,11 +203,8 @@ def apply_note_requests(notes: DataFrame, requests: DataFrame, id_base: int | No
         *NOTE_KEY, F.col("requested_at").alias("at"), "request_id"
     )
     delete_counts = deletes.groupBy(*NOTE_KEY).agg(F.count(F.lit(1)).alias("deletes"))
-    w = Window.partitionBy(*NOTE_KEY).orderBy(F.desc("created_date"), F.desc("note_id"))
     reachable = (
-        notes.join(delete_counts, NOTE_KEY, "inner")
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= F.col("deletes"))
+        _newest_per_key(notes, delete_counts)
         .select(*NOTE_KEY, "note_id", "created_date", F.lit("stored").alias("kind"),
                 F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(None).cast("long").alias("request_id"))
     )
