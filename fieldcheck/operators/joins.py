@@ -39,8 +39,7 @@ def registered_tests(tests: DataFrame, sites: DataFrame) -> DataFrame:
     map-side broadcast join that also enables dynamic partition pruning
     when the facts are partitioned by site.
     """
-    registry = sites.select("site", "site_order").dropDuplicates(["site"])
-    return tests.join(bounded_broadcast(registry), "site", "inner")
+    return tests.join(bounded_broadcast(_positions(sites)), "site", "inner")
 
 
 def only_registered(df: DataFrame, sites: DataFrame) -> DataFrame:
@@ -50,5 +49,9 @@ def only_registered(df: DataFrame, sites: DataFrame) -> DataFrame:
 
 def attach_site_order(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the registry position to rows of registered sites."""
-    registry = sites.select("site", "site_order").dropDuplicates(["site"])
-    return df.join(bounded_broadcast(registry), "site", "inner")
+    return df.join(bounded_broadcast(_positions(sites)), "site", "inner")
+
+
+def _positions(sites: DataFrame) -> DataFrame:
+    """One position per registered name: the first, should a name be registered twice."""
+    return sites.groupBy("site").agg(F.min("site_order").alias("site_order"))
