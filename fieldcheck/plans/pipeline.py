@@ -97,22 +97,32 @@ def import_workbooks(
 ) -> DataFrame:
     """Import received workbook rows: append facts once per file, write the audit.
 
-    Files whose rows are already in the fact table are skipped, so a run
-    restarted after a failure appends each file's rows exactly once.
+    Each output (facts, audit, quarantine) skips the files it already holds,
+    so a run restarted after a failure at any point appends each file's
+    rows exactly once to each of them.  Returns the whole audit table.
     """
-    facts = cleaning.import_reports(files, rows)
-    try:
-        done = spark.read.parquet(facts_path).select("file_id").distinct()
-        facts = facts.join(done, "file_id", "left_anti")
-    except Exception:
-        pass
-    write_partitioned(facts, facts_path, ["site", "test_date"], mode="append")
-    write_table(cleaning.import_audit(files, rows), audit_path)
+    outputs = [
+        (cleaning.import_reports(files, rows), facts_path, ["site", "test_date"]),
+        (cleaning.import_audit(files, rows), audit_path, None),
+    ]
     if quarantine_path:
-        write_table(cleaning.quarantine_bad_rows(files, rows, with_cells=True), quarantine_path)
+        outputs.append((cleaning.quarantine_bad_rows(files, rows, with_cells=True), quarantine_path, None))
+    for df, path, parts in outputs:
+        if _exists(spark, path):
+            df = df.join(spark.read.parquet(path).select("file_id").distinct(), "file_id", "left_anti")
+        if parts:
+            write_partitioned(df, path, parts, mode="append")
+        else:
+            write_table(df, path, mode="append")
     return spark.read.parquet(audit_path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 # Registry and notes maintenance --------------------------------------------
 
 
@@ -161,6 +171,8 @@ def scheduled_report_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    imports_path: str | None = None,
+    rollup_path: str | None = None,
     start: str = QUARTER_START,
     end: str = QUARTER_END,
     matrix_start: str = MONTH_START,
@@ -168,29 +180,33 @@ def scheduled_report_run(
 ) -> DataFrame:
     """Import new workbooks, refresh the rollup, then rewrite the reports.
 
-    Steps: copy the stored facts into the run's fact table; import the
-    received workbooks into it (once per file); rebuild the device-day
-    rollup for the site-dates the import touched; write the consolidated
-    trend, the ranking, the per-site failure exports with the grid, and one
-    status matrix CSV per registered site with tests.  Returns one row per
+    Steps: append the received workbooks' rows to the imports table, once
+    per file (a rerun appends nothing twice); bring the device-day rollup up
+    to date, rebuilding it only if it does not exist yet and otherwise
+    recomputing just the site-dates the new rows touch; write the
+    consolidated trend, the ranking and the per-site failure exports with
+    the date-by-site grid from the stored plus imported facts; write one
+    status-matrix CSV per registered site with tests, read from the rollup.
+    Stored facts are read in place, never copied.  Returns one row per
     written output with its row count.
     """
     base = _out(spark, "scheduled", out_dir)
+    imports_path = imports_path or f"{base}/imported"
+    rollup_path = rollup_path or f"{base}/device_days"
     sites = read_sites(spark, data_dir)
-    stored = read_tests(spark, data_dir)
-    facts_path, rollup_path = f"{base}/facts", f"{base}/device_days"
-
     common = ["site", "equipment_id", "serial", "time_tested", "outcome", "test_date"]
-    write_partitioned(stored.select(*common), facts_path, ["site", "test_date"], dynamic=False)
-    write_device_days(verdicts.device_days(stored), rollup_path)
 
+    before = spark.read.parquet(imports_path).select("file_id").distinct() if _exists(spark, imports_path) else None
     files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
-    new = cleaning.import_reports(files, rows)
-    write_partitioned(new.select(*common), facts_path, ["site", "test_date"], mode="append")
-    write_table(cleaning.import_audit(files, rows), f"{base}/import_audit")
+    import_workbooks(spark, files, rows, imports_path, f"{base}/import_audit", f"{base}/quarantine")
+    imported = spark.read.parquet(imports_path)
+    new = imported if before is None else imported.join(before, "file_id", "left_anti")
+    facts = read_tests(spark, data_dir).select(*common).unionByName(imported.select(*common))
 
-    facts = spark.read.parquet(facts_path)
-    refresh_rollup(spark, facts, new, rollup_path)
+    if _exists(spark, rollup_path):
+        refresh_rollup(spark, facts, new, rollup_path)
+    else:
+        write_device_days(verdicts.device_days(facts), rollup_path)
 
     in_range = verdicts.filter_dates(facts, start, end)
     outputs: list[tuple[str, DataFrame]] = []
@@ -205,17 +221,14 @@ def scheduled_report_run(
     export_site_reports(report, trends.site_failure_grid_wide(grid), f"{base}/site_fail_export")
     outputs.append(("site_fail_export", report))
 
-    month = verdicts.filter_dates(facts, matrix_start, matrix_end)
+    month = verdicts.filter_dates(read_device_days(spark, rollup_path), matrix_start, matrix_end)
     active = sorted(
-        r["site"] for r in month.join(bounded_broadcast(sites.select("site")), "site", "left_semi").select("site").distinct().collect()
+        r["site"]
+        for r in month.join(bounded_broadcast(sites.select("site")), "site", "left_semi").select("site").distinct().collect()
     )
     for site in active:
-        first = verdicts.first_daily_outcomes(month.where(F.col("site") == site))
-        cells = matrix.matrix_report(spark, first, MAX_MATRIX_DATES)
-        label = site.replace("/", "_")
-        export_csv(matrix.matrix_wide(cells), f"{base}/matrix/{label}")
+        cells = matrix.matrix_report(spark, month.where(F.col("site") == site), MAX_MATRIX_DATES)
+        export_csv(matrix.matrix_wide(cells), f"{base}/matrix/{site.replace('/', '_')}")
         outputs.append((f"matrix_report:{site}", cells))
     summary = [(name, df.count(), base) for name, df in outputs]
     return spark.createDataFrame(summary, "output string, rows long, location string")
-
-

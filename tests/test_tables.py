@@ -57,3 +57,15 @@ def test_remove_sites_keeps_positions(spark, sf001, tmp_path, purge):
         left = spark.read.parquet(str(tmp_path / "r" / "sensor_tests"))
         assert left.where(F.col("site") == "Anvil Hill").count() == 0
         assert not glob.glob(str(tmp_path / "r" / "sensor_tests" / "site=Anvil Hill"))
+
+
+def test_scheduled_run_twice_imports_once(spark, sf0001, tmp_path):
+    out = str(tmp_path / "run")
+    first = {r.output: r.rows for r in pipeline.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
+    second = {r.output: r.rows for r in pipeline.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
+    assert first == second
+    files = read_report_files(spark, sf0001).count()
+    assert spark.read.parquet(f"{out}/import_audit").count() == files
+    imported = spark.read.parquet(f"{out}/imported").count()
+    assert imported == spark.read.parquet(f"{out}/import_audit").agg(F.sum("rows_imported")).first()[0]
+    assert glob.glob(f"{out}/matrix/*/*.csv") and glob.glob(f"{out}/site_fail_export/grid/*.csv")
