@@ -177,14 +177,17 @@ def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"note_id": pd.Series(removed, dtype="int64")})
 
 
-def apply_note_requests(notes: DataFrame, requests: DataFrame, id_base: int | None = None) -> DataFrame:
-    """Apply add and delete requests in arrival order; return the surviving notes.
+def note_request_changes(
+    notes: DataFrame, requests: DataFrame, id_base: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The notes that requests add and the note ids they remove, applied in arrival order.
 
     New notes get ``id_base + request_id`` as id (``id_base`` defaults to
-    the largest stored id), which is fresh and larger than any stored id.  Keys without deletes pass through as set
-    operations.  For keys with deletes, only adds of that key and the
-    stored notes that can be reached (the newest ``deletes`` of the key)
-    are replayed in order, one small pandas group per key.
+    the largest stored id), which is fresh and larger than any stored id.
+    Keys without deletes pass through as set operations.  For keys with
+    deletes, only adds of that key and the stored notes that can be reached
+    (the newest ``deletes`` of the key) are replayed in order, one small
+    pandas group per key.  Returns (added notes, removed note ids).
     """
     max_id = id_base if id_base is not None else (notes.agg(F.max("note_id")).first()[0] or 0)
     adds = add_notes(requests).select(
@@ -221,5 +224,11 @@ def apply_note_requests(notes: DataFrame, requests: DataFrame, id_base: int | No
     )
     events = reachable.unionByName(added_events).unionByName(delete_events)
     removed = events.groupBy(*NOTE_KEY).applyInPandas(_replay_key, "note_id long")
-    everything = notes.select(*NOTE_COLUMNS).unionByName(adds.select(*NOTE_COLUMNS))
+    return adds.select(*NOTE_COLUMNS), removed
+
+
+def apply_note_requests(notes: DataFrame, requests: DataFrame, id_base: int | None = None) -> DataFrame:
+    """Apply add and delete requests in arrival order; return the surviving notes."""
+    added, removed = note_request_changes(notes, requests, id_base)
+    everything = notes.select(*NOTE_COLUMNS).unionByName(added)
     return everything.join(removed, "note_id", "left_anti")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldcheck.functions.columns import floor_time, format_hhmm, is_fail
 from fieldcheck.operators import cleaning, notes as note_ops
@@ -240,38 +241,53 @@ def import_audit_view(spark: SparkSession, files: DataFrame, table_path: str) ->
 # Note requests ------------------------------------------------------------
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> str | None:
+def notes_view(spark: SparkSession, start: DataFrame, table_path: str) -> DataFrame:
+    """Current notes: the starting notes plus every added note, less every removed id."""
+    added = _read_or_empty(spark, f"{table_path}/added", start.schema)
+    removed = _read_or_empty(spark, f"{table_path}/removed", "note_id long, batch_id long")
+    everything = start.unionByName(added.select(*start.columns))
+    return everything.join(removed.select("note_id"), "note_id", "left_anti")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            if v < before and (best is None or v > best):
-                best = v
-    return None if best is None else f"{path}/version={best}"
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def run_note_requests(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Apply streamed note requests to the notes, one table version per micro-batch.
+    """Apply streamed note requests to the notes, writing only each micro-batch's changes.
 
-    Batch ``n`` reads the newest version before ``n`` (or the starting
-    notes) and writes ``version=n``; a replayed batch rewrites the same
-    version from the same input, so each request takes effect once.
+    Batch ``n`` applies its requests, in arrival order, to the current
+    notes and appends the notes it adds and the ids it removes as
+    partition ``batch_id=n`` of two change tables; a replayed batch
+    overwrites the same partitions from the same input, so each request
+    takes effect once.  New note ids are ``max(starting id) + request_id``.
     """
     table, cp = _paths(spark, "stream-notes", table_path, checkpoint_path)
     start = read_notes(spark, data_dir)
     id_base = start.agg(F.max("note_id")).first()[0] or 0
+    added_schema = T.StructType([*start.schema.fields, T.StructField("batch_id", T.LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, table, batch_id)
-        current = spark.read.schema(start.schema).parquet(prev) if prev else start
-        after = note_ops.apply_note_requests(current, batch, id_base)
-        after.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        done = F.col("batch_id") < batch_id
+        added = _read_or_empty(spark, f"{table}/added", added_schema)
+        removed = _read_or_empty(spark, f"{table}/removed", "note_id long, batch_id long")
+        current = (
+            start.unionByName(added.where(done).select(*start.columns))
+            .join(removed.where(done).select("note_id"), "note_id", "left_anti")
+        )
+        new_notes, gone = note_ops.note_request_changes(current, batch, id_base)
+        for df, name in ((new_notes, "added"), (gone, "removed")):
+            (
+                df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(f"{table}/{name}")
+            )
 
     query = (
         stream_table(spark, data_dir, "note_requests", max_files)
@@ -281,5 +297,4 @@ def run_note_requests(spark: SparkSession, data_dir: str, table_path: str | None
         .start()
     )
     run_to_end(query)
-    final = _latest_version(spark, table, 1 << 62)
-    return spark.read.schema(start.schema).parquet(final) if final else start
+    return notes_view(spark, start, table)
