@@ -87,38 +87,50 @@ def serial_links(tests: DataFrame) -> DataFrame:
     return rows.select("serial", "equipment_id").distinct()
 
 
-def serial_device_groups(spark: SparkSession, tests: DataFrame, max_rounds: int = 64) -> DataFrame:
+def serial_device_groups(spark: SparkSession, tests: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of devices linked by a shared serial.
 
-    Label propagation on the bipartite serial-device graph: every device
-    starts with its own id as label; each round a serial takes the smallest
-    label of its devices and each device the smallest label of its serials.
-    Rounds stop when no label changes.  Each round is a pair of joins and
-    aggregations over the distinct links; lineage is cut with a checkpoint
-    into the session's shared checkpoint folder every round, so a lost
-    executor recomputes at most one round.
+    Each serial becomes a star: every device carrying it is linked to the
+    serial's smallest device, so a serial with many devices adds one edge
+    per device, never all pairs.  Components are then found by minimum-label
+    hooking with pointer jumping: each round a device takes the smallest
+    label among itself and its neighbours, then the label of its label.
+    Labels only decrease and always name a device of the same component, so
+    the result is exact; jumping makes the number of rounds grow with the
+    logarithm of the component size rather than its diameter.  Each round
+    is a few joins and aggregations; lineage is cut with a checkpoint into
+    the session's shared checkpoint folder every round, so a lost executor
+    recomputes at most one round.
     """
-    links = serial_links(tests).checkpoint()
-    labels = links.select("equipment_id").distinct().withColumn("label", F.col("equipment_id"))
-    labels = labels.checkpoint()
+    links = serial_links(tests)
+    star_center = links.groupBy("serial").agg(F.min("equipment_id").alias("center"))
+    star = links.join(star_center, "serial").where(F.col("equipment_id") != F.col("center"))
+    edges = (
+        star.select(F.col("equipment_id").alias("a"), F.col("center").alias("b"))
+        .unionByName(star.select(F.col("center").alias("a"), F.col("equipment_id").alias("b")))
+        .distinct()
+        .checkpoint()
+    )
+    labels = (
+        links.select("equipment_id").distinct().withColumn("label", F.col("equipment_id")).checkpoint()
+    )
     for _ in range(max_rounds):
-        serial_label = (
-            links.join(labels, "equipment_id").groupBy("serial").agg(F.min("label").alias("slabel"))
+        neighbour = (
+            edges.join(labels.select(F.col("equipment_id").alias("b"), F.col("label").alias("nl")), "b")
+            .groupBy("a")
+            .agg(F.min("nl").alias("nl"))
         )
-        proposed = (
-            links.join(serial_label, "serial")
-            .groupBy("equipment_id")
-            .agg(F.min("slabel").alias("proposed"))
+        hooked = labels.join(neighbour.withColumnRenamed("a", "equipment_id"), "equipment_id", "left").select(
+            "equipment_id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
         )
-        updated = (
-            labels.join(proposed, "equipment_id", "left")
-            .select(
-                "equipment_id",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
+        jumped = hooked.join(
+            hooked.select(F.col("equipment_id").alias("label"), F.col("label").alias("grand")), "label", "left"
+        ).select(
+            "equipment_id",
+            F.least("label", F.coalesce("grand", "label")).alias("label"),
+            "old",
         )
+        updated = jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old").checkpoint()
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")
         if not changed:

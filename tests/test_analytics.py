@@ -87,3 +87,16 @@ def test_risk_model_ranks_next_day_failures(spark, sf001):
     labelled = scored.join(labels, ["site", "equipment_id", "test_date"]).where(F.col("label").isNotNull())
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(labelled)
     assert auc >= 0.6
+
+
+def test_serial_groups_long_chain(spark):
+    # Made-up chain of 300 devices, each sharing one serial with the next, plus a second
+    # component whose serial is carried by 50 devices at once.
+    rows = [(f"D{i:04d}", f"s{i}") for i in range(300)] + [(f"D{i:04d}", f"s{i - 1}") for i in range(1, 300)]
+    rows += [(f"H{i:03d}", "hub") for i in range(50)]
+    full = [(i, "X", eq, serial, None, None, None, None, None, None, None, None, "pass", "f", i, None)
+            for i, (eq, serial) in enumerate(rows)]
+    tests = spark.createDataFrame(full, SENSOR_TESTS)
+    got = {r.equipment_id: (r.group_id, r.group_size) for r in lineage.serial_device_groups(spark, tests).collect()}
+    want = {f"D{i:04d}": ("D0000", 300) for i in range(300)} | {f"H{i:03d}": ("H000", 50) for i in range(50)}
+    assert got == want
