@@ -60,10 +60,32 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        int(st.getPath().getName()[len(prefix):])
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
+
+
 def latest(spark: SparkSession, table_path: str, key: list[str], schema: str | None = None) -> DataFrame:
     """Newest row per key of a changelog table (one aggregation, no window).
 
-    If nothing has been written yet, returns an empty frame with ``schema``.
+    When a snapshot exists (see ``compact``), only the newest snapshot and
+    the batches after it are read.  If nothing has been written yet,
+    returns an empty frame with ``schema``.
     """
     try:
         log = spark.read.parquet(table_path)
@@ -72,5 +94,51 @@ def latest(spark: SparkSession, table_path: str, key: list[str], schema: str | N
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in key and c != BATCH]
+    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=")
+    if snaps:
+        upto = snaps[-1]
+        base = spark.read.parquet(f"{table_path}{SNAPSHOTS}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
+        log = base.select(*key, *values, BATCH).unionByName(
+            log.where(F.col(BATCH) > upto).select(*key, *values, BATCH)
+        )
     newest = log.groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
     return newest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table_path: str, key: list[str]) -> int | None:
+    """Write the newest row per key up to the last batch as a snapshot; return that batch.
+
+    Readers then skip every batch up to the snapshot (partition pruning on
+    ``batch_id``).  Batches are left in place; a snapshot is only added.
+    """
+    batches = _numbered_dirs(spark, table_path, f"{BATCH}=")
+    if not batches:
+        return None
+    upto = batches[-1]
+    log = spark.read.parquet(table_path).where(F.col(BATCH) <= upto)
+    values = [c for c in log.columns if c not in key and c != BATCH]
+    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=")
+    if snaps:
+        prev = snaps[-1]
+        base = spark.read.parquet(f"{table_path}{SNAPSHOTS}/upto={prev}").withColumn(BATCH, F.lit(prev).cast("long"))
+        log = base.select(*key, *values, BATCH).unionByName(
+            log.where(F.col(BATCH) > prev).select(*key, *values, BATCH)
+        )
+    newest = log.groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
+    state = newest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
+    state.write.mode("overwrite").parquet(f"{table_path}{SNAPSHOTS}/upto={upto}")
+    return upto
+
+
+# A snapshot is written once this many batches have arrived since the last one.
+COMPACT_EVERY = 20
+
+
+def compact_if_due(spark: SparkSession, table_path: str, key: list[str], every: int | None = None) -> int | None:
+    """Snapshot the changelog when enough batches arrived since the last snapshot."""
+    batches = _numbered_dirs(spark, table_path, f"{BATCH}=")
+    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=")
+    last = snaps[-1] if snaps else -1
+    if sum(1 for b in batches if b > last) >= (every or COMPACT_EVERY):
+        return compact(spark, table_path, key)
+    return None

@@ -26,7 +26,15 @@ from fieldcheck.operators.verdicts import DEVICE_DAY_KEY, known_devices, with_te
 from fieldcheck.session import scratch_path
 from fieldcheck.sinks.tables import write_partitioned, write_table
 from fieldcheck.sources.tables import read_notes, read_report_files, read_sites, stream_table
-from fieldcheck.streaming.changelog import latest, run_to_end, start_update_stream
+from fieldcheck.streaming import changelog
+from fieldcheck.streaming.changelog import latest, start_update_stream
+
+
+def run_to_end(query, spark: SparkSession | None = None, table: str | None = None, key: list[str] | None = None) -> None:
+    """Drain an available-now query, then snapshot its changelog if enough batches piled up."""
+    changelog.run_to_end(query)
+    if spark is not None and table is not None and key is not None:
+        changelog.compact_if_due(spark, table, key)
 
 
 def _paths(spark: SparkSession, name: str, table_path: str | None, checkpoint_path: str | None) -> tuple[str, str]:
@@ -66,7 +74,7 @@ def device_days_view(spark: SparkSession, table_path: str) -> DataFrame:
 
 def run_device_days(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
     table, cp = _paths(spark, "stream-device-days", table_path, checkpoint_path)
-    run_to_end(start_update_stream(device_day_updates(stream_table(spark, data_dir, "sensor_tests", max_files)), table, cp))
+    run_to_end(start_update_stream(device_day_updates(stream_table(spark, data_dir, "sensor_tests", max_files)), table, cp), spark, table, DEVICE_DAY_KEY)
     return device_days_view(spark, table)
 
 
@@ -80,7 +88,7 @@ def run_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str |
     updates = with_test_date(known_devices(tests)).groupBy(*DEVICE_DAY_KEY).agg(
         F.bool_or(is_fail("outcome")).alias("any_failed")
     )
-    run_to_end(start_update_stream(updates, table, cp))
+    run_to_end(start_update_stream(updates, table, cp), spark, table, DEVICE_DAY_KEY)
     days = latest(spark, table, DEVICE_DAY_KEY, "site string, equipment_id string, test_date date, any_failed boolean")
     return daily_trend(days)
 
@@ -95,7 +103,7 @@ def run_interval_counts(spark: SparkSession, data_dir: str, table_path: str | No
     updates = rows.select(
         "site", "equipment_id", "test_date", floor_time("time_tested", minutes).alias("bucket")
     ).groupBy(*key).agg(F.count(F.lit(1)).alias("test_count"))
-    run_to_end(start_update_stream(updates, table, cp))
+    run_to_end(start_update_stream(updates, table, cp), spark, table, key)
     state = latest(spark, table, key, "site string, equipment_id string, test_date date, bucket timestamp_ntz, test_count bigint")
     return state.select(
         "site", "equipment_id", "test_date", format_hhmm("bucket").alias("interval"), "test_count"
@@ -112,7 +120,7 @@ def run_failure_alerts(spark: SparkSession, data_dir: str, table_path: str | Non
     updates = rows.where(is_fail("outcome")).groupBy(*DEVICE_DAY_KEY).agg(
         F.min("time_tested").alias("first_fail_time"), F.count(F.lit(1)).alias("failing_rows")
     )
-    run_to_end(start_update_stream(updates, table, cp))
+    run_to_end(start_update_stream(updates, table, cp), spark, table, DEVICE_DAY_KEY)
     return latest(
         spark, table, DEVICE_DAY_KEY,
         "site string, equipment_id string, test_date date, first_fail_time timestamp_ntz, failing_rows bigint",
@@ -131,7 +139,7 @@ def run_site_profile(spark: SparkSession, data_dir: str, table_path: str | None
         F.min("test_date").alias("first_date"),
         F.max("test_date").alias("last_date"),
     )
-    run_to_end(start_update_stream(updates, table, cp))
+    run_to_end(start_update_stream(updates, table, cp), spark, table, ["site", "equipment_id"])
     state = latest(
         spark, table, ["site", "equipment_id"],
         "site string, equipment_id string, n bigint, first_date date, last_date date",
@@ -184,8 +192,9 @@ def run_import_reports(
     kept_query = start_update_stream(updates, table, cp)
     count_query = start_update_stream(counters, f"{table}-files", f"{cp}-files")
     read_query = start_update_stream(read_counts, f"{table}-reads", f"{cp}-reads")
-    for q in (kept_query, count_query, read_query):
-        run_to_end(q)
+    for q, path, key in ((kept_query, table, IMPORT_KEY), (count_query, f"{table}-files", ["file_id"]),
+                         (read_query, f"{table}-reads", ["file_id"])):
+        run_to_end(q, spark, path, key)
     state = latest(spark, table, IMPORT_KEY)
     facts = state.select(
         "file_id",

@@ -97,3 +97,18 @@ def test_streamed_import_keeps_the_audit(spark, staged, sf0001, tmp_path):
     jobs.run_import_reports(spark, staged, f"{out}/table", f"{out}/cp", max_files=1, audit_path=f"{out}/audit")
     got = spark.read.parquet(f"{out}/audit")
     assert same(got, imports.import_audit(spark, sf0001))
+
+
+def test_compacted_changelog_gives_same_state(spark, sf0001, tmp_path, monkeypatch):
+    from fieldcheck.streaming import changelog
+
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _stage(spark, sf0001, src, "sensor_tests", "imported_at", CHUNKS, upto=3)
+    jobs.run_device_days(spark, src, f"{out}/table", f"{out}/cp", max_files=1)
+    assert changelog._numbered_dirs(spark, f"{out}/table{changelog.SNAPSHOTS}", "upto=")
+    df = read_table(spark, sf0001, "sensor_tests")
+    bounds = df.select(F.percentile_approx("imported_at", [i / CHUNKS for i in range(1, CHUNKS)])).first()[0]
+    df.where(F.col("imported_at") > bounds[2]).coalesce(1).write.mode("append").parquet(f"{src}/sensor_tests.parquet")
+    again = jobs.run_device_days(spark, src, f"{out}/table", f"{out}/cp", max_files=1)
+    assert same(again, reports.device_days(spark, sf0001))
