@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldcheck.functions.columns import is_fail, safe_ratio
 from fieldcheck.operators.joins import attach_site_order, only_registered
 from fieldcheck.operators.verdicts import known_devices, worst_daily_outcomes
+from fieldcheck.session import shared_dir
 
 
 def daily_trend(device_days: DataFrame) -> DataFrame:
@@ -110,20 +111,28 @@ def failure_dates(tests: DataFrame, sites: DataFrame) -> DataFrame:
 def site_failure_grid(tests: DataFrame, sites: DataFrame) -> DataFrame:
     """Failed devices per failure date and active registered site, zero-filled.
 
-    The grid is the failure dates times the registered sites that have any
-    test in range.  It is built without a cross join: the per-site daily
-    counts are pivoted into one row per date over the (small, collected) list
-    of active site names, then unpivoted again; missing cells become 0.
+    One pass over the rows builds a small per (site, date) table: the
+    number of devices whose worst verdict fails that date (rows without a
+    device id make a site active but are no device).  It is materialised in
+    the shared checkpoint folder, the active site names (bounded by the
+    registry) are read from it, and the grid is a pivot over those names,
+    unpivoted again, so no cross join is needed; missing cells become 0.
     """
+    shared_dir(tests.sparkSession)
     registered = only_registered(tests, sites)
-    active = [r["site"] for r in registered.select("site").distinct().collect()]
+    per_device = registered.groupBy("site", "equipment_id", "test_date").agg(
+        F.bool_or(is_fail("outcome")).alias("any_failed")
+    )
+    site_dates = (
+        per_device.groupBy("site", "test_date")
+        .agg(F.count_if(F.col("any_failed") & F.col("equipment_id").isNotNull()).alias("failed_devices"))
+        .checkpoint()
+    )
+    active = sorted(r["site"] for r in site_dates.select("site").distinct().collect())
+    failing = site_dates.where(F.col("failed_devices") > 0)
     if not active:
-        return failure_dates(tests, sites).select(
-            "test_date", F.lit(None).cast("string").alias("site"), F.lit(0).cast("long").alias("failed_devices")
-        ).limit(0)
-    active.sort()
-    counts = daily_failed_devices(worst_daily_outcomes(registered))
-    wide = counts.groupBy("test_date").pivot("site", active).agg(F.first("failed_devices"))
+        return failing.select("test_date", "site", F.col("failed_devices").cast("long"))
+    wide = failing.groupBy("test_date").pivot("site", active).agg(F.first("failed_devices"))
     stacked = wide.select(
         "test_date",
         F.explode(
