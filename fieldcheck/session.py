@@ -7,6 +7,7 @@ system.  The folder is read from the session; it is never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,22 +56,24 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        try:
-            found = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            found = None
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``).
+    A local-mode session has a single machine, so when nothing is
+    configured a fresh folder is made under the system temporary folder,
+    as tests do.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) before running this job"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(found)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example on HDFS or an object store) before running this job"
+            )
+        found = tempfile.mkdtemp(prefix="fieldcheck-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
