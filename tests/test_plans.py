@@ -15,11 +15,12 @@ def plan_of(df) -> str:
 RANGED = [
     reports.consolidated_trend,
     reports.consolidated_ranking,
-    reports.matrix_report,
+    reports.status_matrix,
     reports.interval_counts,
     reports.failed_days,
     reports.daily_kpis,
-    reports.site_failure_grid,
+    reports.failure_dates,
+    reports.daily_failed_devices,
 ]
 
 
@@ -97,3 +98,13 @@ def test_partitioned_fact_table_prunes_dates(spark, sf001, tmp_path):
     plan = plan_of(stored)
     partition_filters = [ln for ln in plan.splitlines() if ln.startswith("PartitionFilters") and "test_date" in ln]
     assert partition_filters and ">=" in partition_filters[0]
+
+
+def test_matrix_input_is_a_pruned_site_scan(spark, sf001):
+    from fieldcheck.operators import verdicts
+    from fieldcheck.sources.tables import read_tests
+
+    site_rows = verdicts.filter_dates(read_tests(spark, sf001), "2026-04-01", "2026-04-30")
+    plan = plan_of(verdicts.first_daily_outcomes(site_rows.where("site = 'Kestrel Deep'")))
+    scan = next(block for block in plan.split("\n\n") if "Scan parquet" in block and "PushedFilters" in block)
+    assert "EqualTo(site,Kestrel Deep)" in scan and "GreaterThanOrEqual(time_tested" in scan
