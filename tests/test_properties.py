@@ -79,3 +79,13 @@ def test_grid_sums_to_failed_days_and_rates_complement(spark, rows):
     trend = trends.consolidated_trend(df, sites)
     assert trend.where(F.abs(F.col("failure_rate") - F.col("fail") / F.col("total_tests")) > 1e-12).count() == 0
     assert trend.where(F.col("pass") + F.col("fail") != F.col("total_tests")).count() == 0
+
+
+@SETTINGS
+@given(st.lists(ROW, min_size=1, max_size=40))
+def test_rate_and_availability_sum_to_one(spark, rows):
+    from fieldcheck.operators import matrix
+
+    kpis = matrix.daily_kpis(verdicts.first_daily_outcomes(frame(spark, rows)))
+    assert kpis.where(F.abs(F.col("failure_rate") + F.col("availability") - 1) > 1e-12).count() == 0
+    assert kpis.where(F.col("total_failures") > F.col("devices")).count() == 0
