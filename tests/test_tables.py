@@ -69,3 +69,16 @@ def test_scheduled_run_twice_imports_once(spark, sf0001, tmp_path):
     imported = spark.read.parquet(f"{out}/imported").count()
     assert imported == spark.read.parquet(f"{out}/import_audit").agg(F.sum("rows_imported")).first()[0]
     assert glob.glob(f"{out}/matrix/*/*.csv") and glob.glob(f"{out}/site_fail_export/grid/*.csv")
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from fieldcheck.__main__ import available_jobs, main
+
+    assert {"consolidated_trend", "matrix_report", "stream_device_days"} <= set(available_jobs())
+    out = str(tmp_path / "trend")
+    assert main(["consolidated_trend", "--data-dir", sf0001, "--out", out, "--param", "start=2026-04-01",
+                 "--param", "end=2026-04-30"]) == 0
+    written = spark.read.parquet(out)
+    assert rows_of_spark(written) == rows_of_spark(
+        reports.consolidated_trend(spark, sf0001, "2026-04-01", "2026-04-30").select(*written.columns)
+    )
