@@ -330,7 +330,15 @@ def import_audit(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("time_tested").isNull(), F.col("n")).otherwise(0)).cast("long").alias("bad"),
         F.sum(F.when(F.col("time_tested").isNotNull(), F.col("n") - 1).otherwise(0)).cast("long").alias("dups"),
     )
-    joined = layout.join(per_file, "file_id", "left")
+    return audit_rows(layout.join(per_file, "file_id", "left"))
+
+
+def audit_rows(joined: DataFrame) -> DataFrame:
+    """Format per-file counts as audit rows.
+
+    ``joined`` holds a file's layout (``file_layout``) with ``rows_read``,
+    ``bad`` and ``dups`` counts (NULL when the file has no rows).
+    """
     accepted = F.coalesce(F.col("accepted"), F.lit(False))
     missing = F.col("missing_required")
     reason = F.when(~F.col("readable"), F.lit("unreadable")).when(
@@ -340,22 +348,19 @@ def import_audit(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"pos_{c}").alias("pos")) for c in OPTIONAL]),
         lambda s: s["pos"] == 0,
     )
-    rows_read = F.when(F.col("readable"), F.coalesce("rows_read", F.lit(0))).otherwise(F.lit(0))
-    bad = F.when(accepted, F.coalesce("bad", F.lit(0))).otherwise(F.lit(0))
-    dups = F.when(accepted, F.coalesce("dups", F.lit(0))).otherwise(F.lit(0))
-    out = joined.select(
+    rows_read = F.when(F.col("readable"), F.coalesce("rows_read", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    bad = F.when(accepted, F.coalesce("bad", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    dups = F.when(accepted, F.coalesce("dups", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    return joined.select(
         "file_id",
         "file_name",
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
-        F.when(accepted, F.transform(defaulted, lambda s: s["name"])).otherwise(
-            F.array().cast("array<string>")
-        ).alias("defaulted_columns"),
-        rows_read.cast("long").alias("rows_read"),
-        bad.cast("long").alias("bad_dates"),
-        dups.cast("long").alias("duplicates"),
-    )
-    return out.withColumn(
-        "rows_imported",
-        F.when(F.col("status") == "accepted", F.col("rows_read") - F.col("bad_dates") - F.col("duplicates")).otherwise(F.lit(0)).cast("long"),
+        F.when(accepted, F.transform(defaulted, lambda s: s["name"]))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("defaulted_columns"),
+        rows_read.alias("rows_read"),
+        bad.alias("bad_dates"),
+        dups.alias("duplicates"),
+        F.when(accepted, rows_read - bad - dups).otherwise(F.lit(0)).cast("long").alias("rows_imported"),
     )

@@ -219,32 +219,13 @@ def import_audit_view(spark: SparkSession, files: DataFrame, table_path: str) ->
     )
     counts = latest(spark, f"{table_path}-files", ["file_id"], "file_id long, rows_in long, bad long")
     reads = latest(spark, f"{table_path}-reads", ["file_id"], "file_id long, rows_read long")
-    layout = cleaning.file_layout(files)
-    joined = layout.join(reads, "file_id", "left").join(counts, "file_id", "left").join(kept, "file_id", "left")
-    accepted = F.coalesce(F.col("accepted"), F.lit(False))
-    missing = F.col("missing_required")
-    defaulted = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"pos_{c}").alias("pos")) for c in cleaning.OPTIONAL]),
-        lambda s: s["pos"] == 0,
-    )
-    rows_read = F.when(F.col("readable"), F.coalesce("rows_read", F.lit(0))).otherwise(F.lit(0)).cast("long")
-    bad = F.when(accepted, F.coalesce("bad", F.lit(0))).otherwise(F.lit(0)).cast("long")
-    dups = F.when(accepted, F.coalesce(F.col("timed") - F.col("kept"), F.lit(0))).otherwise(F.lit(0)).cast("long")
-    return joined.select(
-        "file_id",
-        "file_name",
-        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(~F.col("readable"), F.lit("unreadable"))
-        .when(F.size(missing) > 0, F.concat(F.lit("missing: "), F.array_join(missing, ", ")))
-        .alias("reason"),
-        F.when(accepted, F.transform(defaulted, lambda s: s["name"]))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("defaulted_columns"),
-        rows_read.alias("rows_read"),
-        bad.alias("bad_dates"),
-        dups.alias("duplicates"),
-        F.when(accepted, rows_read - bad - dups).otherwise(F.lit(0)).cast("long").alias("rows_imported"),
+    joined = (
+        cleaning.file_layout(files)
+        .join(reads, "file_id", "left")
+        .join(counts, "file_id", "left")
+        .join(kept.select("file_id", (F.col("timed") - F.col("kept")).alias("dups")), "file_id", "left")
     )
+    return cleaning.audit_rows(joined)
 
 
 # Note requests ------------------------------------------------------------
