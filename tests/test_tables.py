@@ -82,3 +82,29 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
     assert rows_of_spark(written) == rows_of_spark(
         reports.consolidated_trend(spark, sf0001, "2026-04-01", "2026-04-30").select(*written.columns)
     )
+
+
+def test_site_reports_keep_their_order(spark, sf001, tmp_path):
+    import csv
+
+    from fieldcheck.operators import failures, trends
+    from fieldcheck.sinks.tables import export_site_reports
+    from fieldcheck.sources.tables import read_sites
+
+    tests = verdicts.filter_dates(scan_tests(spark, sf001), "2026-03-01", "2026-05-31")
+    sites = read_sites(spark, sf001)
+    report = failures.site_fail_export_rows(tests, sites)
+    grid = trends.site_failure_grid_wide(trends.site_failure_grid(tests, sites))
+    out = str(tmp_path / "export")
+    export_site_reports(report, grid, out)
+    folders = sorted(glob.glob(f"{out}/reports/site=*"))
+    assert len(folders) == report.select("site").distinct().count()
+    for folder in folders:
+        rows = []
+        for path in sorted(glob.glob(f"{folder}/*.csv")):
+            with open(path, encoding="utf-8") as fh:
+                rows += [(-int(r["failed_days"]), r["equipment_id"]) for r in csv.DictReader(fh)]
+        assert rows == sorted(rows)
+    with open(glob.glob(f"{out}/grid/*.csv")[0], encoding="utf-8") as fh:
+        header = fh.readline().strip().split(",")
+    assert header[0] == "test_date" and header[1:] == sorted(header[1:])
