@@ -17,11 +17,11 @@ import argparse
 import inspect
 import sys
 
-from fieldcheck.plans import analytics, imports, notes, pipeline, registry, reports
+from fieldcheck.plans import analytics, imports, maintenance, notes, registry, reports
 from fieldcheck.session import build_session
 from fieldcheck.streaming import jobs as streams
 
-_MODULES = [reports, notes, imports, registry, analytics, pipeline]
+_MODULES = [reports, notes, imports, registry, analytics, maintenance]
 
 
 def available_jobs() -> dict:

@@ -111,13 +111,13 @@ def failure_risk(
     train = feats.where(
         (F.col("test_date") < cutoff) & F.col("label").isNotNull() & (F.col("next_date") < cutoff)
     )
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
+    model = estimator.fit(train)
     scored = model.transform(feats.where(F.col("test_date").between(lo, hi)))
     return scored.select(
         *DEVICE_DAY_KEY, vector_to_array("probability").getItem(1).alias("risk")

@@ -1,7 +1,7 @@
 """Reports served from the stored device-day rollup.
 
-The rollup (``pipeline.build_device_days``, kept current by
-``pipeline.refresh_device_days`` or the streaming rollup) holds one row per
+The rollup (``maintenance.build_device_days``, kept current by
+``maintenance.refresh_device_days`` or the streaming rollup) holds one row per
 site, device and date, partitioned by site and test date.  Every report that
 only needs daily verdicts can read it instead of the raw test rows: a date
 range prunes partitions, and the rows read are device-days, far fewer than

@@ -2,14 +2,14 @@
 
 import pytest
 
-from fieldcheck.plans import pipeline, reports, serving
+from fieldcheck.plans import maintenance, reports, serving
 from tests.compare import rows_of_spark
 
 
 @pytest.fixture(scope="module")
 def rollup_path(spark, sf001, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("rollup"))
-    pipeline.build_device_days(spark, sf001, out_dir=path)
+    maintenance.build_device_days(spark, sf001, out_dir=path)
     return path
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldcheck.operators import matrix, verdicts
-from fieldcheck.plans import pipeline, reports
+from fieldcheck.plans import maintenance, reports
 from fieldcheck.sinks.tables import export_matrix, read_device_days
 from fieldcheck.sources.tables import read_report_files, read_report_rows, scan_tests
 from tests.compare import rows_of_spark
@@ -14,10 +14,10 @@ from tests.compare import rows_of_spark
 
 def test_refresh_is_idempotent_and_equals_full_build(spark, sf001, tmp_path):
     out = str(tmp_path / "rollup")
-    first = rows_of_spark(pipeline.refresh_device_days(spark, sf001, out_dir=out))
+    first = rows_of_spark(maintenance.refresh_device_days(spark, sf001, out_dir=out))
     tests = scan_tests(spark, sf001)
     stamp = F.lit("2026-05-15 00:00:00").cast("timestamp_ntz")
-    pipeline.refresh_rollup(spark, tests, tests.where(F.col("imported_at") > stamp), out)
+    maintenance.refresh_rollup(spark, tests, tests.where(F.col("imported_at") > stamp), out)
     again = rows_of_spark(read_device_days(spark, out))
     assert first == again == rows_of_spark(reports.device_days(spark, sf001))
 
@@ -25,9 +25,9 @@ def test_refresh_is_idempotent_and_equals_full_build(spark, sf001, tmp_path):
 def test_import_appends_each_file_once(spark, sf001, tmp_path):
     files, rows = read_report_files(spark, sf001), read_report_rows(spark, sf001)
     facts, audit, quarantine = (str(tmp_path / n) for n in ("facts", "audit", "quarantine"))
-    pipeline.import_workbooks(spark, files, rows, facts, audit, quarantine)
+    maintenance.import_workbooks(spark, files, rows, facts, audit, quarantine)
     n = spark.read.parquet(facts).count()
-    pipeline.import_workbooks(spark, files, rows, facts, audit, quarantine)
+    maintenance.import_workbooks(spark, files, rows, facts, audit, quarantine)
     assert spark.read.parquet(facts).count() == n
     assert spark.read.parquet(audit).agg(F.sum("rows_imported")).first()[0] == n
     assert spark.read.parquet(quarantine).where(F.col("cells").isNull()).count() == 0
@@ -50,7 +50,7 @@ def test_export_matrix_csv(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("purge", [False, True])
 def test_remove_sites_keeps_positions(spark, sf001, tmp_path, purge):
-    reg = pipeline.remove_sites(spark, sf001, ["Anvil Hill"], purge=purge, out_dir=str(tmp_path / "r"))
+    reg = maintenance.remove_sites(spark, sf001, ["Anvil Hill"], purge=purge, out_dir=str(tmp_path / "r"))
     orders = {r.site: r.site_order for r in reg.collect()}
     assert "Anvil Hill" not in orders and orders["Kestrel Deep"] == 0
     if purge:
@@ -61,8 +61,8 @@ def test_remove_sites_keeps_positions(spark, sf001, tmp_path, purge):
 
 def test_scheduled_run_twice_imports_once(spark, sf0001, tmp_path):
     out = str(tmp_path / "run")
-    first = {r.output: r.rows for r in pipeline.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
-    second = {r.output: r.rows for r in pipeline.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
+    first = {r.output: r.rows for r in maintenance.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
+    second = {r.output: r.rows for r in maintenance.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
     assert first == second
     files = read_report_files(spark, sf0001).count()
     assert spark.read.parquet(f"{out}/import_audit").count() == files
