@@ -131,9 +131,9 @@ def serial_device_groups(spark: SparkSession, tests: DataFrame, max_rounds: int
             "old",
         )
         updated = jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old").checkpoint()
-        changed = updated.where("changed").limit(1).count()
+        settled = updated.where("changed").isEmpty()
         labels = updated.drop("changed")
-        if not changed:
+        if settled:
             break
     else:
         raise RuntimeError(f"serial groups did not settle within {max_rounds} rounds")

@@ -155,10 +155,12 @@ def matrix_report(spark: SparkSession, first_days: DataFrame, max_dates: int | N
         "column_label",
         F.col("m.cell").alias("cell"),
     )
+    # The 'failed' cells of the metric rows; an empty matrix has no metric rows.
+    failed_cells = list(zip(METRIC_ROWS, ["0", "", ""])) if dates else []
     metric_failed = spark.createDataFrame(
-        [(n_devices + 1 + i, "metric", name, FAILED_COLUMN, cell) for i, (name, cell) in enumerate(zip(METRIC_ROWS, ["0", "", ""]))],
+        [(n_devices + 1 + i, "metric", name, FAILED_COLUMN, cell) for i, (name, cell) in enumerate(failed_cells)],
         "row_order int, row_kind string, row_label string, column_label string, cell string",
-    ) if dates else metric_rows.limit(0)
+    )
     return device_rows.unionByName(metric_rows).unionByName(metric_failed)
 
 
