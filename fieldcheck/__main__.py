@@ -34,7 +34,8 @@ def available_jobs() -> dict:
             if params[:2] == ["spark", "data_dir"]:
                 found.setdefault(name, fn)
     for name, fn in inspect.getmembers(streams, inspect.isfunction):
-        if name.startswith("run_") and fn.__module__ == streams.__name__:
+        params = list(inspect.signature(fn).parameters)
+        if name.startswith("run_") and fn.__module__ == streams.__name__ and params[:2] == ["spark", "data_dir"]:
             found[f"stream_{name[4:]}"] = fn
     return found
 

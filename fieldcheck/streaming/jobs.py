@@ -15,6 +15,7 @@ processing-time trigger runs the same aggregations continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +43,24 @@ def _paths(spark: SparkSession, name: str, table_path: str | None, checkpoint_pa
     return table_path or f"{base}/table", checkpoint_path or f"{base}/checkpoint"
 
 
-# Device-day rollup ---------------------------------------------------------
+# Aggregation-based streams ------------------------------------------------
+#
+# Each stream below is (state builder, key, view): the builder turns the
+# stream of test rows into mergeable per-key aggregates, the view turns the
+# newest state per key into the result.  ``run_*`` drains the available rows
+# and returns the view; ``start_*`` keeps the query running on a
+# processing-time trigger, and ``*_view`` reads the current result at any time.
+
+TEST_STATE_SCHEMAS = {
+    "device_days": "site string, equipment_id string, test_date date, first_minute timestamp_ntz, "
+    "first_fail_minute timestamp_ntz, any_failed boolean",
+    "trend": "site string, equipment_id string, test_date date, any_failed boolean",
+    "intervals": "site string, equipment_id string, test_date date, bucket timestamp_ntz, test_count bigint",
+    "alerts": "site string, equipment_id string, test_date date, first_fail_time timestamp_ntz, failing_rows bigint",
+    "profile": "site string, equipment_id string, n bigint, first_date date, last_date date",
+}
+INTERVAL_KEY = ["site", "equipment_id", "test_date", "bucket"]
+PROFILE_KEY = ["site", "equipment_id"]
 
 
 def device_day_updates(tests: DataFrame) -> DataFrame:
@@ -57,93 +75,64 @@ def device_day_updates(tests: DataFrame) -> DataFrame:
     )
 
 
-def device_days_view(spark: SparkSession, table_path: str) -> DataFrame:
-    state = latest(
-        spark,
-        table_path,
-        DEVICE_DAY_KEY,
-        "site string, equipment_id string, test_date date, first_minute timestamp_ntz, "
-        "first_fail_minute timestamp_ntz, any_failed boolean",
-    )
-    return state.select(
-        *DEVICE_DAY_KEY,
-        F.coalesce(F.col("first_fail_minute") == F.col("first_minute"), F.lit(False)).alias("first_failed"),
-        "any_failed",
+def trend_updates(tests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Worst verdict per device-day of registered sites."""
+    return with_test_date(known_devices(only_registered(tests, sites))).groupBy(*DEVICE_DAY_KEY).agg(
+        F.bool_or(is_fail("outcome")).alias("any_failed")
     )
 
 
-def run_device_days(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
-    table, cp = _paths(spark, "stream-device-days", table_path, checkpoint_path)
-    run_to_end(start_update_stream(device_day_updates(stream_table(spark, data_dir, "sensor_tests", max_files)), table, cp), spark, table, DEVICE_DAY_KEY)
-    return device_days_view(spark, table)
-
-
-# Consolidated trend -------------------------------------------------------
+def interval_updates(tests: DataFrame, minutes: int = 30) -> DataFrame:
+    """Raw row counts per device, date and n-minute bucket."""
+    rows = with_test_date(known_devices(tests))
+    return rows.select(
+        "site", "equipment_id", "test_date", floor_time("time_tested", minutes).alias("bucket")
+    ).groupBy(*INTERVAL_KEY).agg(F.count(F.lit(1)).alias("test_count"))
 
 
-def run_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Per registered site and date: pass, fail, devices tested and failure rate, over all dates."""
-    table, cp = _paths(spark, "stream-trend", table_path, checkpoint_path)
-    tests = only_registered(stream_table(spark, data_dir, "sensor_tests", max_files), read_sites(spark, data_dir))
-    updates = with_test_date(known_devices(tests)).groupBy(*DEVICE_DAY_KEY).agg(
-        F.bool_or(is_fail("outcome")).alias("any_failed")
+def alert_updates(tests: DataFrame) -> DataFrame:
+    """Earliest failing time and failing row count per failing device-day."""
+    rows = with_test_date(known_devices(tests))
+    return rows.where(is_fail("outcome")).groupBy(*DEVICE_DAY_KEY).agg(
+        F.min("time_tested").alias("first_fail_time"), F.count(F.lit(1)).alias("failing_rows")
     )
-    run_to_end(start_update_stream(updates, table, cp), spark, table, DEVICE_DAY_KEY)
-    days = latest(spark, table, DEVICE_DAY_KEY, "site string, equipment_id string, test_date date, any_failed boolean")
-    return daily_trend(days)
 
 
-# Interval counts ----------------------------------------------------------
+def profile_updates(tests: DataFrame) -> DataFrame:
+    """Rows and date span per site and device (NULL device ids form one group)."""
+    return with_test_date(tests).groupBy(*PROFILE_KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("test_date").alias("first_date"),
+        F.max("test_date").alias("last_date"),
+    )
 
 
-def run_interval_counts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None, minutes: int = 30) -> DataFrame:
-    table, cp = _paths(spark, "stream-intervals", table_path, checkpoint_path)
-    rows = with_test_date(known_devices(stream_table(spark, data_dir, "sensor_tests", max_files)))
-    key = ["site", "equipment_id", "test_date", "bucket"]
-    updates = rows.select(
-        "site", "equipment_id", "test_date", floor_time("time_tested", minutes).alias("bucket")
-    ).groupBy(*key).agg(F.count(F.lit(1)).alias("test_count"))
-    run_to_end(start_update_stream(updates, table, cp), spark, table, key)
-    state = latest(spark, table, key, "site string, equipment_id string, test_date date, bucket timestamp_ntz, test_count bigint")
+def device_days_view(spark: SparkSession, table_path: str) -> DataFrame:
+    state = latest(spark, table_path, DEVICE_DAY_KEY, TEST_STATE_SCHEMAS["device_days"])
     return state.select(
-        "site", "equipment_id", "test_date", format_hhmm("bucket").alias("interval"), "test_count"
+        *DEVICE_DAY_KEY,
+        F.coalesce(F.col("first_fail_minute") == F.col("first_minute"), F.lit(False)).alias("first_failed"),
+        "any_failed",
     )
 
 
-# Failure alerts -----------------------------------------------------------
+def consolidated_trend_view(spark: SparkSession, table_path: str) -> DataFrame:
+    return daily_trend(latest(spark, table_path, DEVICE_DAY_KEY, TEST_STATE_SCHEMAS["trend"]))
 
 
-def run_failure_alerts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
-    """One alert per failing device-day: earliest failing time and failing row count."""
-    table, cp = _paths(spark, "stream-alerts", table_path, checkpoint_path)
-    rows = with_test_date(known_devices(stream_table(spark, data_dir, "sensor_tests", max_files)))
-    updates = rows.where(is_fail("outcome")).groupBy(*DEVICE_DAY_KEY).agg(
-        F.min("time_tested").alias("first_fail_time"), F.count(F.lit(1)).alias("failing_rows")
-    )
-    run_to_end(start_update_stream(updates, table, cp), spark, table, DEVICE_DAY_KEY)
-    return latest(
-        spark, table, DEVICE_DAY_KEY,
-        "site string, equipment_id string, test_date date, first_fail_time timestamp_ntz, failing_rows bigint",
+def interval_counts_view(spark: SparkSession, table_path: str) -> DataFrame:
+    state = latest(spark, table_path, INTERVAL_KEY, TEST_STATE_SCHEMAS["intervals"])
+    return state.select(
+        "site", "equipment_id", "test_date", format_hhmm("bucket").alias("interval"), "test_count"
     )
 
 
-# Site profile -------------------------------------------------------------
+def failure_alerts_view(spark: SparkSession, table_path: str) -> DataFrame:
+    return latest(spark, table_path, DEVICE_DAY_KEY, TEST_STATE_SCHEMAS["alerts"])
 
 
-def run_site_profile(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Rows, date span and exact distinct devices per site, from per-device state."""
-    table, cp = _paths(spark, "stream-profile", table_path, checkpoint_path)
-    rows = with_test_date(stream_table(spark, data_dir, "sensor_tests", max_files))
-    updates = rows.groupBy("site", "equipment_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("test_date").alias("first_date"),
-        F.max("test_date").alias("last_date"),
-    )
-    run_to_end(start_update_stream(updates, table, cp), spark, table, ["site", "equipment_id"])
-    state = latest(
-        spark, table, ["site", "equipment_id"],
-        "site string, equipment_id string, n bigint, first_date date, last_date date",
-    )
+def site_profile_view(spark: SparkSession, table_path: str) -> DataFrame:
+    state = latest(spark, table_path, PROFILE_KEY, TEST_STATE_SCHEMAS["profile"])
     return state.groupBy("site").agg(
         F.sum("n").cast("long").alias("total_records"),
         F.min("first_date").alias("first_date"),
@@ -152,6 +141,80 @@ def run_site_profile(spark: SparkSession, data_dir: str, table_path: str | None
     )
 
 
+def _updates(spark: SparkSession, data_dir: str, kind: str, max_files: int | None, minutes: int = 30) -> DataFrame:
+    tests = stream_table(spark, data_dir, "sensor_tests", max_files)
+    if kind == "device_days":
+        return device_day_updates(tests)
+    if kind == "trend":
+        return trend_updates(tests, read_sites(spark, data_dir))
+    if kind == "intervals":
+        return interval_updates(tests, minutes)
+    if kind == "alerts":
+        return alert_updates(tests)
+    return profile_updates(tests)
+
+
+_KEYS = {"device_days": DEVICE_DAY_KEY, "trend": DEVICE_DAY_KEY, "intervals": INTERVAL_KEY,
+         "alerts": DEVICE_DAY_KEY, "profile": PROFILE_KEY}
+
+
+def _run(spark, data_dir, kind, table_path, checkpoint_path, max_files, minutes=30) -> str:
+    table, cp = _paths(spark, f"stream-{kind}", table_path, checkpoint_path)
+    query = start_update_stream(_updates(spark, data_dir, kind, max_files, minutes), table, cp)
+    run_to_end(query, spark, table, _KEYS[kind])
+    return table
+
+
+def _start(spark, data_dir, kind, table_path, checkpoint_path, every, minutes=30) -> StreamingQuery:
+    updates = _updates(spark, data_dir, kind, None, minutes)
+    return start_update_stream(updates, table_path, checkpoint_path, available_now=False, processing_time=every)
+
+
+def run_device_days(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The device-day rollup kept from streamed test rows; late rows of any age apply."""
+    return device_days_view(spark, _run(spark, data_dir, "device_days", table_path, checkpoint_path, max_files))
+
+
+def run_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per registered site and date: pass, fail, devices tested and failure rate, over all dates."""
+    return consolidated_trend_view(spark, _run(spark, data_dir, "trend", table_path, checkpoint_path, max_files))
+
+
+def run_interval_counts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None, minutes: int = 30) -> DataFrame:
+    """Raw test rows per device, date and half-hour, from streamed test rows."""
+    return interval_counts_view(spark, _run(spark, data_dir, "intervals", table_path, checkpoint_path, max_files, minutes))
+
+
+def run_failure_alerts(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
+    """One alert per failing device-day: earliest failing time and failing row count."""
+    return failure_alerts_view(spark, _run(spark, data_dir, "alerts", table_path, checkpoint_path, max_files))
+
+
+def run_site_profile(spark: SparkSession, data_dir: str, table_path: str | None = None, checkpoint_path: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Rows, date span and exact distinct devices per site, from per-device state."""
+    return site_profile_view(spark, _run(spark, data_dir, "profile", table_path, checkpoint_path, max_files))
+
+
+def start_device_days(spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, every: str = "1 minute") -> StreamingQuery:
+    return _start(spark, data_dir, "device_days", table_path, checkpoint_path, every)
+
+
+def start_consolidated_trend(spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, every: str = "1 minute") -> StreamingQuery:
+    return _start(spark, data_dir, "trend", table_path, checkpoint_path, every)
+
+
+def start_interval_counts(spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, every: str = "1 minute", minutes: int = 30) -> StreamingQuery:
+    return _start(spark, data_dir, "intervals", table_path, checkpoint_path, every, minutes)
+
+
+def start_failure_alerts(spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, every: str = "1 minute") -> StreamingQuery:
+    return _start(spark, data_dir, "alerts", table_path, checkpoint_path, every)
+
+
+def start_site_profile(spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, every: str = "1 minute") -> StreamingQuery:
+    return _start(spark, data_dir, "profile", table_path, checkpoint_path, every)
+
+
 # Workbook import ----------------------------------------------------------
 
 IMPORT_KEY = cleaning.DEDUP_KEY

@@ -112,3 +112,21 @@ def test_compacted_changelog_gives_same_state(spark, sf0001, tmp_path, monkeypat
     df.where(F.col("imported_at") > bounds[2]).coalesce(1).write.mode("append").parquet(f"{src}/sensor_tests.parquet")
     again = jobs.run_device_days(spark, src, f"{out}/table", f"{out}/cp", max_files=1)
     assert same(again, reports.device_days(spark, sf0001))
+
+
+def test_continuous_query_keeps_the_view_current(spark, staged, sf0001, tmp_path):
+    out = str(tmp_path / "live")
+    query = jobs.start_failure_alerts(spark, staged, f"{out}/table", f"{out}/cp", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = jobs.failure_alerts_view(spark, f"{out}/table")
+    want = jobs.run_failure_alerts(spark, sf0001)
+    assert same(got, want)
+    query = jobs.start_device_days(spark, staged, f"{out}/days", f"{out}/days-cp", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert same(jobs.device_days_view(spark, f"{out}/days"), reports.device_days(spark, sf0001))
