@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks used by the jobs in ``fieldcheck.plans``."""

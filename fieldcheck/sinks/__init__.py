@@ -1,0 +1 @@
+"""Writers: partitioned tables, the device-day rollup, CSV report exports."""

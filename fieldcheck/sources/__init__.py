@@ -1,0 +1 @@
+"""Readers: stored tables (batch and streaming), workbooks, registry documents, site databases."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the changelog tables they write."""
