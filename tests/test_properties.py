@@ -89,3 +89,15 @@ def test_rate_and_availability_sum_to_one(spark, rows):
     kpis = matrix.daily_kpis(verdicts.first_daily_outcomes(frame(spark, rows)))
     assert kpis.where(F.abs(F.col("failure_rate") + F.col("availability") - 1) > 1e-12).count() == 0
     assert kpis.where(F.col("total_failures") > F.col("devices")).count() == 0
+
+
+@SETTINGS
+@given(st.lists(ROW, min_size=1, max_size=40))
+def test_interval_counts_conserve_rows(spark, rows):
+    from fieldcheck.operators import profile
+
+    counts = profile.interval_counts(frame(spark, rows))
+    total = counts.agg(F.coalesce(F.sum("test_count"), F.lit(0))).first()[0]
+    assert total == sum(1 for _, eq, _, _ in rows if eq is not None)
+    labels = {r.interval for r in counts.select("interval").distinct().collect()}
+    assert all(label[-2:] in ("00", "30") and len(label) == 5 for label in labels)
