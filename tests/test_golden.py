@@ -174,3 +174,21 @@ def test_search_and_sort_on_matrix(spark, tests_df):
     ]
     by_failed = matrix.sort_report(cells, "failed", descending=True)
     assert [r.row_label for r in by_failed.orderBy("position").collect()][:3] == ["A", "B", "C"]
+
+
+def test_trend_derivatives_on_tables(spark, sf001):
+    from fieldcheck.plans import reports
+
+    trend = {(r.site, r.test_date): r for r in reports.consolidated_trend(spark, sf001).collect()}
+    one_day = reports.rolling_failure_rate(spark, sf001, days=1).collect()
+    assert all(
+        r.rolling_fail == trend[(r.site, r.test_date)].fail
+        and r.rolling_total == trend[(r.site, r.test_date)].total_tests
+        for r in one_day
+    )
+    extent = {r.site: r for r in reports.trend_extent(spark, sf001).collect()}
+    overall = extent.pop(None)
+    assert overall.peak_fail == max(r.peak_fail for r in extent.values())
+    assert overall.dates >= max(r.dates for r in extent.values())
+    counts = reports.trend_series(spark, sf001, measure="count").collect()
+    assert all(r.value == trend[(r.site, r.test_date)].fail for r in counts)
