@@ -108,3 +108,16 @@ def test_site_reports_keep_their_order(spark, sf001, tmp_path):
     with open(glob.glob(f"{out}/grid/*.csv")[0], encoding="utf-8") as fh:
         header = fh.readline().strip().split(",")
     assert header[0] == "test_date" and header[1:] == sorted(header[1:])
+
+
+def test_register_sites_twice_adds_nothing(spark, sf001, odd):
+    from fieldcheck.operators import sites as site_ops
+    from fieldcheck.sources.tables import read_sites
+
+    for data_dir in (sf001, odd):
+        tests = scan_tests(spark, data_dir)
+        once = site_ops.register_sites(read_sites(spark, data_dir), tests)
+        twice = site_ops.register_sites(once, tests)
+        assert rows_of_spark(once) == rows_of_spark(twice)
+        orders = [r.site_order for r in once.collect()]
+        assert len(orders) == len(set(orders))
