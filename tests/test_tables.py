@@ -121,3 +121,13 @@ def test_register_sites_twice_adds_nothing(spark, sf001, odd):
         assert rows_of_spark(once) == rows_of_spark(twice)
         orders = [r.site_order for r in once.collect()]
         assert len(orders) == len(set(orders))
+
+
+def test_reset_sites_drops_tests_and_notes(spark, sf001, tmp_path):
+    out = str(tmp_path / "reset")
+    left = maintenance.reset_sites(spark, sf001, ["Redan 4"], out_dir=out)
+    assert left.where(F.col("site") == "Redan 4").count() == 0
+    assert left.count() == scan_tests(spark, sf001).where(F.col("site") != "Redan 4").count()
+    assert not glob.glob(f"{out}/sensor_tests/site=Redan 4")
+    notes_left = spark.read.parquet(f"{out}/equipment_notes")
+    assert notes_left.where(F.col("site") == "Redan 4").count() == 0 and notes_left.count() > 0
