@@ -8,7 +8,6 @@ from fieldcheck.operators import notes as ops
 from fieldcheck.schemas import EQUIPMENT_NOTES, NOTE_REQUESTS
 from fieldcheck.sources.tables import read_note_requests, read_notes
 
-WS = " \t\n\r\x0b\x0c"
 
 
 def replay(notes, requests):
@@ -86,3 +85,19 @@ def test_made_up_requests(spark):
     summary = [(r.equipment_id, r.note_count) for r in ops.notes_summary(notes.where("site = 'North'")).orderBy("position").collect()]
     assert summary == [("Z", 1), ("A", 2)]
     assert ops.search_noted_equipment(notes, ".").count() == 0
+
+
+def test_add_notes_strip_like_python(spark):
+    # Made-up request texts with assorted Unicode white space around and inside them.
+    texts = [" cell swapped　", "\x1c\tlevel 3\n", "  two\nlines  ", " ", "", None, "x"]
+    t = dt.datetime(2024, 3, 5, 1, 2, 3, 456000)
+    requests = spark.createDataFrame(
+        [(i, "add", "North", "A", text, text, t) for i, text in enumerate(texts)], NOTE_REQUESTS
+    )
+    got = {r.request_id: (r.note_text, r.created_by, r.created_date) for r in ops.add_notes(requests).collect()}
+    want = {
+        i: (text.strip(), text.strip() or None, t.replace(microsecond=0))
+        for i, text in enumerate(texts)
+        if text is not None and text.strip()
+    }
+    assert got == want
