@@ -101,3 +101,16 @@ def test_add_notes_strip_like_python(spark):
         if text is not None and text.strip()
     }
     assert got == want
+
+
+def test_blank_searches_keep_everything(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fieldcheck.plans import reports
+
+    found = ops.search_noted_equipment(read_notes(spark, sf001), "   ")
+    assert found.where(F.col("shown") != F.col("total")).count() == 0
+    assert found.count() == ops.noted_equipment(read_notes(spark, sf001)).count()
+    tags = reports.tag_rows(spark, sf001, pattern="  ")
+    assert tags.where(F.col("tag").startswith("highlight")).count() == 0
+    assert tags.where(F.col("tag") == "metric_row").count() == 3
