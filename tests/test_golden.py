@@ -192,3 +192,18 @@ def test_trend_derivatives_on_tables(spark, sf001):
     assert overall.dates >= max(r.dates for r in extent.values())
     counts = reports.trend_series(spark, sf001, measure="count").collect()
     assert all(r.value == trend[(r.site, r.test_date)].fail for r in counts)
+
+
+def test_window_boundaries(tests_df):
+    same_day = verdicts.recent_tests(tests_df, "2024-03-03", days=0)
+    assert {r.test_date for r in same_day.collect()} == {D(2024, 3, 3)}
+    assert verdicts.recent_tests(tests_df, "2024-03-04", days=3).count() == 13
+    overdue = {(r.site, r.equipment_id): (r.last_test_date, r.days_since)
+               for r in profile.overdue_devices(tests_df, "2024-03-05", days=2).collect()}
+    assert overdue == {
+        ("North", "A"): (D(2024, 3, 2), 3),
+        ("North", "C"): (D(2024, 3, 2), 3),
+        ("South", "A"): (D(2024, 3, 1), 4),
+        ("South", "D"): (D(2024, 3, 3), 2),
+        ("West", "E"): (D(2024, 3, 3), 2),
+    }
