@@ -165,7 +165,10 @@ def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
             "kept",
             ~F.col("base_failed")
             & (F.coalesce("class_distance", F.lit(0.0)) <= CLASS_MAX_DISTANCE)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= WORDS_MAX_DISTANCE),
+            & (F.coalesce("word_distance", F.lit(0.0)) <= WORDS_MAX_DISTANCE)
+            # Always true. Only a deterministic verdict would be pushed, as a filter, below the columns it
+            # is made of, which then would be computed anew for every word.
+            & (F.spark_partition_id() >= 0),
         )
         .select(*names, *added)
     )
