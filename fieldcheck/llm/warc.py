@@ -26,15 +26,18 @@ from fieldcheck.session import shared_dir
 ship_by_value(__name__)
 
 MIN_REVISIT_BYTES = 1000
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # No header block is longer; longer ones are taken for payload text.
 MAX_HEADER_BYTES = 64 << 10
+READ_BYTES = 4 << 20
 
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n)+)\r\n")
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 RECORDS = "file string, offset bigint, record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload_bytes bigint, payload binary"
 
+COLUMNS = [column.split()[0] for column in RECORDS.split(", ")]
+
 
 def mark_revisits(pages: DataFrame, page: str = "page_id", html: str = "html") -> DataFrame:
     """Rows ``page``, ``first``: pages that repeat the payload of page ``first``, the one with the largest id.
@@ -134,30 +137,44 @@ def chain_entries(exits: DataFrame) -> DataFrame:
     return reached
 
 
+class _Window:
+    """Reads at any offset of a file through a buffer that moves forward."""
+
+    def __init__(self, source) -> None:
+        self.source, self.start, self.data = source, 0, b""
+
+    def read(self, at: int, size: int) -> bytes:
+        if at < self.start or at + size > self.start + len(self.data):
+            self.source.seek(at)
+            self.start, self.data = at, self.source.read(max(size, READ_BYTES))
+        return self.data[at - self.start : at - self.start + size]
+
+
 def _records(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in blocks:
         for file, entry, end in frame[["file", "at", "end"]].itertuples(index=False):
             with open_file(file) as source:
-                at = entry
+                window, at, rows, held = _Window(source), entry, [], 0
                 while at < end:
-                    source.seek(at)
-                    head = source.read(MAX_HEADER_BYTES)
+                    head = window.read(at, MAX_HEADER_BYTES)
                     found = _HEADER.match(head)
                     parsed = _parse(found) if found else None
                     if not parsed:
                         break
                     fields, size = parsed
-                    content = head[found.end() : found.end() + size]
-                    if len(content) < size:
-                        content += source.read(size - len(content))
-                    http, _, payload = content.partition(b"\r\n\r\n")
+                    http, _, payload = window.read(at + found.end(), size).partition(b"\r\n\r\n")
                     whole = _fields(http.partition(b"\r\n")[2]).get("content-length", str(len(payload)))
-                    yield pd.DataFrame([{
-                        "file": file, "offset": at, "record_id": fields.get("warc-record-id"), "record_type": fields["warc-type"],
-                        "target_uri": fields.get("warc-target-uri"), "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"),
-                        "refers_to": fields.get("warc-refers-to"), "payload_bytes": int(whole), "payload": payload,
-                    }])
+                    rows.append((
+                        file, at, fields.get("warc-record-id"), fields["warc-type"], fields.get("warc-target-uri"),
+                        fields.get("warc-payload-digest", "").removeprefix("sha1:"), fields.get("warc-refers-to"), int(whole), payload,
+                    ))
+                    held += size
+                    if held > READ_BYTES:
+                        yield pd.DataFrame(rows, columns=COLUMNS)
+                        rows, held = [], 0
                     at += found.end() + size + 4
+                if rows:
+                    yield pd.DataFrame(rows, columns=COLUMNS)
 
 
 def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
