@@ -30,7 +30,7 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words whose ids a Python worker remembers, and the longest word it remembers.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 800_000
 MEMO_LENGTH = 64
 
 _WHITE_RUN = re.compile(r"\s ")
@@ -104,18 +104,18 @@ class TextEncoder:
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN)
         self.words = _Words(self.pieces)
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> bytes:
-        ids: list[int] = []
+        out = []
         for piece in self.split.findall(text):
             part = self.parts.get(piece)
             if part is None:
-                part = merge_piece(piece.encode(), self.ranks)
+                part = array("I", merge_piece(piece.encode(), self.ranks)).tobytes()
                 if len(piece) <= MEMO_LENGTH:
                     self.parts[piece] = part
-            ids += part
-        return array("I", ids).tobytes()
+            out.append(part)
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers.

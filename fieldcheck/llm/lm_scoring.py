@@ -32,7 +32,7 @@ NOISE = 64
 BATCH = 4096
 RATE = 0.1
 # Tokens whose counts scorers hold in memory; the others are looked up with a join.
-COUNTED_TOKENS = 200_000
+COUNTED_TOKENS = 100_000
 END = ""
 
 
@@ -113,10 +113,9 @@ def _sum_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def words_of(text: str | None) -> list[str]:
-    """The same tokens as ``tokens_of``."""
-    raw = (text or "").encode().lower().split()
-    return [*(w.decode() for w in raw), END]
+def words_of(text: str | None) -> list[bytes]:
+    """The same tokens as ``tokens_of``, in UTF-8."""
+    return [*(text or "").encode().lower().split(), END.encode()]
 
 
 def contexts_of(classes: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
@@ -160,7 +159,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
         frequent = [*frequent[: CLASSES - 2], (END, dict(top).get(END, 0))]
     classes = {token: k for k, (token, _) in enumerate(frequent)}
     shares = _shares(frequent, tokens, distinct)
-    shared = spark.sparkContext.broadcast((classes, shares / shares.sum()))
+    shared = spark.sparkContext.broadcast(({t.encode(): k for t, k in classes.items()}, shares / shares.sum()))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, likely = shared.value
@@ -169,7 +168,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
         seen = 0
         for batch in batches:
             ids, starts = class_ids(batch["text"], number)
-            contexts, order = contexts_of(ids, starts, number[END]), random.permutation(len(ids))
+            contexts, order = contexts_of(ids, starts, number[END.encode()]), random.permutation(len(ids))
             for a in range(0, len(ids), BATCH):
                 part = order[a : a + BATCH]
                 network.learn(contexts[part], ids[part], likely, random, sums)
@@ -189,7 +188,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     return LanguageModel(counts, tokens, distinct, dict(top), classes, network)
 
 
-def class_ids(texts: pd.Series, number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def class_ids(texts: pd.Series, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     other, ids, starts = len(number), [], [0]
     for text in texts:
         ids += [number.get(w, other) for w in words_of(text)]
@@ -203,26 +202,31 @@ PARTS = "n_tokens bigint, n_counted bigint, counted double, classes double, shar
 def _scorer(df: DataFrame, model: LanguageModel):
     """Per text: sums over tokens with counts at hand, over classes, over the shared class, and the tokens to look up."""
     network = (model.network.context, model.network.target, model.network.bias)
-    shared = df.sparkSession.sparkContext.broadcast((model.top, model.classes, network))
+    # One lookup gives a token's place; its count and class stand there, those of all other tokens at the end.
+    known = {**model.classes, **model.top}
+    place = {token.encode(): k for k, token in enumerate(known)}
+    counts = np.array([*(model.top.get(t, 0) for t in known), 0])
+    classes = np.array([*(model.classes.get(t, len(model.classes)) for t in known), len(model.classes)])
+    end = model.classes[END]
+    shared = df.sparkSession.sparkContext.broadcast((place, counts, classes, end, network))
 
     @F.pandas_udf(PARTS)
     def score(texts: pd.Series) -> pd.DataFrame:
-        top, number, values = shared.value
+        place, count, class_of, end, values = shared.value
         net, rows, ids, starts = Network(*values), [], [], [0]
-        other = len(number)
+        other, unknown, logarithm = class_of[-1], len(place), np.log10(count + 1.0)
         for text in texts:
             words = words_of(text)
-            counts = np.array([top.get(w, 0) for w in words])
-            own = np.array([number.get(w, other) for w in words])
-            logs = np.log10(counts + 1.0)
-            rare = [words[i] for i in np.flatnonzero(counts == 0)]
+            at = np.array([place.get(w, unknown) for w in words])
+            own, logs = class_of[at], logarithm[at]
+            rare = [words[i].decode() for i in np.flatnonzero(count[at] == 0)]
             rows.append((len(words), len(words) - len(rare), logs.sum(), 0.0, logs[own == other].sum(), int((own == other).sum()), rare))
             ids.append(own)
             starts.append(starts[-1] + len(words))
         out = pd.DataFrame(rows, columns=["n_tokens", "n_counted", "counted", "classes", "shared", "n_shared", "rare"])
         if ids:
             classes, begin = np.concatenate(ids), np.array(starts)
-            contexts = contexts_of(classes, begin, number[END])
+            contexts = contexts_of(classes, begin, end)
             keys = contexts @ (other + 1) ** np.arange(CONTEXT)
             order = np.argsort(keys, kind="stable")
             found, first = np.unique(keys[order], return_index=True)
