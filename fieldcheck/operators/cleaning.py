@@ -24,7 +24,6 @@ from fieldcheck.functions.columns import (
     SERIAL_DAY_ORIGIN,
     calendar_date,
 )
-from fieldcheck.operators.joins import bounded_broadcast
 
 # Workbook display headers and the stored column each one maps to.
 DISPLAY_HEADERS = {
@@ -56,9 +55,11 @@ OPTIONAL_DEFAULT = {c: "" for c in OPTIONAL} | {"measured_value": "0.0"}
 STORED = [*DISPLAY_HEADERS.values()]
 
 # Accepted time texts, tried in order.
-ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
-MONTH_FIRST_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(\.\d+)?\z"
+MONTH_FIRST_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+# Spark alone would also read the suffixes d and f, as in "5d".
+READING = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 MS_PER_DAY = 86_400_000
 
@@ -145,7 +146,7 @@ def bound_rows(files: DataFrame, rows: DataFrame, keep_rejected: bool = False) -
     kept too, with every bound column NULL and ``accepted`` false.
     """
     layout = file_layout(files).where("accepted").drop("readable", "missing_required", "file_name")
-    joined = rows.join(bounded_broadcast(layout), "file_id", "left" if keep_rejected else "inner")
+    joined = rows.join(layout, "file_id", "left" if keep_rejected else "inner")
     return joined.select(
         "file_id",
         "row_no",
@@ -294,7 +295,7 @@ def import_reports(files: DataFrame, rows: DataFrame) -> DataFrame:
         "shift",
         "time_tested",
         "gas_type",
-        F.col("measured_value").try_cast("double").alias("measured_value"),
+        F.when(F.col("measured_value").rlike(READING), F.col("measured_value").try_cast("double")).alias("measured_value"),
         "outcome",
         calendar_date("time_tested").alias("test_date"),
     )

@@ -1,18 +1,10 @@
-"""Join helpers: size-checked broadcasts and the registry join."""
+"""Registry joins; Spark chooses to broadcast the registry by its size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its size is known to be at most this many
-# bytes (the optimizer's estimate from file sizes, which for a scan is an
-# upper bound on what is read) or, when no estimate is available, at most
-# this many rows by count.  Larger sides fall back to a shuffled join, where
-# adaptive execution can still switch to a broadcast at run time.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a frame, if the session exposes it."""
@@ -22,34 +14,24 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark a side for broadcast only if it is proven small; otherwise leave it."""
-    size = estimated_bytes(df)
-    if size is not None:
-        return F.broadcast(df) if size <= max_bytes else df
-    n = df.limit(BROADCAST_MAX_ROWS + 1).count()
-    return F.broadcast(df) if n <= BROADCAST_MAX_ROWS else df
-
-
 def registered_tests(tests: DataFrame, sites: DataFrame) -> DataFrame:
     """Test rows of registered sites (exact name) with the registry position.
 
     Sites are matched on the exact text, so a differently-cased spelling is
-    not registered.  The registry is a small dimension, so this is a
-    map-side broadcast join that also enables dynamic partition pruning
-    when the facts are partitioned by site.
+    not registered.  While Spark broadcasts the registry, partitions of
+    other sites are pruned if the facts are partitioned by site.
     """
-    return tests.join(bounded_broadcast(_positions(sites)), "site", "inner")
+    return tests.join(_positions(sites), "site", "inner")
 
 
 def only_registered(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows whose site is registered, without adding columns."""
-    return df.join(bounded_broadcast(sites.select("site")), "site", "left_semi")
+    return df.join(sites.select("site"), "site", "left_semi")
 
 
 def attach_site_order(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the registry position to rows of registered sites."""
-    return df.join(bounded_broadcast(_positions(sites)), "site", "inner")
+    return df.join(_positions(sites), "site", "inner")
 
 
 def _positions(sites: DataFrame) -> DataFrame:

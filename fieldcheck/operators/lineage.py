@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcheck.operators.components import connected_components
 from fieldcheck.operators.verdicts import known_devices
 
 # Every stored column except the surrogate id and the storage time; rows
@@ -87,56 +88,17 @@ def serial_links(tests: DataFrame) -> DataFrame:
     return rows.select("serial", "equipment_id").distinct()
 
 
-def serial_device_groups(spark: SparkSession, tests: DataFrame, max_rounds: int = 200) -> DataFrame:
+def serial_device_groups(spark: SparkSession, tests: DataFrame) -> DataFrame:
     """Connected components of devices linked by a shared serial.
 
     Each serial becomes a star: every device carrying it is linked to the
-    serial's smallest device, so a serial with many devices adds one edge
-    per device, never all pairs.  Components are then found by minimum-label
-    hooking with pointer jumping: each round a device takes the smallest
-    label among itself and its neighbours, then the label of its label.
-    Labels only decrease and always name a device of the same component, so
-    the result is exact; jumping makes the number of rounds grow with the
-    logarithm of the component size rather than its diameter.  Each round
-    is a few joins and aggregations; lineage is cut with a checkpoint into
-    the session's shared checkpoint folder every round, so a lost executor
-    recomputes at most one round.
+    serial's smallest device, so a serial with many devices adds one edge per
+    device, never all pairs.
     """
     links = serial_links(tests)
-    star_center = links.groupBy("serial").agg(F.min("equipment_id").alias("center"))
-    star = links.join(star_center, "serial").where(F.col("equipment_id") != F.col("center"))
-    edges = (
-        star.select(F.col("equipment_id").alias("a"), F.col("center").alias("b"))
-        .unionByName(star.select(F.col("center").alias("a"), F.col("equipment_id").alias("b")))
-        .distinct()
-        .checkpoint()
+    center = links.groupBy("serial").agg(F.min("equipment_id").alias("center"))
+    labels = connected_components(links.join(center, "serial").select("equipment_id", "center"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("equipment_id"), F.col("component").alias("group_id"), "group_size"
     )
-    labels = (
-        links.select("equipment_id").distinct().withColumn("label", F.col("equipment_id")).checkpoint()
-    )
-    for _ in range(max_rounds):
-        neighbour = (
-            edges.join(labels.select(F.col("equipment_id").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("nl"))
-        )
-        hooked = labels.join(neighbour.withColumnRenamed("a", "equipment_id"), "equipment_id", "left").select(
-            "equipment_id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jumped = hooked.join(
-            hooked.select(F.col("equipment_id").alias("label"), F.col("label").alias("grand")), "label", "left"
-        ).select(
-            "equipment_id",
-            F.least("label", F.coalesce("grand", "label")).alias("label"),
-            "old",
-        )
-        updated = jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old").checkpoint()
-        settled = updated.where("changed").isEmpty()
-        labels = updated.drop("changed")
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"serial groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    grouped = labels.join(sizes, "label").where(F.col("group_size") >= 2)
-    return grouped.select("equipment_id", F.col("label").alias("group_id"), "group_size")

@@ -21,20 +21,18 @@ METRIC_ROWS = ["Total Failures", "Failure Rate", "Availability"]
 FAILED_COLUMN = "failed"
 
 
-def tested_dates(first_days: DataFrame, max_dates: int | None = None) -> list[dt.date]:
+def tested_dates(first_days: DataFrame) -> list[dt.date]:
     """Dates on which the site tested any device, ascending."""
-    return _shape(first_days, max_dates)[0]
+    return _shape(first_days)[0]
 
 
-def _shape(first_days: DataFrame, max_dates: int | None = None) -> tuple[list[dt.date], int]:
+def _shape(first_days: DataFrame) -> tuple[list[dt.date], int]:
     """Tested dates (bounded by the report range) and number of devices, in one job."""
     row = first_days.agg(
         F.sort_array(F.collect_set("test_date")).alias("dates"),
         F.count_distinct("equipment_id").alias("devices"),
     ).first()
     dates = list(row["dates"] or [])
-    if max_dates is not None and len(dates) > max_dates:
-        raise ValueError(f"matrix would have {len(dates)} date columns, more than {max_dates}")
     return dates, int(row["devices"] or 0)
 
 
@@ -92,7 +90,7 @@ def daily_kpis(first_days: DataFrame) -> DataFrame:
     )
 
 
-def matrix_report(spark: SparkSession, first_days: DataFrame, max_dates: int | None = None) -> DataFrame:
+def matrix_report(spark: SparkSession, first_days: DataFrame) -> DataFrame:
     """The status matrix of one site as cells, with the failed-day column and metric rows.
 
     ``first_days`` holds the first-minute verdicts of one site in the range.
@@ -105,7 +103,7 @@ def matrix_report(spark: SparkSession, first_days: DataFrame, max_dates: int | N
     # recomputed from the raw rows three times.
     shared_dir(spark)
     first_days = first_days.select("equipment_id", "test_date", "first_failed").checkpoint()
-    dates, n_devices = _shape(first_days, max_dates)
+    dates, n_devices = _shape(first_days)
     per_device = global_row_number(_device_cells(first_days), [F.asc("equipment_id")], "row_order")
     labels = [d.isoformat() for d in dates]
     date_cells = [

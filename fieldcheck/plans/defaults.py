@@ -17,5 +17,3 @@ DEFAULT_NOTE_SEARCH = " gd-0 "
 REFRESH_CUTOFF = "2026-05-15 00:00:00"
 RISK_SCORE_START = "2026-05-01"
 RISK_SCORE_END = "2026-05-31"
-# Longest status matrix, in date columns.
-MAX_MATRIX_DATES = 400

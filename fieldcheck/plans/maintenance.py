@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcheck.operators import cleaning, failures, matrix, notes as note_ops, sites as site_ops, trends, verdicts
-from fieldcheck.operators.joins import bounded_broadcast
 from fieldcheck.plans import reports
-from fieldcheck.plans.defaults import MAX_MATRIX_DATES, MONTH_END, MONTH_START, QUARTER_END, QUARTER_START, REFRESH_CUTOFF
+from fieldcheck.plans.defaults import MONTH_END, MONTH_START, QUARTER_END, QUARTER_START, REFRESH_CUTOFF
 from fieldcheck.plans.registry import DEFAULT_REMOVED, DEFAULT_RESET
 from fieldcheck.schemas import EQUIPMENT_NOTES, SITE_REGISTRY
 from fieldcheck.session import scratch_path
@@ -49,7 +48,7 @@ def load_site_tests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write registered sites' facts partitioned by site and test date; rerunning replaces."""
     path = _out(spark, "facts", out_dir)
     facts = reports.load_site_tests_frame(spark, data_dir)
-    write_partitioned(facts, path, ["site", "test_date"], sort_cols=["equipment_id", "time_tested"])
+    write_partitioned(facts, path, ["site", "test_date"], dynamic=False, sort_cols=["equipment_id", "time_tested"])
     back = spark.read.schema(facts.schema).parquet(path)
     return back.select(*facts.columns)
 
@@ -60,7 +59,7 @@ def load_site_tests(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def build_device_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the device-day rollup from all facts and store it by site and test date."""
     path = _out(spark, "device-days", out_dir)
-    write_device_days(verdicts.device_days(read_tests(spark, data_dir)), path)
+    write_device_days(verdicts.device_days(read_tests(spark, data_dir)), path, dynamic=False)
     return read_device_days(spark, path)
 
 
@@ -75,7 +74,7 @@ def refresh_rollup(spark: SparkSession, all_tests: DataFrame, batch: DataFrame,
     touched = (
         verdicts.with_test_date(verdicts.known_devices(batch)).select("site", "test_date").distinct()
     )
-    rows = verdicts.with_test_date(all_tests).join(bounded_broadcast(touched), ["site", "test_date"], "left_semi")
+    rows = verdicts.with_test_date(all_tests).join(touched, ["site", "test_date"], "left_semi")
     write_device_days(verdicts.device_days(rows), path)
 
 
@@ -224,10 +223,10 @@ def scheduled_report_run(
     month = verdicts.filter_dates(read_device_days(spark, rollup_path), matrix_start, matrix_end)
     active = sorted(
         r["site"]
-        for r in month.join(bounded_broadcast(sites.select("site")), "site", "left_semi").select("site").distinct().collect()
+        for r in month.join(sites.select("site"), "site", "left_semi").select("site").distinct().collect()
     )
     for site in active:
-        cells = matrix.matrix_report(spark, month.where(F.col("site") == site), MAX_MATRIX_DATES)
+        cells = matrix.matrix_report(spark, month.where(F.col("site") == site))
         export_csv(matrix.matrix_wide(cells), f"{base}/matrix/{site.replace('/', '_')}")
         outputs.append((f"matrix_report:{site}", cells))
     summary = [(name, df.count(), base) for name, df in outputs]

@@ -16,7 +16,6 @@ from fieldcheck.plans.defaults import (
     AS_OF,
     DEFAULT_MATRIX_PATTERN,
     DEFAULT_SITE,
-    MAX_MATRIX_DATES,
     MONTH_END,
     MONTH_START,
     QUARTER_END,
@@ -180,7 +179,7 @@ def _first_days(spark: SparkSession, data_dir: str, site: str, start: str, end:
 
 def status_matrix(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
     days = _first_days(spark, data_dir, site, start, end)
-    return matrix.status_matrix(days, matrix.tested_dates(days, MAX_MATRIX_DATES))
+    return matrix.status_matrix(days, matrix.tested_dates(days))
 
 
 def first_test_failures(spark: SparkSession, data_dir: str, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
@@ -193,7 +192,7 @@ def daily_kpis(spark: SparkSession, data_dir: str, start: str = MONTH_START, end
 
 def matrix_report(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
     """The status matrix of one site as cells, with totals and daily metric rows."""
-    return matrix.matrix_report(spark, _first_days(spark, data_dir, site, start, end), MAX_MATRIX_DATES)
+    return matrix.matrix_report(spark, _first_days(spark, data_dir, site, start, end))
 
 
 def sort_report(spark: SparkSession, data_dir: str, column: str = matrix.FAILED_COLUMN, descending: bool = True) -> DataFrame:

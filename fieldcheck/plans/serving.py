@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldcheck.operators import failures, matrix, profile, trends
 from fieldcheck.operators.joins import attach_site_order, only_registered
 from fieldcheck.operators.verdicts import filter_dates
-from fieldcheck.plans.defaults import DEFAULT_SITE, MAX_MATRIX_DATES, MONTH_END, MONTH_START, QUARTER_END, QUARTER_START
+from fieldcheck.plans.defaults import DEFAULT_SITE, MONTH_END, MONTH_START, QUARTER_END, QUARTER_START
 from fieldcheck.sinks.tables import read_device_days
 from fieldcheck.sources.tables import read_sites
 
@@ -69,4 +69,4 @@ def site_week_summary(spark: SparkSession, rollup_path: str, data_dir: str, star
 
 def matrix_report(spark: SparkSession, rollup_path: str, site: str = DEFAULT_SITE, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
     days = rollup(spark, rollup_path, start, end).where(F.col("site") == site)
-    return matrix.matrix_report(spark, days, MAX_MATRIX_DATES)
+    return matrix.matrix_report(spark, days)

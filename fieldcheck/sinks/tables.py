@@ -43,10 +43,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
-def write_device_days(days: DataFrame, path: str) -> None:
-    """Store a device-day rollup partitioned by site and test date."""
+def write_device_days(days: DataFrame, path: str, dynamic: bool = True) -> None:
+    """Store a device-day rollup partitioned by site and test date; without ``dynamic``, replace all of it."""
     write_partitioned(
-        days.select(*DEVICE_DAYS.fieldNames()), path, ["site", "test_date"], sort_cols=["equipment_id"]
+        days.select(*DEVICE_DAYS.fieldNames()), path, ["site", "test_date"], dynamic=dynamic, sort_cols=["equipment_id"]
     )
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import calendar_date
 from fieldcheck.operators.cleaning import parse_time
-from fieldcheck.operators.joins import bounded_broadcast
 from fieldcheck.portable import ship_by_value
 
 ship_by_value(__name__)
@@ -88,7 +87,7 @@ def read_site_databases(
         .load(paths)
         .select("path", "content", F.element_at(F.split("path", "/"), -1).alias("db_file"))
     )
-    registry = bounded_broadcast(sites.select("site", "db_file"))
+    registry = sites.select("site", "db_file")
     joined = files.join(registry, "db_file", "inner").select("site", "path", "content")
     raw = joined.mapInPandas(_decode(table), _RAW_SCHEMA)
     return raw.select(
