@@ -79,10 +79,9 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     # A rule start sorts before the URLs with the same key.
     sweep = Window.partitionBy("slice").orderBy("key", F.col("host").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     active = events.withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where("host IS NOT NULL")
-    deepest = F.element_at(F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"])), -1)
+    around = F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"]))
     return (
-        active.select("slice", "host", "path", F.when(F.size("stack") > 0, F.try_element_at(
-            F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"])), F.lit(-1))).alias("hit"))
+        active.select("slice", "host", "path", F.try_element_at(around, F.lit(-1)).alias("hit"))
         .where("hit IS NOT NULL")
         .groupBy("slice", "host", "path")
         .agg(F.max(F.struct("hit.length", "hit.host_length", "hit.rule", "hit.verdict")).alias("best"))
