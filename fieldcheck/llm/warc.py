@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.llm.files import block_frame, open_file
 from fieldcheck.portable import ship_by_value
-from fieldcheck.session import shared_dir
+from fieldcheck.session import scratch_path, shared_dir
 
 ship_by_value(__name__)
 
@@ -62,7 +62,10 @@ def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str
     rows = pages.select(
         pages[page].alias("page"), pages[url].cast("string").alias("url"), F.coalesce(pages[html].cast("string"), F.lit("")).alias("html")
     )
-    marked = rows.join(mark_revisits(pages, page, html), "page", "left")
+    # Written first, the two ids of each revisit have a known size, by which Spark decides whether the HTML must be shuffled to meet them.
+    revisits = scratch_path(pages.sparkSession, "revisits")
+    mark_revisits(pages, page, html).write.parquet(revisits)
+    marked = rows.join(pages.sparkSession.read.parquet(revisits), "page", "left")
     body = F.encode("html", "UTF-8")
     http = F.concat(F.lit(_HTTP), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     again = F.col("first").isNotNull()
