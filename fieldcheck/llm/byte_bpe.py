@@ -35,6 +35,8 @@ MEMO_LENGTH = 64
 
 _WHITE_RUN = re.compile(r"\s ")
 _BITS = [1 << i for i in range(1024)]
+# Words of 256 ranks, enough for vocabularies of 262,144 tokens.
+_WORDS = len(_BITS)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,48 +50,57 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     n = len(piece)
+    rank_of = ranks.get
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    current = [-1] * (n + 1)
+    current = [rank_of(piece[at : at + 2], -1) for at in range(n - 1)]
+    live = n - 1 - current.count(-1)
+    current += (-1, -1)
     # Ranks in use: a bit in one of many words, and a summary bit for each word that isn't zero.
     buckets: dict[int, list[int]] = {}
-    words: dict[int, int] = {}
+    words = [0] * (_WORDS if live else 0)
     summary = 0
-    rank_of = ranks.get
     fresh = range(n - 1)
-    while True:
+    while live:
         for at in fresh:
-            middle = after[at]
-            rank = rank_of(piece[at : after[middle]], -1) if middle < n else -1
-            current[at] = rank
+            rank = current[at]
             if rank >= 0:
                 if rank in buckets:
                     heappush(buckets[rank], at)
                 else:
                     buckets[rank] = [at]
-                    word = rank >> 8
-                    words[word] = words.get(word, 0) | _BITS[rank & 255]
-                    summary |= _BITS[word]
+                    words[rank >> 8] |= _BITS[rank & 255]
+                    summary |= _BITS[rank >> 8]
         # The lowest rank whose entry still matches the list, leftmost position first.
-        while summary:
+        while True:
             word = (summary & -summary).bit_length() - 1
             bits = words[word]
             rank = word << 8 | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                words[word] = bits & (bits - 1)
-                if not words[word]:
+            if len(bucket) > 1:
+                at = heappop(bucket)
+            else:
+                at = buckets.pop(rank)[0]
+                words[word] = bits = bits & (bits - 1)
+                if not bits:
                     summary &= summary - 1
             if current[at] == rank:
                 break
-        else:
-            break
+        # Join the part with the next one, and rank the pairs that the longer part makes.
         gone = after[at]
-        after[at] = after[gone]
-        before[after[at]] = at
+        after[at] = middle = after[gone]
+        before[middle] = at
+        live -= 1 + (current[gone] >= 0)
         current[gone] = -1
-        fresh = (at,) if before[at] < 0 else (at, before[at])
+        current[at] = rank = rank_of(piece[at : after[middle]], -1) if middle < n else -1
+        live += rank >= 0
+        left = before[at]
+        if left < 0:
+            fresh = (at,)
+        else:
+            rank = rank_of(piece[left:middle], -1)
+            live += (rank >= 0) - (current[left] >= 0)
+            current[left] = rank
+            fresh = (at, left)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : after[at]]])
@@ -101,21 +112,22 @@ class TextEncoder:
     """Encodes texts and remembers the ids of short words it has met."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.spaced = _Memo(self._spaced)
+        self.bare = _Memo(self._merged)
         self.ranks = ranks
-        self.split = regex.compile(SPLIT_PATTERN)
-        self.words = _Words(self.pieces)
-        self.parts: dict[str, bytes] = {}
-
-    def pieces(self, text: str) -> bytes:
-        out = []
-        for piece in self.split.findall(text):
-            part = self.parts.get(piece)
-            if part is None:
-                part = array("I", merge_piece(piece.encode(), self.ranks)).tobytes()
-                if len(piece) <= MEMO_LENGTH:
-                    self.parts[piece] = part
-            out.append(part)
-        return b"".join(out)
+
+    def _merged(self, piece: str) -> bytes:
+        return array("I", merge_piece(piece.encode(), self.ranks)).tobytes()
+
+    def _spaced(self, word: str) -> bytes:
+        """Packed ids of a word with a space before it."""
+        text = " " + word
+        pieces = self.split(text)
+        return self._merged(text) if len(pieces) == 1 else self._joined(pieces)
+
+    def _joined(self, pieces: list[str]) -> bytes:
+        return b"".join([self.spaced[p[1:]] if p[0] == " " else self.bare[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers.
@@ -123,25 +135,25 @@ class TextEncoder:
         A space behind a character that isn't white always starts a piece, so
         texts without longer runs of white space can be encoded word by word.
         """
-        if len(self.words) + len(self.parts) > MEMO_WORDS:
-            self.words.clear()
-            self.parts.clear()
+        if len(self.spaced) + len(self.bare) > MEMO_WORDS:
+            self.spaced.clear()
+            self.bare.clear()
         if _WHITE_RUN.search(text):
-            return self.pieces(text)
+            return self._joined(self.split(text))
         first, *rest = text.split(" ")
-        return b"".join([self.pieces(first), *map(self.words.__getitem__, rest)])
+        return b"".join([self._joined(self.split(first)), *map(self.spaced.__getitem__, rest)])
 
 
-class _Words(dict):
-    """Packed ids by word, each with a space before it."""
+class _Memo(dict):
+    """Packed ids by text; long texts are encoded each time."""
 
-    def __init__(self, pieces) -> None:
-        self.pieces = pieces
+    def __init__(self, encode) -> None:
+        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self.pieces(" " + word)
-        if len(word) <= MEMO_LENGTH:
-            self[word] = packed
+    def __missing__(self, text: str) -> bytes:
+        packed = self.encode(text)
+        if len(text) <= MEMO_LENGTH:
+            self[text] = packed
         return packed
 
 
