@@ -15,6 +15,8 @@ lowest row number per (device, second) within a file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from fieldcheck.functions.columns import (
     SERIAL_DAY_MIN,
     SERIAL_DAY_ORIGIN,
     calendar_date,
+    clean_text,
 )
 
 # Workbook display headers and the stored column each one maps to.
@@ -269,19 +272,23 @@ FACT_COLUMNS = [
 ]
 
 
-def import_reports(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Canonical test facts of all accepted rows: one per kept (file, device, second).
+def clean_outcome(outcome: str | Column) -> Column:
+    """The outcome in lower case without surrounding white space; a blank one is empty."""
+    o = F.col(outcome) if isinstance(outcome, str) else outcome
+    return F.when(o.isNotNull(), F.coalesce(F.lower(clean_text(o)), F.lit("")))
+
+
+def import_reports(files: DataFrame, rows: DataFrame, clean_outcomes: bool = False, dedup_key: Sequence[str] = DEDUP_KEY) -> DataFrame:
+    """Canonical test facts of all accepted rows: of rows equal in ``dedup_key``, the first in the file.
 
-    The in-file duplicate rule is an aggregation keeping the row with the
-    lowest row number, so partial aggregation applies before the shuffle.
+    With ``clean_outcomes``, outcomes such as `` Fail`` are stored as ``fail``.
+    Nearly every key is unique, so one window after one shuffle does it.
     """
     timed = timed_rows(files, rows).where(F.col("time_tested").isNotNull())
-    payload = ["row_no", "site", "serial", "equipment_type", "employee_id", "technician_name",
-               "section", "shift", "gas_type", "measured_value", "outcome"]
-    kept = timed.groupBy(*DEDUP_KEY).agg(
-        F.min_by(F.struct(*payload), "row_no").alias("r")
-    )
-    facts = kept.select("file_id", "equipment_id", "time_tested", "r.*")
+    if clean_outcomes:
+        timed = timed.withColumn("outcome", clean_outcome("outcome"))
+    place = F.row_number().over(Window.partitionBy(*dedup_key).orderBy("row_no"))
+    facts = timed.withColumn("place", place).where("place = 1")
     return facts.select(
         "file_id",
         "row_no",
@@ -365,3 +372,23 @@ def audit_rows(joined: DataFrame) -> DataFrame:
         dups.alias("duplicates"),
         F.when(accepted, rows_read - bad - dups).otherwise(F.lit(0)).cast("long").alias("rows_imported"),
     )
+
+
+def import_missed_failures(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Device-days that pass as imported, but fail with clean outcomes and one row kept per gas.
+
+    ``by_outcome`` and ``by_gas`` tell whether one of the two options is enough.
+    All four ways to import are read off the first row of each (file, device,
+    second, gas), of which the first of all gases is the one stored by default.
+    """
+    timed = timed_rows(files, rows).where(F.col("time_tested").isNotNull() & F.col("equipment_id").isNotNull())
+    first = F.min(F.struct("row_no", "outcome"))
+    per_gas = timed.groupBy("site", *DEDUP_KEY, "gas_type").agg(first.alias("kept"))
+    fails, fails_clean = (F.coalesce(o == "fail", F.lit(False)) for o in (F.col("kept.outcome"), clean_outcome(F.col("kept.outcome"))))
+    per_second = per_gas.select("site", *DEDUP_KEY, "kept.row_no", fails.alias("raw"), fails_clean.alias("clean")).groupBy("site", *DEDUP_KEY).agg(
+        F.min(F.struct("row_no", "raw", "clean")).alias("kept"), F.bool_or("raw").alias("gas"), F.bool_or("clean").alias("both")
+    )
+    days = per_second.groupBy("site", "equipment_id", calendar_date("time_tested").alias("test_date")).agg(
+        F.bool_or("kept.raw").alias("stored"), F.bool_or("kept.clean").alias("by_outcome"), F.bool_or("gas").alias("by_gas"), F.bool_or("both").alias("both")
+    )
+    return days.where("both AND NOT stored").select("site", "equipment_id", "test_date", "by_outcome", "by_gas")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcheck.operators import cleaning
-from fieldcheck.sources.tables import read_report_files, read_report_rows
+from fieldcheck.operators import cleaning, reliability
+from fieldcheck.sources.tables import read_report_files, read_report_rows, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -46,3 +46,15 @@ def import_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.import_audit(*_inputs(spark, data_dir))
+
+
+def import_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows imported per second by file size."""
+    return reliability.import_throughput(
+        import_audit(spark, data_dir), read_report_files(spark, data_dir), read_table(spark, data_dir, "import_attempts")
+    )
+
+
+def import_missed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device-days whose failure the import hides."""
+    return cleaning.import_missed_failures(*_inputs(spark, data_dir))

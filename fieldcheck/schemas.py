@@ -69,6 +69,13 @@ NOTE_REQUESTS = _struct(
     ("requested_at", TS),
 )
 
+IMPORT_ATTEMPTS = _struct(
+    ("attempt_id", L),
+    ("file_id", L),
+    ("started_at", TS),
+    ("finished_at", TS),
+)
+
 DEVICE_DAYS = _struct(
     ("site", S),
     ("equipment_id", S),
@@ -84,6 +91,7 @@ TABLES: dict[str, T.StructType] = {
     "report_rows": REPORT_ROWS,
     "equipment_notes": EQUIPMENT_NOTES,
     "note_requests": NOTE_REQUESTS,
+    "import_attempts": IMPORT_ATTEMPTS,
 }
 
 # Stored column names of an imported test row, in storage order.

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["site_registry", "sensor_tests", "report_files", "report_rows", "equipment_notes", "note_requests"]
+TABLES = ["site_registry", "sensor_tests", "report_files", "report_rows", "equipment_notes", "note_requests", "import_attempts"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
