@@ -17,11 +17,12 @@ import argparse
 import inspect
 import sys
 
-from fieldcheck.plans import analytics, imports, maintenance, notes, registry, reports
+from fieldcheck.plans import analytics, exports, imports, maintenance, notes, registry, reports
 from fieldcheck.session import build_session
 from fieldcheck.streaming import jobs as streams
 
-_MODULES = [reports, notes, imports, registry, analytics, maintenance]
+# Jobs that write tables come first, before those of the same name that only return rows.
+_MODULES = [maintenance, exports, reports, notes, imports, registry, analytics]
 
 
 def available_jobs() -> dict:
@@ -40,14 +41,24 @@ def available_jobs() -> dict:
     return found
 
 
-def _parse_params(pairs: list[str]) -> dict:
+def parse_params(job, pairs: list[str]) -> dict:
+    """Parameters of a job from ``name=value`` texts, read as the kind of value that each defaults to.
+
+    Lists are separated by commas; a parameter without a default stays text.
+    """
+    known = inspect.signature(job).parameters
     out = {}
     for pair in pairs:
         key, _, value = pair.partition("=")
-        if value.lstrip("-").isdigit():
-            out[key] = int(value)
-        elif value.lower() in ("true", "false"):
+        if key not in known:
+            raise ValueError(f"no parameter {key!r}; there are {', '.join(list(known)[2:])}")
+        default = known[key].default
+        if isinstance(default, bool):
             out[key] = value.lower() == "true"
+        elif isinstance(default, int):
+            out[key] = int(value)
+        elif isinstance(default, (tuple, list)):
+            out[key] = value.split(",")
         else:
             out[key] = value
     return out
@@ -74,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data_dir:
         parser.error("--data-dir is required")
     spark = build_session(args.master, app_name=f"fieldcheck-{args.job}")
-    result = jobs[args.job](spark, args.data_dir, **_parse_params(args.param))
+    result = jobs[args.job](spark, args.data_dir, **parse_params(jobs[args.job], args.param))
     if args.format == "show":
         result.show(50, truncate=False)
     elif not args.out:

@@ -6,14 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a frame, if the session exposes it."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def registered_tests(tests: DataFrame, sites: DataFrame) -> DataFrame:
     """Test rows of registered sites (exact name) with the registry position.
 

@@ -16,16 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcheck.operators.joins import estimated_bytes
 from fieldcheck.session import shared_dir
 
 _PART = "__range_part"
 _BASE = "__range_base"
 
-# Inputs whose estimated size (an upper bound taken from the scanned files)
-# is at most this are numbered with a plain window in one task per group.
-SINGLE_TASK_MAX_BYTES = 32 * 1024 * 1024
-
 
 def global_row_number(
     df: DataFrame,
@@ -40,10 +35,6 @@ def global_row_number(
     """
     spark = df.sparkSession
     groups = list(partition_by or [])
-    size = estimated_bytes(df)
-    if size is not None and size <= SINGLE_TASK_MAX_BYTES:
-        w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
     shared_dir(spark)
     n = partitions or spark.sparkContext.defaultParallelism
     ranged = (

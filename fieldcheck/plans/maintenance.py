@@ -37,6 +37,13 @@ from fieldcheck.sources.tables import (
 )
 
 
+FACT_SCHEMA = (
+    "file_id bigint, row_no bigint, site string, equipment_id string, serial string, equipment_type string, employee_id string, "
+    "technician_name string, section string, shift string, time_tested timestamp_ntz, gas_type string, measured_value double, "
+    "outcome string, test_date date"
+)
+
+
 def _out(spark: SparkSession, purpose: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_path(spark, purpose)
 
@@ -64,20 +71,40 @@ def build_device_days(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def refresh_rollup(spark: SparkSession, all_tests: DataFrame, batch: DataFrame, path: str) -> None:
-    """Recompute only the (site, test date) partitions a batch touches, from all their rows.
+    """Recompute only the (site, test date) partitions a batch touches, from all their rows."""
+    touched = verdicts.with_test_date(verdicts.known_devices(batch)).select("site", "test_date").distinct()
+    _recompute_days(spark, all_tests, touched, path)
+
+
+def _recompute_days(spark: SparkSession, tests: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the rollup's partitions of the given site-dates, written out first so that their size is known.
 
-    The touched keys are few compared to the facts and are joined as a
-    size-checked broadcast; dynamic partition overwrite replaces exactly
-    those partitions, so a refresh restarted after a stop gives the same
-    table.
+    Dynamic partition overwrite replaces exactly those partitions, so a run
+    restarted after a stop gives the same table.
     """
-    touched = (
-        verdicts.with_test_date(verdicts.known_devices(batch)).select("site", "test_date").distinct()
-    )
-    rows = verdicts.with_test_date(all_tests).join(touched, ["site", "test_date"], "left_semi")
+    keys = scratch_path(spark, "touched-days")
+    write_table(touched.select("site", "test_date"), keys)
+    rows = verdicts.with_test_date(tests).join(spark.read.schema("site string, test_date date").parquet(keys), ["site", "test_date"], "left_semi")
     write_device_days(verdicts.device_days(rows), path)
 
 
+def absorb_tests(spark: SparkSession, tests: DataFrame, path: str, counts_path: str) -> None:
+    """Bring a rollup up to date with facts that only grow, wherever their new rows came from.
+
+    ``counts_path`` records how many rows of each site-date the rollup has
+    absorbed; site-dates with another number of rows now are recomputed.  The
+    record is replaced last: after a stop, the next run recomputes them again.
+    """
+    now_path = scratch_path(spark, "day-counts")
+    counts = "site string, test_date date, n bigint"
+    write_table(verdicts.with_test_date(verdicts.known_devices(tests)).groupBy("site", "test_date").agg(F.count(F.lit(1)).alias("n")), now_path)
+    now = spark.read.schema(counts).parquet(now_path)
+    known = _exists(spark, path) and _exists(spark, counts_path)
+    touched = now.join(spark.read.schema(counts).parquet(counts_path), ["site", "test_date", "n"], "left_anti") if known else now
+    _recompute_days(spark, tests, touched, path)
+    write_table(now, counts_path)
+
+
 def refresh_device_days(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF, out_dir: str | None = None) -> DataFrame:
     """Rollup of rows stored up to ``cutoff``, then refreshed with the rows stored after it."""
     path = _out(spark, "device-days-refresh", out_dir)
@@ -96,24 +123,47 @@ def import_workbooks(
 ) -> DataFrame:
     """Import received workbook rows: append facts once per file, write the audit.
 
-    Each output (facts, audit, quarantine) skips the files it already holds,
-    so a run restarted after a failure at any point appends each file's
-    rows exactly once to each of them.  Returns the whole audit table.
+    Each run with new files adds a folder ``batch=N`` to every output, the
+    audit's last.  A batch counts once its audit is complete, so a run that
+    stopped at any point is replaced as a whole by the next one, and each file
+    is stored exactly once.  Returns the whole audit table.
     """
-    outputs = [
-        (cleaning.import_reports(files, rows), facts_path, ["site", "test_date"]),
-        (cleaning.import_audit(files, rows), audit_path, None),
-    ]
-    if quarantine_path:
-        outputs.append((cleaning.quarantine_bad_rows(files, rows, with_cells=True), quarantine_path, None))
-    for df, path, parts in outputs:
-        if _exists(spark, path):
-            df = df.join(spark.read.parquet(path).select("file_id").distinct(), "file_id", "left_anti")
-        if parts:
-            write_partitioned(df, path, parts, mode="append")
-        else:
-            write_table(df, path, mode="append")
-    return spark.read.parquet(audit_path)
+    batch = 0
+    while _exists(spark, f"{audit_path}/batch={batch}/_SUCCESS"):
+        batch += 1
+    if batch:
+        done = [f"{audit_path}/batch={k}" for k in range(batch)]
+        seen = spark.read.parquet(*done).select("file_id")
+        files = files.join(seen, "file_id", "left_anti")
+        rows = rows.join(seen, "file_id", "left_anti")
+    if not files.isEmpty():
+        write_partitioned(cleaning.import_reports(files, rows), f"{facts_path}/batch={batch}", ["site", "test_date"], dynamic=False)
+        if quarantine_path:
+            write_table(cleaning.quarantine_bad_rows(files, rows, with_cells=True), f"{quarantine_path}/batch={batch}")
+        write_table(cleaning.import_audit(files, rows), f"{audit_path}/batch={batch}")
+    return spark.read.parquet(audit_path).drop("batch")
+
+
+def _imported(spark: SparkSession, path: str) -> DataFrame:
+    """Imported facts of all batches."""
+    schema = f"{FACT_SCHEMA}, batch int"
+    return spark.read.schema(schema).parquet(path).select(*cleaning.FACT_COLUMNS)
+
+
+def import_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the received workbook rows into stored facts, with audit and quarantine beside them."""
+    base = _out(spark, "import", out_dir)
+    files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
+    import_workbooks(spark, files, rows, f"{base}/facts", f"{base}/audit", f"{base}/quarantine")
+    return _imported(spark, f"{base}/facts")
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the rows of accepted workbooks that import drops, with their cells and the reason."""
+    path = _out(spark, "quarantine", out_dir)
+    files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
+    write_table(cleaning.quarantine_bad_rows(files, rows, with_cells=True), path)
+    return spark.read.parquet(path).select("file_id", "row_no", "reason")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -163,6 +213,25 @@ def apply_note_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(EQUIPMENT_NOTES).parquet(path)
 
 
+def add_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the notes table with the requested notes added under fresh ids; returns the added notes."""
+    path = _out(spark, "notes-add", out_dir)
+    notes, requests = read_notes(spark, data_dir), read_note_requests(spark, data_dir)
+    last = notes.agg(F.coalesce(F.max("note_id"), F.lit(0))).first()[0]
+    added = note_ops.add_notes(requests).withColumn("note_id", F.col("request_id") + last)
+    write_table(notes.unionByName(added, allowMissingColumns=True), path)
+    stored = spark.read.parquet(path).where(F.col("request_id").isNotNull())
+    return stored.select("request_id", "site", "equipment_id", "note_text", "created_date", "created_by")
+
+
+def delete_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the notes by site without those that requests delete; a site left without notes has no folder."""
+    path = _out(spark, "notes-delete", out_dir)
+    left = note_ops.delete_notes(read_notes(spark, data_dir), read_note_requests(spark, data_dir))
+    write_partitioned(left, path, ["site"], dynamic=False)
+    return spark.read.schema(EQUIPMENT_NOTES).parquet(path).select(*EQUIPMENT_NOTES.fieldNames())
+
+
 # Scheduled run -------------------------------------------------------------
 
 
@@ -181,8 +250,8 @@ def scheduled_report_run(
 
     Steps: append the received workbooks' rows to the imports table, once
     per file (a rerun appends nothing twice); bring the device-day rollup up
-    to date, rebuilding it only if it does not exist yet and otherwise
-    recomputing just the site-dates the new rows touch; write the
+    to date by recomputing the site-dates whose rows it hasn't absorbed, from
+    either source; write the
     consolidated trend, the ranking and the per-site failure exports with
     the date-by-site grid from the stored plus imported facts; write one
     status-matrix CSV per registered site with tests, read from the rollup.
@@ -195,17 +264,11 @@ def scheduled_report_run(
     sites = read_sites(spark, data_dir)
     common = ["site", "equipment_id", "serial", "time_tested", "outcome", "test_date"]
 
-    before = spark.read.parquet(imports_path).select("file_id").distinct() if _exists(spark, imports_path) else None
     files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
-    import_workbooks(spark, files, rows, imports_path, f"{base}/import_audit", f"{base}/quarantine")
-    imported = spark.read.parquet(imports_path)
-    new = imported if before is None else imported.join(before, "file_id", "left_anti")
+    import_workbooks(spark, files, rows, imports_path, f"{imports_path}_audit", f"{imports_path}_quarantine")
+    imported = _imported(spark, imports_path)
     facts = read_tests(spark, data_dir).select(*common).unionByName(imported.select(*common))
-
-    if _exists(spark, rollup_path):
-        refresh_rollup(spark, facts, new, rollup_path)
-    else:
-        write_device_days(verdicts.device_days(facts), rollup_path)
+    absorb_tests(spark, facts, rollup_path, f"{rollup_path}_counts")
 
     in_range = verdicts.filter_dates(facts, start, end)
     outputs: list[tuple[str, DataFrame]] = []

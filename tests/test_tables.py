@@ -33,6 +33,37 @@ def test_import_appends_each_file_once(spark, sf001, tmp_path):
     assert spark.read.parquet(quarantine).where(F.col("cells").isNull()).count() == 0
 
 
+def test_import_and_rollup_complete_after_stops(spark, sf0001, tmp_path, monkeypatch):
+    """A run stopped before the audit, or before the refresh, loses and repeats nothing; late facts are absorbed."""
+    out = str(tmp_path / "run")
+    files, rows = read_report_files(spark, sf0001), read_report_rows(spark, sf0001)
+    some = files.where("file_id % 2 = 0")
+    paths = [f"{out}/{n}" for n in ("facts", "audit")]
+    maintenance.import_workbooks(spark, some, rows.join(some.select("file_id"), "file_id", "left_semi"), *paths)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(maintenance.cleaning, "import_audit", stop)
+        with pytest.raises(InterruptedError):
+            maintenance.import_workbooks(spark, files, rows, *paths)
+    maintenance.import_workbooks(spark, files, rows, *paths)
+    stored = spark.read.parquet(paths[0])
+    want = maintenance.cleaning.import_reports(files, rows)
+    assert rows_of_spark(stored.select("file_id", "row_no")) == rows_of_spark(want.select("file_id", "row_no"))
+
+    tests = scan_tests(spark, sf0001)
+    rollup = (f"{out}/days", f"{out}/days_counts")
+    maintenance.absorb_tests(spark, tests.where("test_id % 3 = 0"), *rollup)
+    with monkeypatch.context() as patch:
+        patch.setattr(maintenance, "write_device_days", stop)
+        with pytest.raises(InterruptedError):
+            maintenance.absorb_tests(spark, tests, *rollup)
+    maintenance.absorb_tests(spark, tests, *rollup)
+    assert rows_of_spark(read_device_days(spark, rollup[0])) == rows_of_spark(verdicts.device_days(tests))
+
+
 def test_export_matrix_csv(spark, sf001, tmp_path):
     site_rows = scan_tests(spark, sf001, site="Kestrel Deep")
     first = verdicts.first_daily_outcomes(verdicts.filter_dates(site_rows, "2026-04-01", "2026-04-30"))
@@ -65,9 +96,9 @@ def test_scheduled_run_twice_imports_once(spark, sf0001, tmp_path):
     second = {r.output: r.rows for r in maintenance.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
     assert first == second
     files = read_report_files(spark, sf0001).count()
-    assert spark.read.parquet(f"{out}/import_audit").count() == files
+    assert spark.read.parquet(f"{out}/imported_audit").count() == files
     imported = spark.read.parquet(f"{out}/imported").count()
-    assert imported == spark.read.parquet(f"{out}/import_audit").agg(F.sum("rows_imported")).first()[0]
+    assert imported == spark.read.parquet(f"{out}/imported_audit").agg(F.sum("rows_imported")).first()[0]
     assert glob.glob(f"{out}/matrix/*/*.csv") and glob.glob(f"{out}/site_fail_export/grid/*.csv")
 
 
@@ -131,3 +162,12 @@ def test_reset_sites_drops_tests_and_notes(spark, sf001, tmp_path):
     assert not glob.glob(f"{out}/sensor_tests/site=Redan 4")
     notes_left = spark.read.parquet(f"{out}/equipment_notes")
     assert notes_left.where(F.col("site") == "Redan 4").count() == 0 and notes_left.count() > 0
+
+
+def test_command_line_keeps_texts_and_lists():
+    from fieldcheck.__main__ import available_jobs, parse_params
+
+    jobs = available_jobs()
+    assert parse_params(jobs["note_history"], ["equipment_id=0401234"]) == {"equipment_id": "0401234"}
+    assert parse_params(jobs["remove_sites"], ["names=Redan 4", "purge=true"]) == {"names": ["Redan 4"], "purge": True}
+    assert jobs["register_sites"] is maintenance.register_sites
