@@ -8,6 +8,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcheck.llm.frames import task_slices
 from fieldcheck.portable import ship_by_value
 
 ship_by_value(__name__)
@@ -31,4 +32,5 @@ def block_frame(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long")))
     blocks = files.select(F.col("path").alias("file"), "length", start.alias("start"))
     size = F.least(F.lit(block_bytes).cast("long"), F.col("length") - F.col("start"))
-    return blocks.select("file", "start", size.alias("size")).repartition("file", "start")
+    # With a stated number, adaptive execution doesn't take these short rows for little work and join them into one task.
+    return blocks.select("file", "start", size.alias("size")).repartition(task_slices(files, 1), "file", "start")

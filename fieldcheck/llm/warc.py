@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcheck.llm.files import block_frame, open_file
+from fieldcheck.llm.frames import task_slices
 from fieldcheck.portable import ship_by_value
 from fieldcheck.session import scratch_path, shared_dir
 
@@ -192,4 +193,4 @@ def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES
     # The first real record that starts in a block is where its chain enters.
     start = F.col("at") - F.col("at") % block_bytes
     tasks = entries.groupBy("file", start.alias("start")).agg(F.min("at").alias("at")).withColumn("end", F.col("start") + block_bytes)
-    return tasks.repartition("file", "start").mapInPandas(_records, RECORDS)
+    return tasks.repartition(task_slices(tasks, 1), "file", "start").mapInPandas(_records, RECORDS)
