@@ -1,12 +1,14 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-The model predicts a token's class from the three before it: each of the most
-frequent tokens is a class of its own, all others share one.  A class's score is
-the product of its vector with a linear mix of the context's vectors.  Tasks train
-on their share of the texts with noise-contrastive estimation, from one common
-start, and their parameters are averaged.  Scoring normalises over all classes, a
-matrix product for each batch of distinct contexts.  Within the shared class a
-token has its smoothed share of the corpus counts.
+The model predicts a token from the three before it.  Each token that occurs often
+enough to learn from has vectors of its own, so the vocabulary grows with the
+corpus; the rarer ones share one entry, within which a token has its smoothed share
+of the corpus counts.  Entries are grouped by frequency, and a probability is that
+of the group times that of the entry within its group, both normalised.  Groups
+hold few frequent or many rare entries, which keeps the scores per token far below
+the size of the vocabulary.  Tasks train on their share of the texts with
+noise-contrastive estimation, from one common start, and what they learnt of each
+vector is averaged.
 """
 
 from __future__ import annotations
@@ -19,20 +21,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.llm.frames import ascii_lower, empty_if_null
+from fieldcheck.llm.frames import ascii_lower, empty_if_null, task_slices
 from fieldcheck.portable import ship_by_value
 from fieldcheck.session import scratch_path, shared_dir
 
 ship_by_value(__name__)
 
-CLASSES = 192
+# Tokens seen less often share an entry; a few occurrences don't teach a vector.
+MIN_COUNT = 5
 CONTEXT = 3
 WIDTH = 16
+# Noise groups for each batch, and noise entries for each token within its group.
 NOISE = 64
-BATCH = 4096
+NOISE_WITHIN = 4
+BATCH = 2048
+# Tokens that are scored together.
+RUN = 1 << 17
 RATE = 0.1
-# Tokens whose counts scorers hold in memory; the others are looked up with a join.
-COUNTED_TOKENS = 100_000
+# Vectors that travel together when tasks' results are averaged.
+BLOCK = 4096
 END = ""
 
 
@@ -46,71 +53,119 @@ def count_tokens(texts: DataFrame, text: str = "text") -> DataFrame:
     return texts.select(F.explode(tokens_of(empty_if_null(text))).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
-@dataclass
 class Network:
-    """Vectors of classes as context, by distance, and as prediction, and a bias for each class."""
-
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    """Vectors of entries as context and as prediction, of groups as prediction, and a scale for each distance.
 
-    @classmethod
-    def start(cls, shares: np.ndarray) -> Network:
-        random = np.random.default_rng(7)
-        size = len(shares)
+    All are rows of one table.  Predicting rows end with a bias.
+    """
 
-        def draw(*shape: int) -> np.ndarray:
-            return random.normal(0, 0.1, shape).astype("f4")
+    def __init__(self, shares: np.ndarray) -> None:
+        """``shares`` are those of the entries, the most frequent first."""
+        random, size = np.random.default_rng(7), len(shares)
+        # A group ends where the roots of its shares add up to one: this makes the fewest scores per token.
+        _, self.first, self.group, self.sizes = np.unique(np.cumsum(np.sqrt(shares)).astype("i8"), return_index=True, return_inverse=True, return_counts=True)
+        self.shares = np.add.reduceat(shares, self.first)
+        self.rows = random.standard_normal((2 * size + len(self.first) + CONTEXT, WIDTH + 1), "f4") * np.float32(0.1)
+        self.target[:, -1] = np.log(shares / self.shares[self.group])
+        self.group_target[:, -1] = np.log(self.shares)
+        self.scale[:] = 1
+
+    @property
+    def target(self) -> np.ndarray:
+        return self.rows[len(self.group) : 2 * len(self.group)]
+
+    @property
+    def group_target(self) -> np.ndarray:
+        return self.rows[2 * len(self.group) : -CONTEXT]
+
+    @property
+    def scale(self) -> np.ndarray:
+        return self.rows[-CONTEXT:, :WIDTH]
 
-        return cls(draw(CONTEXT, size, WIDTH), draw(size, WIDTH), np.log(np.maximum(shares, 1e-9)).astype("f4"))
+    def mix(self, contexts: np.ndarray) -> np.ndarray:
+        """Scaled sum of the context's vectors, and a one for the bias."""
+        out = np.ones((len(contexts), WIDTH + 1), "f4")
+        out[:, :WIDTH] = sum(self.rows.take(contexts[:, j], 0)[:, :WIDTH] * self.scale[j] for j in range(CONTEXT))
+        return out
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.target.ravel(), self.bias])
+    def log_probabilities(self, contexts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each entry's probability after its context."""
+        mixed, group, out = self.mix(contexts), self.group[entries], np.empty(len(entries))
+        for a in range(0, len(entries), BATCH):
+            part = slice(a, a + BATCH)
+            out[part] = _log_share(mixed[part], self.group_target, group[part])
+        order = np.argsort(group)
+        limits = np.append(0, np.cumsum(np.bincount(group, minlength=len(self.first))))
+        for g in np.flatnonzero(np.diff(limits)):
+            within = self.target[self.first[g] : self.first[g] + self.sizes[g]]
+            for a in range(limits[g], limits[g + 1], BATCH):
+                part = order[a : min(a + BATCH, limits[g + 1])]
+                out[part] += _log_share(mixed.take(part, 0), within, entries[part] - self.first[g])
+        return out
 
-    @classmethod
-    def of(cls, values: np.ndarray) -> Network:
-        size = len(values) // (WIDTH * (CONTEXT + 1) + 1)
-        a, b = CONTEXT * size * WIDTH, (CONTEXT + 1) * size * WIDTH
-        return cls(values[:a].reshape(CONTEXT, size, WIDTH), values[a:b].reshape(size, WIDTH), values[b:])
 
-    def mix(self, contexts: np.ndarray) -> np.ndarray:
-        return sum(self.context[j][contexts[:, j]] for j in range(CONTEXT))
-
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        """Natural logarithms of all classes' probabilities; each row's probabilities sum to one."""
-        scores = self.mix(contexts) @ self.target.T + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-    def learn(self, contexts: np.ndarray, classes: np.ndarray, shares: np.ndarray, random: np.random.Generator, sums: list[np.ndarray]) -> None:
-        """One noise-contrastive step: tell the true classes from noise drawn by ``shares``."""
-        noise = random.choice(len(shares), NOISE, p=shares)
-        expected = np.log(NOISE * np.maximum(shares, 1e-9)).astype("f4")
-        mixed = self.mix(contexts)
-        true = (mixed * self.target[classes]).sum(1) + self.bias[classes] - expected[classes]
-        false = mixed @ self.target[noise].T + self.bias[noise] - expected[noise]
-        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        steps = [np.zeros_like(self.context), np.zeros_like(self.target), np.zeros_like(self.bias)]
-        back = up[:, None] * self.target[classes] + down @ self.target[noise]
+def _log_share(mixed: np.ndarray, target: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores = mixed @ target.T
+    scores -= scores.max(1, keepdims=True)
+    own = scores[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(target), "f4"))
+
+
+class Learner:
+    """Trains a network in steps whose size shrinks, for each row, with what the row has learnt."""
+
+    def __init__(self, network: Network) -> None:
+        self.network, self.random = network, np.random.default_rng(11)
+        self.sums, self.steps = np.zeros(len(network.rows), "f4"), np.zeros(len(network.rows), "i4")
+        self.group_ends = np.cumsum(network.shares)
+
+    def learn(self, contexts: np.ndarray, entries: np.ndarray) -> None:
+        """One noise-contrastive step: tell the true group from noise groups, and the true entry from others of its group."""
+        net, size, n = self.network, len(self.network.group), len(entries)
+        mixed, group = net.mix(contexts), net.group[entries]
+        noise = np.minimum(np.searchsorted(self.group_ends, self.random.random(NOISE) * self.group_ends[-1]), len(net.first) - 1)
+        expected = np.log(NOISE * net.shares).astype("f4")
+        true, false = net.group_target.take(group, 0), net.group_target[noise]
+        up = 1 - _sigmoid(np.einsum("nw,nw->n", mixed, true) - expected[group])
+        down = -_sigmoid(mixed @ false.T - expected[noise])
+        back = up[:, None] * true + down @ false
+
+        sizes = net.sizes[group]
+        drawn = (self.random.random((n, NOISE_WITHIN)) * sizes[:, None]).astype("i8")
+        within = np.column_stack([entries, net.first[group][:, None] + drawn])
+        vectors = net.target.take(within, 0)
+        errors = -_sigmoid(np.einsum("nkw,nw->nk", vectors, mixed) - np.log(NOISE_WITHIN / sizes).astype("f4")[:, None])
+        errors[:, 0] += 1
+        back += np.einsum("nk,nkw->nw", errors, vectors)
+
+        back[:, -1] = 0
+        scale = np.zeros((CONTEXT, WIDTH + 1), "f4")
         for j in range(CONTEXT):
-            steps[0][j] = _sum_rows(contexts[:, j], back, len(shares))
-        steps[1] = _sum_rows(classes, up[:, None] * mixed, len(shares)) + _sum_rows(noise, down.T @ mixed, len(shares))
-        steps[2] = np.bincount(classes, up, len(shares)) + np.bincount(noise, down.sum(0), len(shares))
-        for values, step, total in zip((self.context, self.target, self.bias), steps, sums, strict=True):
-            step = step / len(classes)
-            total += step * step
-            values += (RATE * step / np.sqrt(total + 1e-8)).astype("f4")
-
-
-def _sum_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows that share an index."""
-    order = np.argsort(index, kind="stable")
-    found, first = np.unique(index[order], return_index=True)
-    out = np.zeros((size, rows.shape[1]), "f4")
-    if len(found):
-        out[found] = np.add.reduceat(rows[order], first, axis=0)
-    return out
+            scale[j] = np.einsum("nw,nw->w", back, net.rows.take(contexts[:, j], 0))
+        scales = net.rows[-CONTEXT:].copy()
+        self.move(contexts.T.ravel(), np.concatenate([back * row for row in scales]))
+        self.move(size + within.ravel(), (errors[:, :, None] * mixed[:, None, :]).reshape(-1, WIDTH + 1))
+        self.move(2 * size + np.concatenate([group, noise]), np.concatenate([up[:, None] * mixed, down.T @ mixed]))
+        self.move(2 * size + len(net.first) + np.arange(CONTEXT), scale)
+
+    def move(self, index: np.ndarray, steps: np.ndarray) -> None:
+        """Move rows by the sums of their steps."""
+        found, place = np.unique(index, return_inverse=True)
+        total = np.stack([np.bincount(place, column) for column in steps.T], 1).astype("f4")
+        self.sums[found] += np.einsum("nw,nw->n", total, total) / total.shape[1]
+        self.steps[found] += 1
+        self.network.rows[found] += RATE * total / np.sqrt(self.sums[found] + 1e-8)[:, None]
+
+    def learnt(self) -> Iterator[pd.DataFrame]:
+        """The rows that were moved, in blocks."""
+        moved = np.flatnonzero(self.steps)
+        for rows in np.split(moved, np.flatnonzero(np.diff(moved // BLOCK)) + 1):
+            if len(rows):
+                yield _packed(rows[0] // BLOCK, rows, self.steps[rows], self.network.rows[rows])
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -130,20 +185,29 @@ def contexts_of(classes: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray
 
 @dataclass
 class LanguageModel:
-    """Corpus counts and a trained network."""
+    """Corpus counts and a trained network.
+
+    ``entries`` are the places of the tokens with vectors of their own and of None,
+    the entry that all others share; ``sizes`` are the entries' smoothed counts.
+    """
 
     counts: DataFrame
     tokens: int
     distinct: int
-    top: dict[str, int]
-    classes: dict[str, int]
+    entries: dict[bytes | None, int]
+    sizes: np.ndarray
     network: Network
 
 
-def _shares(top: list, tokens: int, distinct: int) -> np.ndarray:
-    """Smoothed shares of the classes, the shared class last."""
-    own = np.array([(n + 1) / (tokens + distinct + 1) for _, n in top])
-    return np.append(own, 1 - own.sum())
+def _entries(counts: DataFrame, whole: int) -> tuple[dict[bytes | None, int], np.ndarray]:
+    """Places and smoothed counts of the entries, the most frequent first."""
+    own = counts.where((F.col("n") >= MIN_COUNT) | (F.col("token") == END)).select(F.encode("token", "UTF-8").alias("token"), "n").toArrow()
+    names, sizes = own["token"].to_pylist(), own["n"].to_numpy() + 1
+    if END.encode() not in names:
+        names, sizes = [*names, END.encode()], np.append(sizes, 1)
+    names, sizes = [*names, None], np.append(sizes, max(1, whole - sizes.sum()))
+    order = sorted(range(len(names)), key=lambda k: (-sizes[k], names[k] or b""))
+    return {names[k]: place for place, k in enumerate(order)}, sizes[order]
 
 
 def train(texts: DataFrame, text: str = "text") -> LanguageModel:
@@ -153,94 +217,87 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     count_tokens(texts, text).write.parquet(kept)
     counts = spark.read.schema("token string, n bigint").parquet(kept)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = [(r.token, r.n) for r in counts.orderBy(F.desc("n"), "token").limit(COUNTED_TOKENS).collect()]
-    frequent = top[: CLASSES - 1]
-    if END not in dict(frequent):
-        frequent = [*frequent[: CLASSES - 2], (END, dict(top).get(END, 0))]
-    classes = {token: k for k, (token, _) in enumerate(frequent)}
-    shares = _shares(frequent, tokens, distinct)
-    shared = spark.sparkContext.broadcast(({t.encode(): k for t, k in classes.items()}, shares / shares.sum()))
+    entries, sizes = _entries(counts, tokens + distinct + 1)
+    shares = sizes / sizes.sum()
+    shared = spark.sparkContext.broadcast((entries, shares))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, likely = shared.value
-        network, random = Network.start(likely), np.random.default_rng(11)
-        sums = [np.zeros_like(x) for x in (network.context, network.target, network.bias)]
-        seen = 0
+        learner = None
         for batch in batches:
-            ids, starts = class_ids(batch["text"], number)
-            contexts, order = contexts_of(ids, starts, number[END.encode()]), random.permutation(len(ids))
-            for a in range(0, len(ids), BATCH):
-                part = order[a : a + BATCH]
-                network.learn(contexts[part], ids[part], likely, random, sums)
-            seen += len(ids)
-        if seen:
-            yield pd.DataFrame({"seen": [seen], "values": [network.flat().astype("f8")]})
-
-    learnt = texts.select(texts[text].cast("string").alias("text")).mapInPandas(learn, "seen bigint, values array<double>")
-    mean = (
-        learnt.select("seen", F.posexplode("values").alias("place", "value"))
-        .groupBy("place")
-        .agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value"))
-        .collect()
-    )
-    values = np.array([r.value for r in sorted(mean)], "f4")
-    network = Network.of(values) if len(values) else Network.start(shares)
-    return LanguageModel(counts, tokens, distinct, dict(top), classes, network)
-
-
-def class_ids(texts: pd.Series, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    other, ids, starts = len(number), [], [0]
+            entries, shares = shared.value
+            learner = learner or Learner(Network(shares))
+            for _, ids, starts in entry_runs(batch["text"], entries):
+                contexts, order = contexts_of(ids, starts, entries[END.encode()]), learner.random.permutation(len(ids))
+                for a in range(0, len(ids), BATCH):
+                    part = order[a : a + BATCH]
+                    learner.learn(contexts[part], ids[part])
+        if learner:
+            yield from learner.learnt()
+
+    learnt = texts.select(texts[text].cast("string").alias("text")).mapInPandas(learn, LEARNT)
+    means = learnt.repartition(task_slices(texts, 1), "block").mapInPandas(_average, LEARNT).toArrow()
+    network = Network(shares)
+    for rows, values in zip(means["rows"], means["values"], strict=True):
+        network.rows[np.frombuffer(rows.as_py(), "i4")] = np.frombuffer(values.as_py(), "f4").reshape(-1, WIDTH + 1)
+    return LanguageModel(counts, tokens, distinct, entries, sizes, network)
+
+
+def _average(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Mean of each row of the network over the tasks that moved it, by the number of moves."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for frame in parts:
+        for block, rows, steps, values in frame.itertuples(index=False):
+            total, weight = sums.setdefault(block, (np.zeros((BLOCK, WIDTH + 1)), np.zeros(BLOCK, "i8")))
+            at, steps = np.frombuffer(rows, "i4") - block * BLOCK, np.frombuffer(steps, "i4")
+            total[at] += np.frombuffer(values, "f4").reshape(-1, WIDTH + 1) * steps[:, None]
+            weight[at] += steps
+    for block, (total, weight) in sums.items():
+        at = np.flatnonzero(weight)
+        yield _packed(block, at + block * BLOCK, weight[at], total[at] / weight[at, None])
+
+
+def _packed(block: int, rows: np.ndarray, steps: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"block": [block], "rows": [rows.astype("i4").tobytes()], "steps": [steps.astype("i4").tobytes()], "values": [values.astype("f4").tobytes()]})
+
+
+def entry_runs(texts: pd.Series, entries: dict[bytes | None, int]) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``RUN`` tokens: their words, the words' entries, and where each text starts."""
+    other, run, ids, starts = entries[None], [], [], [0]
     for text in texts:
-        ids += [number.get(w, other) for w in words_of(text)]
+        words = words_of(text)
+        run.append(words)
+        ids += [entries.get(w, other) for w in words]
         starts.append(len(ids))
-    return np.array(ids, np.int64), np.array(starts)
+        if len(ids) >= RUN:
+            yield run, np.array(ids), np.array(starts)
+            run, ids, starts = [], [], [0]
+    if run:
+        yield run, np.array(ids), np.array(starts)
 
 
-PARTS = "n_tokens bigint, n_counted bigint, counted double, classes double, shared double, n_shared bigint, rare array<string>"
+LEARNT = "block int, rows binary, steps binary, values binary"
+PARTS = "n_tokens bigint, n_counted bigint, counted double, network double, rare array<string>"
 
 
 def _scorer(df: DataFrame, model: LanguageModel):
-    """Per text: sums over tokens with counts at hand, over classes, over the shared class, and the tokens to look up."""
-    network = (model.network.context, model.network.target, model.network.bias)
-    # One lookup gives a token's place; its count and class stand there, those of all other tokens at the end.
-    known = {**model.classes, **model.top}
-    place = {token.encode(): k for k, token in enumerate(known)}
-    counts = np.array([*(model.top.get(t, 0) for t in known), 0])
-    classes = np.array([*(model.classes.get(t, len(model.classes)) for t in known), len(model.classes)])
-    end = model.classes[END]
-    shared = df.sparkSession.sparkContext.broadcast((place, counts, classes, end, network))
+    """Per text: sums over tokens with an entry of their own, over the network's entries, and the tokens to look up."""
+    shared = df.sparkSession.sparkContext.broadcast((model.entries, model.sizes, model.network))
 
     @F.pandas_udf(PARTS)
     def score(texts: pd.Series) -> pd.DataFrame:
-        place, count, class_of, end, values = shared.value
-        net, rows, ids, starts = Network(*values), [], [], [0]
-        other, unknown, logarithm = class_of[-1], len(place), np.log10(count + 1.0)
-        for text in texts:
-            words = words_of(text)
-            at = np.array([place.get(w, unknown) for w in words])
-            own, logs = class_of[at], logarithm[at]
-            rare = [words[i].decode() for i in np.flatnonzero(count[at] == 0)]
-            rows.append((len(words), len(words) - len(rare), logs.sum(), 0.0, logs[own == other].sum(), int((own == other).sum()), rare))
-            ids.append(own)
-            starts.append(starts[-1] + len(words))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_counted", "counted", "classes", "shared", "n_shared", "rare"])
-        if ids:
-            classes, begin = np.concatenate(ids), np.array(starts)
-            contexts = contexts_of(classes, begin, end)
-            keys = contexts @ (other + 1) ** np.arange(CONTEXT)
-            order = np.argsort(keys, kind="stable")
-            found, first = np.unique(keys[order], return_index=True)
-            row = np.empty(len(keys), np.int64)
-            row[order] = np.repeat(np.arange(len(found)), np.diff(np.append(first, len(keys))))
-            logs = np.empty(len(keys))
-            by_row, limits = order, np.append(first, len(keys))
-            for a in range(0, len(found), BATCH):
-                b = min(a + BATCH, len(found))
-                table = net.log_probabilities(contexts[by_row[first[a:b]]])
-                part = by_row[limits[a] : limits[b]]
-                logs[part] = table[row[part] - a, classes[part]]
-            out["classes"] = np.add.reduceat(logs, begin[:-1]) / np.log(10)
-        return out
+        entries, sizes, network = shared.value
+        other, end, logarithm, rows = entries[None], entries[END.encode()], np.log10(sizes), []
+        for run, ids, starts in entry_runs(texts, entries):
+            logs = network.log_probabilities(contexts_of(ids, starts, end), ids) / np.log(10)
+            own = ids != other
+            counted = np.where(own, logarithm[ids], 0)
+            # An entry of size one is that of an end token that no text had.
+            seen = np.add.reduceat(own & (sizes[ids] > 1), starts[:-1], dtype="i8")
+            sums = [np.add.reduceat(x, starts[:-1]) for x in (counted, logs)]
+            for k, words in enumerate(run):
+                rare = [words[i].decode() for i in np.flatnonzero(~own[starts[k] : starts[k + 1]])]
+                rows.append((len(words), seen[k], sums[0][k], sums[1][k], rare))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_counted", "counted", "network", "rare"])
 
     return score
 
@@ -253,9 +310,7 @@ def score_texts(df: DataFrame, model: LanguageModel, text: str = "text", id: str
     """
     spark = df.sparkSession
     shared_dir(spark)
-    whole = model.tokens + model.distinct + 1
-    # Probability of the shared class under the counts alone.
-    rest = max(1e-12, 1 - sum((model.top.get(t, 0) + 1) / whole for t in model.classes))
+    whole, rest = model.tokens + model.distinct + 1, int(model.sizes[model.entries[None]])
     kept = scratch_path(spark, "text-scores")
     body = df[text].cast("string")
     scored = df.select(df[id].alias("id"), F.xxhash64(df[id], body).alias("row"), _scorer(df, model)(body).alias("s"))
@@ -277,6 +332,6 @@ def score_texts(df: DataFrame, model: LanguageModel, text: str = "text", id: str
             "n_tokens",
             (F.col("n_counted") + F.coalesce(F.round(F.col("known") * rare), F.lit(0))).cast("long").alias("n_known"),
             (F.col("counted") + found - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
-            (F.col("classes") + F.col("shared") + found - F.col("n_shared") * float(np.log10(whole * rest))).alias("score"),
+            (F.col("network") + found - rare * float(np.log10(rest))).alias("score"),
         )
     )

@@ -129,8 +129,19 @@ def test_passages_are_cut_from_texts(spark):
 
 
 def test_model_probabilities_sum_to_one():
-    net = lm_scoring.Network.start(np.full(20, 0.05))
-    assert np.allclose(np.exp(net.log_probabilities(np.array([[1, 2, 3], [0, 0, 0]]))).sum(1), 1, atol=1e-4)
+    net = lm_scoring.Network(np.full(20, 0.05))
+    for context in ([1, 2, 3], [0, 0, 0]):
+        assert np.exp(net.log_probabilities(np.array([context] * 20), np.arange(20))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_model_tells_infrequent_words_apart_by_context(spark):
+    rnd = random.Random(5)
+    # 300 invented pairs: each first word is always followed by its own second word.
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rnd.choices(range(300), k=50))) for i in range(800)]
+    model = lm_scoring.train(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1))
+    pairs = [(k, f"a{k} b{k}") for k in range(300)] + [(300 + k, f"a{k} b{(k + 7) % 300}") for k in range(300)]
+    scores = {r.doc_id: r.score for r in lm_scoring.score_texts(spark.createDataFrame(pairs, "doc_id bigint, text string"), model).collect()}
+    assert sum(scores[k] > scores[300 + k] for k in range(300)) > 270
 
 
 def test_unigram_scores(texts):
