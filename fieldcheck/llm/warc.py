@@ -28,11 +28,14 @@ ship_by_value(__name__)
 
 MIN_REVISIT_BYTES = 1000
 BLOCK_BYTES = 8 << 20
-# No header block is longer; longer ones are taken for payload text.
-MAX_HEADER_BYTES = 64 << 10
+# What is read for a header at first; a longer one is read on to its end.
+HEADER_BYTES = 64 << 10
 READ_BYTES = 4 << 20
 
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n)+)\r\n")
+_START = re.compile(rb"WARC/1\.[01]\r\n")
+# A header that the data end in.
+_UNFINISHED = re.compile(rb"WARC/1\.[01]\r\n(?:[!-9;-~]+:[^\r\n]*\r\n)*(?:[!-9;-~]+(?::[^\r\n]*)?)?\r?\Z")
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 RECORDS = "file string, offset bigint, record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload_bytes bigint, payload binary"
@@ -110,13 +113,19 @@ def _exits(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for file, start, size in frame[["file", "start", "size"]].itertuples(index=False):
             with open_file(file) as source:
                 source.seek(start)
-                data = source.read(size + MAX_HEADER_BYTES)
-            after = {}
-            for found in _HEADER.finditer(data):
-                if found.start() >= size:
-                    break
-                if parsed := _parse(found):
-                    after[start + found.start()] = start + found.end() + parsed[1] + 4
+                data, after = source.read(size + HEADER_BYTES), {}
+                for begin in _START.finditer(data):
+                    at = begin.start()
+                    if at >= size:
+                        break
+                    found = _HEADER.match(data, at)
+                    while not found and _UNFINISHED.match(data, at) and (more := source.read(len(data))):
+                        data += more
+                        found = _HEADER.match(data, at)
+                    if found and (parsed := _parse(found)):
+                        after[start + at] = start + found.end() + parsed[1] + 4
+            if start == 0 and 0 not in after:
+                raise ValueError(f"{file} doesn't start with a record header")
             for at in sorted(after, reverse=True):
                 after[at] = after.get(after[at], after[at])
             yield pd.DataFrame({"file": file, "at": list(after), "next": list(after.values())}).astype({"at": "int64", "next": "int64"})
@@ -154,19 +163,29 @@ class _Window:
         return self.data[at - self.start : at - self.start + size]
 
 
+def _header_at(window: _Window, file: str, at: int) -> tuple[dict[str, str], int, int] | None:
+    """Fields, content length and length of the header at an offset; None at the end of the file."""
+    size = HEADER_BYTES
+    head = window.read(at, size)
+    while not (found := _HEADER.match(head)) and len(head) == size and _UNFINISHED.match(head):
+        size *= 2
+        head = window.read(at, size)
+    if parsed := found and _parse(found):
+        return *parsed, found.end()
+    if head:
+        raise ValueError(f"{file} has no record header at offset {at}")
+    return None
+
+
 def _records(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in blocks:
         for file, entry, end in frame[["file", "at", "end"]].itertuples(index=False):
             with open_file(file) as source:
                 window, at, rows, held = _Window(source), entry, [], 0
-                while at < end:
-                    head = window.read(at, MAX_HEADER_BYTES)
-                    found = _HEADER.match(head)
-                    parsed = _parse(found) if found else None
-                    if not parsed:
-                        break
-                    fields, size = parsed
-                    http, _, payload = window.read(at + found.end(), size).partition(b"\r\n\r\n")
+                # The header behind the last record is read too, as no other task would miss it.
+                while (header := _header_at(window, file, at)) and at < end:
+                    fields, size, length = header
+                    http, _, payload = window.read(at + length, size).partition(b"\r\n\r\n")
                     whole = _fields(http.partition(b"\r\n")[2]).get("content-length", str(len(payload)))
                     rows.append((
                         file, at, fields.get("warc-record-id"), fields["warc-type"], fields.get("warc-target-uri"),
@@ -176,7 +195,7 @@ def _records(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if held > READ_BYTES:
                         yield pd.DataFrame(rows, columns=COLUMNS)
                         rows, held = [], 0
-                    at += found.end() + size + 4
+                    at += length + size + 4
                 if rows:
                     yield pd.DataFrame(rows, columns=COLUMNS)
 
@@ -184,8 +203,8 @@ def _records(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every record of the uncompressed archives in a folder, with its payload.
 
-    A chain ends at the first place that isn't a whole record header, so what
-    follows damage in a file is left out.
+    A file in which a record isn't followed by another or by the end of the file is
+    damaged and raises an error.
     """
     shared_dir(spark)
     blocks = block_frame(spark, path, block_bytes)

@@ -167,6 +167,24 @@ def test_archives_round_trip(spark, tmp_path):
     assert got == want and len(rows) == len(pages)
 
 
+def test_archives_keep_pages_with_long_urls(spark, tmp_path):
+    pages = [(i, "u" * (200_000 if i % 3 == 1 else 5), f"page {i}") for i in range(9)]
+    path = str(tmp_path / "archive")
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), path)
+    for block_bytes in (1000, 150_000, 8 << 20):
+        rows = warc.read_archives(spark, path, block_bytes).collect()
+        assert sorted((r.target_uri, bytes(r.payload).decode()) for r in rows) == sorted((u, h) for _, u, h in pages)
+
+
+@pytest.mark.parametrize("block_bytes", [100, 8 << 20])
+def test_damaged_archives_raise_an_error(spark, tmp_path, block_bytes):
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\n12345\r\n\r\n"
+    # Damaged on purpose: a stray byte between two records.
+    (tmp_path / "a.warc").write_bytes(record * 3 + b"x" + record)
+    with pytest.raises(Exception, match="no record header"):
+        warc.read_archives(spark, str(tmp_path), block_bytes).collect()
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     documents = [[1, 2, 3], [], [7] * 25, [7], []]
     ids = [i for d in documents for i in [*d, 9]] + [4, 4]
