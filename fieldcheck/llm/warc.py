@@ -44,16 +44,16 @@ COLUMNS = [column.split()[0] for column in RECORDS.split(", ")]
 
 
 def mark_revisits(pages: DataFrame, page: str = "page_id", html: str = "html") -> DataFrame:
-    """Rows ``page``, ``first``: pages that repeat the payload of page ``first``, the one with the largest id.
+    """Distinct rows ``page``, ``digest``, ``size``, ``first``: payloads of pages that repeat that of page ``first``, the one with the largest id.
 
     Payloads are compared by SHA-1 and length; those under 1000 bytes never count as repeated.
     """
     body = F.encode(F.coalesce(pages[html].cast("string"), F.lit("")), "UTF-8")
-    known = pages.select(pages[page].alias("page"), F.sha1(body).alias("digest"), F.octet_length(body).alias("size")).where(
+    known = pages.select(pages[page].alias("page"), F.sha1(body).alias("digest"), F.octet_length(body).cast("long").alias("size")).where(
         (F.col("size") >= MIN_REVISIT_BYTES) & F.col("page").isNotNull()
     )
     groups = known.groupBy("digest", "size").agg(F.max("page").alias("first"), F.min("page").alias("last")).where("first > last")
-    return known.join(groups, ["digest", "size"]).where("page < first").select("page", "first")
+    return known.join(groups, ["digest", "size"]).where("page < first").select("page", "digest", "size", "first").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -66,19 +66,21 @@ def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str
     rows = pages.select(
         pages[page].alias("page"), pages[url].cast("string").alias("url"), F.coalesce(pages[html].cast("string"), F.lit("")).alias("html")
     )
-    # Written first, the two ids of each revisit have a known size, by which Spark decides whether the HTML must be shuffled to meet them.
+    body = F.encode("html", "UTF-8")
+    rows = rows.withColumns({"digest": F.sha1(body), "size": F.octet_length(body).cast("long")})
+    # Written first, the marks have a known size, by which Spark decides whether the HTML must be shuffled to meet them.
     revisits = scratch_path(pages.sparkSession, "revisits")
     mark_revisits(pages, page, html).write.parquet(revisits)
-    marked = rows.join(pages.sparkSession.read.parquet(revisits), "page", "left")
-    body = F.encode("html", "UTF-8")
-    http = F.concat(F.lit(_HTTP), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
+    # A page id may come with several payloads, of which only some are repeated.
+    marked = rows.join(pages.sparkSession.read.parquet(revisits), ["page", "digest", "size"], "left")
+    http = F.concat(F.lit(_HTTP), F.col("size").cast("string"), F.lit("\r\n\r\n"))
     again = F.col("first").isNotNull()
     content = F.concat(http, F.when(again, F.lit("")).otherwise(F.col("html")))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit("\r\nWARC-Record-ID: "), record_name(F.col("page")),
         F.lit("\r\nWARC-Date: 2000-01-01T00:00:00Z\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A"),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.sha1(body),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(again, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "), record_name(F.col("first")),
         )).otherwise(F.lit("")),

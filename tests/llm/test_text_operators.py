@@ -167,6 +167,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert got == want and len(rows) == len(pages)
 
 
+def test_repeated_page_ids_keep_their_own_payloads(spark, tmp_path):
+    same, other = "same " * 300, "other " * 300
+    pages = [(1, same), (1, same), (1, other), (1, "short"), (2, same)]
+    path = str(tmp_path / "archive")
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, html string").selectExpr("*", "'u' AS url"), path)
+    rows = warc.read_archives(spark, path).withColumn("page", warc.page_of(F.col("record_id"))).collect()
+    got = sorted((r.page, r.record_type, bytes(r.payload).decode()) for r in rows)
+    assert got == sorted([(1, "revisit", "")] * 2 + [(1, "response", other), (1, "response", "short"), (2, "response", same)])
+
+
 def test_archives_keep_pages_with_long_urls(spark, tmp_path):
     pages = [(i, "u" * (200_000 if i % 3 == 1 else 5), f"page {i}") for i in range(9)]
     path = str(tmp_path / "archive")
