@@ -29,9 +29,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; ``doc_id`` tells documents apart."""
-    first = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group: that with the smallest ``doc_id``, or any if none has one."""
+    path = scratch_path(spark, "keyed")
+    # Ids may be missing or repeated, so rows get a number, which is stored to stay the same in both reads.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    # Structs compare field by field, so documents without an id come last.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash.near_duplicate_groups(keyed.select(key.alias("key"), "text"), id="key")
+    first = groups.where("key.row = component_id.row").select(F.col("key.row").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldcheck.llm import byte_bpe, decontamination, lm_scoring, quality, sharding, simhash, token_files, toxicity, url_rules, warc
 from fieldcheck.operators.components import connected_components
 
@@ -98,6 +99,14 @@ def test_near_duplicate_groups(texts):
     assert simhash.near_duplicate_groups(texts.limit(0)).count() == 0
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    words = [" ".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for k in range(5)]
+    rows = [(None, words[0]), (None, words[1]), (None, words[1]), (7, words[2]), (7, words[2]), (None, words[3]), (9, words[3]), (8, words[3]), (7, words[4])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    want = [(None, words[0]), (None, words[1]), (7, words[2]), (8, words[3]), (7, words[4])]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5), (None, 3)], "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
