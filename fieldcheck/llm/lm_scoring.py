@@ -234,7 +234,9 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
         if learner:
             yield from learner.learnt()
 
-    learnt = texts.select(texts[text].cast("string").alias("text")).mapInPandas(learn, LEARNT)
+    # One learner per core: each hands over most of the network, and fewer that see more text average better.
+    dealt = texts.select(texts[text].cast("string").alias("text")).coalesce(spark.sparkContext.defaultParallelism)
+    learnt = dealt.mapInPandas(learn, LEARNT)
     means = learnt.repartition(task_slices(texts, 1), "block").mapInPandas(_average, LEARNT).toArrow()
     network = Network(shares)
     for rows, values in zip(means["rows"], means["values"], strict=True):
