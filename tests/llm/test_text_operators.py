@@ -1,6 +1,7 @@
 """Text operators against brute force, on small invented rows with nulls, ties and repeats."""
 
 import collections
+import hashlib
 import os
 import random
 import re
@@ -78,6 +79,11 @@ def test_decoding_gives_the_text_back(spark, texts):
         assert bytes(r.back) == (r.text or "").encode()
 
 
+def test_encoded_documents_decode_to_their_text(spark, texts):
+    rows = corpus_pipeline.encode_texts(spark, texts.where("doc_id > 0"), "").collect()
+    assert rows and all(r.decoded_sha256 == hashlib.sha256(TEXTS[r.doc_id].encode()).hexdigest() for r in rows)
+
+
 def test_near_duplicates_match_all_pairs():
     rnd = np.random.default_rng(1)
     base = rnd.integers(0, 2**63, 40, dtype=np.uint64)
