@@ -11,10 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcheck.llm import byte_bpe, decontamination, lm_scoring, quality, sharding, simhash, toxicity, url_rules, warc
+from fieldcheck.llm import (
+    byte_bpe,
+    decontamination,
+    fill_in_middle,
+    lm_scoring,
+    quality,
+    quality_classifier,
+    resampling,
+    sharding,
+    simhash,
+    toxicity,
+    url_rules,
+    warc,
+)
 from fieldcheck.session import scratch_path
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+DRAWN_PERCENT = 25
+DRAWN_MIN_WORDS = 20
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -114,3 +130,30 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of each document for the benchmark's kind of text, and its rank among those drawn."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = resampling.fit(documents, table(spark, data_dir, "benchmark")).add_weight(documents).drop("text")
+    drawn = resampling.draw(weighed, DRAWN_PERCENT, DRAWN_MIN_WORDS)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and put together for fill-in-the-middle training, with digests of the example and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from labelled documents outside fold 1 of 3."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_classifier.train(documents, table(spark, data_dir, "labels"), fold("doc_id", 3) != 1)
+    return model.add_score(documents).select(
+        "doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
