@@ -9,6 +9,8 @@ times that fall in a daylight-saving gap).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ FAIL = "fail"
 # Spreadsheet day numbers count days from this origin; only numbers strictly
 # between these bounds are read as dates.
 SERIAL_DAY_ORIGIN = "1899-12-30 00:00:00"
+SERIAL_DAY_ORIGIN_1904 = "1904-01-01 00:00:00"
 SERIAL_DAY_MIN = 1.0
 SERIAL_DAY_MAX = 90000.0
 
@@ -63,6 +66,47 @@ def floor_time(ts: str | Column, minutes: int | None = None, unit: str = "minute
     )
 
 
+# Fields of a time format: the digits each one takes, and which part of a time it is.
+_TIME_FIELDS = {
+    "yyyy": (r"\d{4}", "year"), "MM": (r"\d{2}", "month"), "M": (r"\d{1,2}", "month"), "dd": (r"\d{2}", "day"), "d": (r"\d{1,2}", "day"),
+    "HH": (r"\d{2}", "hour"), "H": (r"\d{1,2}", "hour"), "mm": (r"\d{2}", "minute"), "ss": (r"[0-5]\d", "second"), "S": (r"\d+", None),
+}
+_TIME_TOKEN = re.compile("y+|M+|d+|H+|m+|s+|S+|.", re.DOTALL)
+
+
+def time_pattern(fmt: str) -> tuple[str, dict[str, int]]:
+    """Regular expression for a whole text in a time format, and the group of each part of the time.
+
+    A format holds the fields yyyy, MM, M, dd, d, HH, H, mm, ss and S (any number of
+    fraction digits); what stands in brackets may be absent; anything else is literal.
+    """
+    out, groups = [], {}
+    for token in _TIME_TOKEN.findall(fmt):
+        if token in ("[", "]"):
+            out.append("(?:" if token == "[" else ")?")
+        elif token in _TIME_FIELDS:
+            digits, part = _TIME_FIELDS[token]
+            if part in groups:
+                raise ValueError(f"{part} stands twice in time format {fmt!r}")
+            if part:
+                groups[part] = len(groups) + 1
+            out.append(f"({digits})" if part else digits)
+        elif token[0] in "yMdHmsS":
+            raise ValueError(f"unknown field {token!r} in time format {fmt!r}")
+        else:
+            out.append(re.escape(token))
+    if not {"year", "month", "day"} <= set(groups):
+        raise ValueError(f"time format {fmt!r} lacks a year, month or day")
+    return f"^{''.join(out)}\\z", groups
+
+
+def read_time(text: str | Column, fmt: str) -> Column:
+    """The wall-clock time of a text that is wholly in a format, to the second; NULL for any other."""
+    pattern, groups = time_pattern(fmt)
+    parts = [F.regexp_extract(col(text), pattern, groups[p]).cast("int") if p in groups else F.lit(0) for p in ("year", "month", "day", "hour", "minute", "second")]
+    return F.when(col(text).rlike(pattern), F.try_make_timestamp_ntz(*parts))
+
+
 def format_hhmm(ts: str | Column) -> Column:
     """'HH:mm' of a wall-clock timestamp."""
     c = col(ts)

@@ -16,6 +16,7 @@ lowest row number per (device, second) within a file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,11 @@ from fieldcheck.functions.columns import (
     SERIAL_DAY_MAX,
     SERIAL_DAY_MIN,
     SERIAL_DAY_ORIGIN,
+    SERIAL_DAY_ORIGIN_1904,
     calendar_date,
     clean_text,
+    read_time,
+    time_pattern,
 )
 
 # Workbook display headers and the stored column each one maps to.
@@ -57,9 +61,9 @@ OPTIONAL = [
 OPTIONAL_DEFAULT = {c: "" for c in OPTIONAL} | {"measured_value": "0.0"}
 STORED = [*DISPLAY_HEADERS.values()]
 
-# Accepted time texts, tried in order.
-ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(\.\d+)?\z"
-MONTH_FIRST_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
+# Stands among the time formats for a spreadsheet day number.
+DAY_NUMBER = "day number"
+ISO_TIME = time_pattern("yyyy-MM-dd HH:mm:ss[.S]")[0]
 DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # Spark alone would also read the suffixes d and f, as in "5d".
 READING = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -67,6 +71,22 @@ READING = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 MS_PER_DAY = 86_400_000
 
 
+@dataclass(frozen=True)
+class ReadingRules:
+    """How headers and times of workbooks are read.
+
+    ``time_formats`` are tried in order, each on the whole cell.  ``more_headers``
+    are pairs of header text and stored column, used in files where no usual header
+    stands for that column; the first one listed wins.
+    """
+
+    time_formats: tuple[str, ...] = ("yyyy-MM-dd HH:mm:ss[.S]", "MM/dd/yyyy HH:mm", DAY_NUMBER)
+    more_headers: tuple[tuple[str, str], ...] = ()
+
+
+USUAL = ReadingRules()
+
+
 def _header_map() -> Column:
     pairs = []
     for display, stored in DISPLAY_HEADERS.items():
@@ -97,31 +117,24 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def file_layout(files: DataFrame) -> DataFrame:
+def file_layout(files: DataFrame, rules: ReadingRules = USUAL) -> DataFrame:
     """Per file: readability, missing required names, acceptance and column positions.
 
     ``pos_<name>`` is the 1-based position of the first header mapping to
     that stored name, 0 when the file lacks it.
     """
     mapped = mapped_headers("headers")
+
+    def position(name: str) -> Column:
+        others = [F.array_position("headers", F.lit(header)) for header, column in rules.more_headers if column == name]
+        # array_position gives 0 for a header that isn't there, NULL for an unreadable file.
+        return F.coalesce(*(F.nullif(p, F.lit(0)) for p in [F.array_position(mapped, F.lit(name)), *others]), F.lit(0))
+
     readable = F.col("headers").isNotNull()
-    # array_position, not array_contains: unmapped headers are NULL elements,
-    # and array_contains gives NULL rather than false when a NULL is present.
-    missing = F.filter(
-        F.array(*[F.lit(c) for c in REQUIRED]), lambda c: F.array_position(mapped, c) == 0
-    )
-    missing = F.when(readable, missing)
-    out = files.select(
-        "file_id",
-        "site",
-        "file_name",
-        readable.alias("readable"),
-        missing.alias("missing_required"),
-        *[F.coalesce(F.array_position(mapped, F.lit(c)), F.lit(0)).alias(f"pos_{c}") for c in STORED],
-    )
-    return out.withColumn(
-        "accepted", F.col("readable") & (F.size("missing_required") == 0)
-    )
+    out = files.select("file_id", "site", "file_name", readable.alias("readable"), *[position(c).cast("long").alias(f"pos_{c}") for c in STORED])
+    required = F.array(*[F.when(F.col(f"pos_{c}") == 0, F.lit(c)) for c in REQUIRED])
+    out = out.withColumn("missing_required", F.when(F.col("readable"), F.array_compact(required)))
+    return out.withColumn("accepted", F.col("readable") & (F.size("missing_required") == 0))
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -140,15 +153,21 @@ def _optional_cell(name: str) -> Column:
     )
 
 
-def bound_rows(files: DataFrame, rows: DataFrame, keep_rejected: bool = False) -> DataFrame:
+def bound_rows(files: DataFrame, rows: DataFrame, keep_rejected: bool = False, rules: ReadingRules = USUAL) -> DataFrame:
     """Rows of accepted files with every stored column bound as text.
 
     The per-file layout is joined to the rows on ``file_id``: it has one
     small row per file, so it is broadcast when its estimated size is small
     and shuffled otherwise.  With ``keep_rejected`` rows of other files are
     kept too, with every bound column NULL and ``accepted`` false.
+
+    Rows may also tell which of their cells are stored as numbers (``numeric``) and
+    whether the workbook counts days from 1904 (``date_1904``).
     """
-    layout = file_layout(files).where("accepted").drop("readable", "missing_required", "file_name")
+    from_1904 = F.lit(False)
+    if "date_1904" in rows.columns:
+        from_1904 = F.coalesce(F.col("date_1904") & F.try_element_at("numeric", F.nullif("pos_time_tested", F.lit(0)).cast("int")), from_1904)
+    layout = file_layout(files, rules).where("accepted").drop("readable", "missing_required", "file_name")
     joined = rows.join(layout, "file_id", "left" if keep_rejected else "inner")
     return joined.select(
         "file_id",
@@ -159,6 +178,7 @@ def bound_rows(files: DataFrame, rows: DataFrame, keep_rejected: bool = False) -
         _cell("equipment_id").alias("equipment_id"),
         *[F.when(F.col("accepted"), _optional_cell(c)).alias(c) for c in OPTIONAL],
         _cell("time_tested").alias("raw_time"),
+        from_1904.alias("from_1904"),
         _cell("outcome").alias("outcome"),
     )
 
@@ -174,7 +194,7 @@ def serial_days(raw: str | Column) -> Column:
     return F.when(r.rlike(DECIMAL_NUMBER), r.try_cast("double"))
 
 
-def serial_day_time(days: Column) -> Column:
+def serial_day_time(days: Column, from_1904: Column | None = None) -> Column:
     """Spreadsheet day number to a wall-clock time, rounded to the millisecond, then to the second."""
     in_range = (days > F.lit(SERIAL_DAY_MIN)) & (days < F.lit(SERIAL_DAY_MAX))
     ms = F.round(days * F.lit(MS_PER_DAY)).cast("long")
@@ -182,32 +202,16 @@ def serial_day_time(days: Column) -> Column:
     whole_days = F.floor(seconds / F.lit(86400)).cast("int")
     rest = (seconds - whole_days.cast("long") * F.lit(86400)).cast("decimal(18,6)")
     origin = F.lit(SERIAL_DAY_ORIGIN).cast("timestamp_ntz")
+    if from_1904 is not None:
+        origin = F.when(from_1904, F.lit(SERIAL_DAY_ORIGIN_1904).cast("timestamp_ntz")).otherwise(origin)
     ts = origin + F.make_dt_interval(whole_days, F.lit(0), F.lit(0), rest)
     return F.when(in_range, ts)
 
 
-def parse_time(raw: str | Column) -> Column:
-    """First reading that works: ISO with optional fraction, month-first, day number."""
+def parse_time(raw: str | Column, rules: ReadingRules = USUAL, from_1904: Column | None = None) -> Column:
+    """The first reading that works of those listed in ``rules``."""
     r = F.col(raw) if isinstance(raw, str) else raw
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(r, pattern, i).cast("int")
-
-    iso = F.when(
-        r.rlike(ISO_TIME),
-        F.try_make_timestamp_ntz(
-            part(ISO_TIME, 1), part(ISO_TIME, 2), part(ISO_TIME, 3),
-            part(ISO_TIME, 4), part(ISO_TIME, 5), part(ISO_TIME, 6),
-        ),
-    )
-    month_first = F.when(
-        r.rlike(MONTH_FIRST_TIME),
-        F.try_make_timestamp_ntz(
-            part(MONTH_FIRST_TIME, 3), part(MONTH_FIRST_TIME, 1), part(MONTH_FIRST_TIME, 2),
-            part(MONTH_FIRST_TIME, 4), part(MONTH_FIRST_TIME, 5), F.lit(0),
-        ),
-    )
-    return F.coalesce(iso, month_first, serial_day_time(serial_days(r)))
+    return F.coalesce(*(serial_day_time(serial_days(r), from_1904) if f == DAY_NUMBER else read_time(r, f) for f in rules.time_formats))
 
 
 def parse_test_times(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -228,9 +232,15 @@ def recover_serial_dates(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def timed_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
+def timed_rows(files: DataFrame, rows: DataFrame, rules: ReadingRules = USUAL, keep_rejected: bool = False) -> DataFrame:
     """Bound rows with their parsed time (NULL when unreadable)."""
-    return bound_rows(files, rows).withColumn("time_tested", parse_time("raw_time"))
+    return bound_rows(files, rows, keep_rejected, rules).withColumn("time_tested", parse_time("raw_time", rules, F.col("from_1904")))
+
+
+def reading(text: str | Column) -> Column:
+    """The text as a number when all of it is one, else NULL."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(READING), t.try_cast("double"))
 
 
 DEDUP_KEY = ["file_id", "equipment_id", "time_tested"]
@@ -278,13 +288,15 @@ def clean_outcome(outcome: str | Column) -> Column:
     return F.when(o.isNotNull(), F.coalesce(F.lower(clean_text(o)), F.lit("")))
 
 
-def import_reports(files: DataFrame, rows: DataFrame, clean_outcomes: bool = False, dedup_key: Sequence[str] = DEDUP_KEY) -> DataFrame:
+def import_reports(
+    files: DataFrame, rows: DataFrame, clean_outcomes: bool = False, dedup_key: Sequence[str] = DEDUP_KEY, rules: ReadingRules = USUAL
+) -> DataFrame:
     """Canonical test facts of all accepted rows: of rows equal in ``dedup_key``, the first in the file.
 
     With ``clean_outcomes``, outcomes such as `` Fail`` are stored as ``fail``.
     Nearly every key is unique, so one window after one shuffle does it.
     """
-    timed = timed_rows(files, rows).where(F.col("time_tested").isNotNull())
+    timed = timed_rows(files, rows, rules).where(F.col("time_tested").isNotNull())
     if clean_outcomes:
         timed = timed.withColumn("outcome", clean_outcome("outcome"))
     place = F.row_number().over(Window.partitionBy(*dedup_key).orderBy("row_no"))
@@ -302,15 +314,15 @@ def import_reports(files: DataFrame, rows: DataFrame, clean_outcomes: bool = Fal
         "shift",
         "time_tested",
         "gas_type",
-        F.when(F.col("measured_value").rlike(READING), F.col("measured_value").try_cast("double")).alias("measured_value"),
+        reading("measured_value").alias("measured_value"),
         "outcome",
         calendar_date("time_tested").alias("test_date"),
     )
 
 
-def quarantine_bad_rows(files: DataFrame, rows: DataFrame, with_cells: bool = False) -> DataFrame:
+def quarantine_bad_rows(files: DataFrame, rows: DataFrame, with_cells: bool = False, rules: ReadingRules = USUAL) -> DataFrame:
     """Rows of accepted files that import drops, with the reason ('bad_time' or 'duplicate')."""
-    timed = timed_rows(files, rows)
+    timed = timed_rows(files, rows, rules)
     w = Window.partitionBy(*DEDUP_KEY)
     kept = F.when(F.col("time_tested").isNotNull(), F.min("row_no").over(w))
     flagged = timed.withColumn("kept_row_no", kept)
@@ -322,7 +334,7 @@ def quarantine_bad_rows(files: DataFrame, rows: DataFrame, with_cells: bool = Fa
     return out.select(*cols)
 
 
-def import_audit(files: DataFrame, rows: DataFrame) -> DataFrame:
+def import_audit(files: DataFrame, rows: DataFrame, rules: ReadingRules = USUAL) -> DataFrame:
     """Per received file: status, reason, defaulted columns and row counts.
 
     One scan of the rows: every row is bound to its file's layout (a left
@@ -330,8 +342,8 @@ def import_audit(files: DataFrame, rows: DataFrame) -> DataFrame:
     aggregations give the counts (per device-second group, then per file),
     joined back to the one-row-per-file layout.
     """
-    layout = file_layout(files)
-    timed = bound_rows(files, rows, keep_rejected=True).withColumn("time_tested", parse_time("raw_time"))
+    layout = file_layout(files, rules)
+    timed = timed_rows(files, rows, rules, keep_rejected=True)
     groups = timed.groupBy(*DEDUP_KEY).agg(F.count(F.lit(1)).alias("n"))
     per_file = groups.groupBy("file_id").agg(
         F.sum("n").cast("long").alias("rows_read"),

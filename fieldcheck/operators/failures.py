@@ -100,7 +100,7 @@ def consolidated_ranking(site_report: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum("failed_days").cast("long").alias("total_failed_days"),
         F.array_join(F.sort_array(F.collect_set("site")), ", ").alias("sites_affected"),
     )
-    ranked = global_row_number(per_device, [F.desc("total_failed_days"), F.asc("equipment_id")], "rank")
+    ranked = global_row_number(per_device, ["-total_failed_days", "equipment_id"], "rank")
     return ranked.select("rank", "equipment_id", "serial", "total_failed_days", "sites_affected")
 
 

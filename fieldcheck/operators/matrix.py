@@ -104,7 +104,7 @@ def matrix_report(spark: SparkSession, first_days: DataFrame) -> DataFrame:
     shared_dir(spark)
     first_days = first_days.select("equipment_id", "test_date", "first_failed").checkpoint()
     dates, n_devices = _shape(first_days)
-    per_device = global_row_number(_device_cells(first_days), [F.asc("equipment_id")], "row_order")
+    per_device = global_row_number(_device_cells(first_days), ["equipment_id"], "row_order")
     labels = [d.isoformat() for d in dates]
     date_cells = [
         F.struct(
@@ -246,11 +246,5 @@ def sort_report(report: DataFrame, column: str = FAILED_COLUMN, descending: bool
         F.when(F.col("row_kind") == "device", F.col("row_label")).alias("k2"),
         metric_order.alias("k3"),
     )
-    order = [
-        F.asc("k0"),
-        F.desc_nulls_last("k1") if descending else F.asc_nulls_last("k1"),
-        F.asc("k2"),
-        F.asc("k3"),
-    ]
-    ranked = global_row_number(keyed, order, "position")
+    ranked = global_row_number(keyed, ["k0", "-k1" if descending else "k1", "k2", "k3"], "position")
     return ranked.select("position", "row_kind", "row_label", "cell")

@@ -34,7 +34,7 @@ def notes_summary(notes: DataFrame) -> DataFrame:
     agg = notes.groupBy("site", "equipment_id").agg(
         F.count(F.lit(1)).alias("note_count"), F.max("created_date").alias("last_note")
     )
-    ranked = global_row_number(agg, [F.desc("last_note"), F.asc("equipment_id")], "position", ["site"])
+    ranked = global_row_number(agg, ["-last_note", "equipment_id"], "position", ["site"])
     return ranked.select(
         "site",
         "equipment_id",

@@ -1,61 +1,56 @@
 """Row numbers over a whole frame (or within large groups) without one-task sorts.
 
 An unpartitioned window sorts every row in a single task, and a window per
-group sorts a whole group in one task.  Here the frame is range-partitioned
-on (group, order), so partition ``p`` holds only keys before those of
-``p + 1``; it is checkpointed into the shared checkpoint folder so that every
-later pass sees the same partitions even after a lost executor; rows are
-numbered within each partition and group, and shifted by the counts of the
-same group in earlier partitions.  Only one count per (partition, group
-slice) reaches the driver, at most partitions + groups rows, so grouping is
-meant for a few large groups (sites); many small groups suit a plain window.
+group sorts a whole group in one task.  Here a fixed number of rows, chosen by
+hash, serve as split points; every row falls into the slice between two of them,
+rows are numbered within their slice, and each slice starts where the counts of
+the slices before it end.  All of it is one lazy plan: no job runs while a query
+is built, filters still reach the scan, and the input is aggregated once because
+Spark reuses its shuffle.  Split points and counts are a few rows per group
+whatever the size of the frame.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcheck.session import shared_dir
+SPLITS = 64
+_SLICE, _BASE, _KEYS, _POINTS = "__slice", "__base", "__keys", "__points"
+
+
+def _sort_key(name: str) -> Column:
+    return F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+
+
+def _comes_first(one: Column, other: Column, order: list[str]) -> Column:
+    """Whether the values of ``one`` stand before those of ``other``; nulls come last."""
+
+    def decided_by(later: Column, name: str) -> Column:
+        a, b = one[name.lstrip("-")], other[name.lstrip("-")]
+        before = (a > b) if name.startswith("-") else (a < b)
+        return F.coalesce(before, a.isNotNull() & b.isNull()) | (a.eqNullSafe(b) & later)
 
-_PART = "__range_part"
-_BASE = "__range_base"
+    return reduce(decided_by, reversed(order), F.lit(False))
 
 
-def global_row_number(
-    df: DataFrame,
-    order: list[Column],
-    name: str,
-    partition_by: list[str] | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[str], name: str, partition_by: list[str] | None = None, splits: int = SPLITS) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... in ``order`` (restarting per ``partition_by`` group).
 
-    ``order`` must be a total order within a group.
+    ``order`` lists columns, with ``-`` before those that fall; together they
+    must order the rows of a group completely.
     """
-    spark = df.sparkSession
     groups = list(partition_by or [])
-    shared_dir(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    ranged = (
-        df.repartitionByRange(n, *[F.col(g).asc() for g in groups], *order)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint()
-    )
-    counts = ranged.groupBy(_PART, *groups).count().collect()
-    counts.sort(key=lambda r: r[_PART])
-    running: dict[tuple, int] = {}
-    bases = []
-    for r in counts:
-        key = tuple(r[g] for g in groups)
-        bases.append((r[_PART], *key, running.get(key, 0)))
-        running[key] = running.get(key, 0) + r["count"]
-    schema = ranged.select(F.col(_PART), *groups).schema.add(_BASE, "long")
-    offsets = spark.createDataFrame(bases, schema).select(
-        F.col(_PART).alias("o" + _PART), *[F.col(g).alias("o_" + g) for g in groups], _BASE
-    )
-    cond = [F.col(_PART) == F.col("o" + _PART)] + [F.col(g).eqNullSafe(F.col("o_" + g)) for g in groups]
-    joined = ranged.join(F.broadcast(offsets), cond, "inner")
-    w = Window.partitionBy(_PART, *groups).orderBy(*order)
-    numbered = joined.withColumn(name, (F.row_number().over(w) + F.col(_BASE)).cast("int"))
-    return numbered.drop(_PART, _BASE, "o" + _PART, *["o_" + g for g in groups])
+    keys = F.struct(*groups, *(c.lstrip("-") for c in order))
+    points = df.select(keys.alias(_KEYS)).orderBy(F.xxhash64(_KEYS)).limit(splits).agg(F.collect_list(_KEYS))
+    earlier = F.filter(_POINTS, lambda point: _comes_first(point, F.col(_KEYS), groups + order))
+    sliced = df.withColumn(_KEYS, keys).withColumn(_POINTS, points.scalar()).withColumn(_SLICE, F.size(earlier)).drop(_KEYS, _POINTS)
+    counts = sliced.groupBy(*groups, _SLICE).agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.partitionBy(*groups).orderBy(_SLICE)) - F.col("n")
+    bases = counts.select(*(F.col(g).alias(f"__{g}") for g in groups), F.col(_SLICE).alias("__of"), running.alias(_BASE))
+    same = reduce(lambda a, b: a & b, (F.col(g).eqNullSafe(F.col(f"__{g}")) for g in groups), F.col(_SLICE) == F.col("__of"))
+    place = F.row_number().over(Window.partitionBy(*groups, _SLICE).orderBy(*map(_sort_key, order)))
+    numbered = sliced.withColumn(name, place).join(bases, same)
+    return numbered.withColumn(name, (F.col(name) + F.col(_BASE)).cast("int")).drop(_SLICE, _BASE, "__of", *(f"__{g}" for g in groups))

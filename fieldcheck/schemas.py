@@ -76,6 +76,14 @@ IMPORT_ATTEMPTS = _struct(
     ("finished_at", TS),
 )
 
+WORKBOOK_FILES = _struct(
+    ("workbook_id", L),
+    ("site", S),
+    ("file_name", S),
+    ("received_at", TS),
+    ("content", T.BinaryType()),
+)
+
 DEVICE_DAYS = _struct(
     ("site", S),
     ("equipment_id", S),
@@ -92,6 +100,7 @@ TABLES: dict[str, T.StructType] = {
     "equipment_notes": EQUIPMENT_NOTES,
     "note_requests": NOTE_REQUESTS,
     "import_attempts": IMPORT_ATTEMPTS,
+    "workbook_files": WORKBOOK_FILES,
 }
 
 # Stored column names of an imported test row, in storage order.

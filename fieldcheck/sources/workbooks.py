@@ -1,18 +1,18 @@
 """Decode received spreadsheet workbooks (.xlsx) into header and cell rows.
 
-Files are listed and read by Spark's ``binaryFile`` source, so decoding is
-parallel per file across the cluster.  Each task opens its workbooks with
-the standard library (``zipfile`` and ``xml.etree``): the first sheet, shared
-and inline strings, sparse cells.  The first row is the header row; every
-later row becomes one output row with its cells aligned to the headers.  A
-file that cannot be read yields one row with ``error`` set and no headers;
-a readable file with no data rows yields one row with headers and a NULL
-``row_no``, so every file appears in the output.
-
-Cell values are kept as text, as stored: numbers (including date cells,
-which workbooks store as day numbers) keep their stored digits, and the
-import's time parsing reads day numbers.  ``date_1904`` marks workbooks
-whose day numbers count from 1904.
+Workbooks come as files below a folder or as bytes in a column, and are decoded
+in parallel, each by one task with the standard library (``zipfile`` and
+``xml.etree``).  Only the first sheet in workbook order counts.  Sheet row 1 holds
+the headers; every later row becomes one output row with its cells aligned to the
+headers by position.  The sheet is read as a stream of row events, so a long one is
+never held as a whole: beyond ``CHUNK_ROWS`` rows it is first read through, to be
+sure that it is sound, and then read again to give out its rows.  A damaged file
+gives no rows at all, only its error.
+
+Cell values are kept as text, as stored: numbers (including date cells, which
+workbooks store as day numbers) keep their digits, and the import's time parsing
+reads day numbers.  ``date_1904`` marks workbooks whose day numbers count from 1904,
+``numeric`` the cells that are stored as numbers.
 """
 
 from __future__ import annotations
@@ -21,117 +21,171 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcheck.portable import ship_by_value
 
 ship_by_value(__name__)
 
-WORKBOOK_ROWS_SCHEMA = (
-    "path string, file_name string, row_no long, headers array<string>, "
-    "cells array<string>, date_1904 boolean, error string"
-)
+CHUNK_ROWS = 10_000
+MAX_COLUMNS = 16_384
+SHEET_ROWS_SCHEMA = "row_no long, headers array<string>, cells array<string>, numeric array<boolean>, date_1904 boolean, error string"
+_FIELDS = ["row_no", "headers", "cells", "numeric", "date_1904", "error"]
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+_LETTERS = re.compile("[A-Z]+")
 
 
-def _column_index(ref: str) -> int:
-    letters = _CELL_REF.match(ref).group(1)
+def _kind(node: ET.Element) -> str:
+    """Element name without its namespace, of which there are two variants."""
+    return node.tag.rpartition("}")[2]
+
+
+def _child(node: ET.Element, kind: str) -> ET.Element | None:
+    return next((c for c in node if _kind(c) == kind), None)
+
+
+def _text(node: ET.Element) -> str:
+    """Text of a string item: its own or that of its formatted runs, without reading aids."""
+    runs = (t for c in node if _kind(c) in ("t", "r") for t in ([c] if _kind(c) == "t" else c) if _kind(t) == "t")
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in runs))
+
+
+def _column(ref: str) -> int:
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in _LETTERS.match(ref)[0]:
+        n = n * 26 + ord(letter) - 64
+    if n > MAX_COLUMNS:
+        raise ValueError(f"no such column: {ref}")
     return n - 1
 
 
-def _text_of(node) -> str:
-    """Concatenated text of an <si> or <is> node (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find("m:sheets/m:sheet", _NS)
-    rid = sheet.get(f"{{{_REL_NS}}}id") if sheet is not None else None
-    if rid and "xl/_rels/workbook.xml.rels" in z.namelist():
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels.iter(f"{{{_PKG_REL_NS}}}Relationship"):
-            if rel.get("Id") == rid:
-                target = rel.get("Target").lstrip("/")
-                return target if target.startswith("xl/") else f"xl/{target}"
-    return "xl/worksheets/sheet1.xml"
-
-
-def decode_workbook(content: bytes) -> tuple[list[tuple[int, list]], bool]:
-    """Rows of the first sheet as (row number, cell texts), and the 1904 flag."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        pr = wb.find("m:workbookPr", _NS)
-        date_1904 = pr is not None and pr.get("date1904") in ("1", "true")
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    for i, row in enumerate(sheet.iterfind("m:sheetData/m:row", _NS)):
-        number = int(row.get("r") or i + 1)
-        values: dict[int, str | None] = {}
-        for j, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _column_index(ref) if ref else j
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                values[col] = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                values[col] = _text_of(node) if node is not None else ""
-            elif kind == "b":
-                values[col] = ("TRUE" if v.text == "1" else "FALSE") if v is not None else None
-            else:
-                values[col] = v.text if v is not None else None
-        width = max(values) + 1 if values else 0
-        rows.append((number, [values.get(k) for k in range(width)]))
-    return rows, date_1904
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            name = path.rsplit("/", 1)[-1]
-            try:
-                rows, date_1904 = decode_workbook(bytes(content))
-            except Exception as err:
-                out.append((path, name, None, None, None, None, f"unreadable: {type(err).__name__}"))
-                continue
-            if not rows:
-                out.append((path, name, None, [], None, date_1904, None))
+def _attribute(node: ET.Element, name: str) -> str | None:
+    return next((v for k, v in node.attrib.items() if k.rpartition("}")[2] == name), None)
+
+
+def _first_sheet(book: ET.Element, z: zipfile.ZipFile) -> str:
+    """Part that holds the first sheet in workbook order."""
+    sheets = _child(book, "sheets")
+    link = next(v for k, v in sheets[0].attrib.items() if k.startswith("{") and k.endswith("}id"))
+    target = next(r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")) if r.get("Id") == link)
+    return target[1:] if target.startswith("/") else f"xl/{target}"
+
+
+def _ended(z: zipfile.ZipFile, part: str, kind: str) -> Iterator[ET.Element]:
+    """Every element of a kind in a part, each dropped once it has been used."""
+    with z.open(part) as stream:
+        open_nodes: list[ET.Element] = []
+        for event, node in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                open_nodes.append(node)
                 continue
-            headers = rows[0][1]
-            if len(rows) == 1:
-                out.append((path, name, None, headers, None, date_1904, None))
-            for number, cells in rows[1:]:
-                aligned = (cells + [None] * len(headers))[: max(len(headers), len(cells))]
-                out.append((path, name, number, headers, aligned, date_1904, None))
-        yield pd.DataFrame(out, columns=["path", "file_name", "row_no", "headers", "cells", "date_1904", "error"])
+            open_nodes.pop()
+            if _kind(node) == kind:
+                yield node
+                if open_nodes:
+                    open_nodes[-1].remove(node)
+
+
+class Workbook:
+    """The first sheet of one workbook."""
+
+    def __init__(self, content: bytes) -> None:
+        self.zip = zipfile.ZipFile(io.BytesIO(content))
+        names = set(self.zip.namelist())
+        book = ET.fromstring(self.zip.read("xl/workbook.xml"))
+        settings = _child(book, "workbookPr")
+        self.date_1904 = settings is not None and _attribute(settings, "date1904") in ("1", "true")
+        self.sheet = _first_sheet(book, self.zip)
+        self.shared = [_text(si) for si in _ended(self.zip, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in names else []
+
+    def rows(self) -> Iterator[tuple[int, list[str | None], list[bool]]]:
+        """Row number, cell texts, and which cells are numbers."""
+        number = 0
+        for row in _ended(self.zip, self.sheet, "row"):
+            number = int(row.get("r") or number + 1)
+            texts: dict[int, tuple[str | None, bool]] = {}
+            at = -1
+            for cell in row:
+                at = _column(cell.get("r")) if cell.get("r") else at + 1
+                texts[at] = self._value(cell)
+            width = max(texts, default=-1) + 1
+            yield number, [texts.get(k, (None,))[0] for k in range(width)], [k in texts and texts[k][1] for k in range(width)]
+
+    def _value(self, cell: ET.Element) -> tuple[str | None, bool]:
+        kind, value = cell.get("t", "n"), _child(cell, "v")
+        if kind == "inlineStr":
+            inline = _child(cell, "is")
+            return (None if inline is None else _text(inline)), False
+        if value is None or value.text is None:
+            return None, False
+        if kind == "s":
+            return self.shared[int(value.text)], False
+        if kind == "b":
+            return ("TRUE" if value.text == "1" else "FALSE"), False
+        return value.text, kind == "n"
+
+
+def decode_workbook(content: bytes | None, with_file_row: bool = False) -> Iterator[list[tuple]]:
+    """Output rows of a workbook in chunks; a row without number stands for a file without data rows.
+
+    Such a row also comes first for any other file when ``with_file_row`` is set.
+    """
+    try:
+        book = Workbook(content or b"")
+        rows = book.rows()
+        first = list(islice(rows, CHUNK_ROWS + 1))
+        if len(first) > CHUNK_ROWS:
+            for _ in rows:
+                pass
+            rows = book.rows()
+            first = list(islice(rows, CHUNK_ROWS))
+    except Exception as err:
+        yield [(None, None, None, None, None, f"unreadable: {type(err).__name__}")]
+        return
+    headers = first[0][1] if first and first[0][0] == 1 else []
+    file_row = (None, headers, None, None, book.date_1904, None)
+    data = [r for r in first if r[0] > 1]
+    yield [file_row] * (with_file_row or not data)
+    while data:
+        width = len(headers)
+        yield [(n, headers, c + [None] * (width - len(c)), k + [False] * (width - len(k)), book.date_1904, None) for n, c, k in data]
+        data = list(islice(rows, CHUNK_ROWS))
+
+
+def decode_workbooks(files: DataFrame, content: str = "content", with_file_row: bool = False) -> DataFrame:
+    """Rows of the workbooks in a column of bytes, with the other columns of their files.
+
+    NULL, empty, damaged and legacy ``.xls`` contents give one row with ``error``.
+    """
+    others = [f for f in files.schema.fields if f.name != content]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(len(batch)):
+                kept = {f.name: batch[f.name].iloc[at] for f in others}
+                for rows in decode_workbook(batch[content].iloc[at], with_file_row):
+                    out = pd.DataFrame(rows, columns=_FIELDS).astype({"row_no": "Int64"})
+                    for name, value in kept.items():
+                        out[name] = [value] * len(out)
+                    yield out[[*kept, *_FIELDS]]
+
+    schema = files.select(*(f.name for f in others)).schema
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    return files.select(*schema.fieldNames(), content).mapInPandas(decode, f"{names}, {SHEET_ROWS_SCHEMA}")
 
 
 def read_workbooks(spark: SparkSession, paths: str | list[str], glob: str = "*.xls*") -> DataFrame:
-    """Decode the first sheet of every workbook under ``paths`` into rows.
+    """Decode the first sheet of every workbook below ``paths`` into rows.
 
     Legacy binary ``.xls`` files match the default pattern and come out as
-    unreadable, so they are reported rather than silently skipped.
-
-    Only the path and content columns of ``binaryFile`` are read; a file is
-    decoded by one task, so very large workbooks are bounded by what one
-    task can hold (``binaryFile`` itself limits a file to 2 GB).
+    unreadable, so they are reported rather than silently skipped.  Only the path
+    and content columns of ``binaryFile`` are read; it limits a file to 2 GB.
     """
     files = (
         spark.read.format("binaryFile")
@@ -140,4 +194,6 @@ def read_workbooks(spark: SparkSession, paths: str | list[str], glob: str = "*.x
         .load(paths)
         .select("path", "content")
     )
-    return files.mapInPandas(_decode_batches, WORKBOOK_ROWS_SCHEMA)
+    rows = decode_workbooks(files)
+    name = F.element_at(F.split("path", "/"), -1).alias("file_name")
+    return rows.select("path", name, "row_no", "headers", "cells", "date_1904", "error")

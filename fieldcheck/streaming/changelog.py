@@ -69,32 +69,29 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str, complete: bool = False) -> list[int]:
+    """Numbers of the folders ``<prefix><number>``; with ``complete`` only of those whose write has ended."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(
-        int(st.getPath().getName()[len(prefix):])
-        for st in fs.listStatus(p)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    )
+    folders = [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    if complete:
+        folders = [f for f in folders if fs.exists(f.suffix("/_SUCCESS"))]
+    return sorted(int(f.getName()[len(prefix):]) for f in folders)
 
 
 def latest(spark: SparkSession, table_path: str, key: list[str], schema: str | None = None) -> DataFrame:
     """Newest row per key of a changelog table (one aggregation, no window).
 
-    When a snapshot exists (see ``compact``), only the newest snapshot and
+    When a complete snapshot exists (see ``compact``), only the newest one and
     the batches after it are read.  If nothing has been written yet,
     returns an empty frame with ``schema``.
     """
-    try:
-        log = spark.read.parquet(table_path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not _numbered_dirs(spark, table_path, f"{BATCH}="):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(table_path)
     values = [c for c in log.columns if c not in key and c != BATCH]
-    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=")
+    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=", complete=True)
     if snaps:
         upto = snaps[-1]
         base = spark.read.parquet(f"{table_path}{SNAPSHOTS}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
@@ -117,7 +114,7 @@ def compact(spark: SparkSession, table_path: str, key: list[str]) -> int | None:
     upto = batches[-1]
     log = spark.read.parquet(table_path).where(F.col(BATCH) <= upto)
     values = [c for c in log.columns if c not in key and c != BATCH]
-    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=")
+    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=", complete=True)
     if snaps:
         prev = snaps[-1]
         base = spark.read.parquet(f"{table_path}{SNAPSHOTS}/upto={prev}").withColumn(BATCH, F.lit(prev).cast("long"))
@@ -137,7 +134,7 @@ COMPACT_EVERY = 20
 def compact_if_due(spark: SparkSession, table_path: str, key: list[str], every: int | None = None) -> int | None:
     """Snapshot the changelog when enough batches arrived since the last snapshot."""
     batches = _numbered_dirs(spark, table_path, f"{BATCH}=")
-    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=")
+    snaps = _numbered_dirs(spark, f"{table_path}{SNAPSHOTS}", "upto=", complete=True)
     last = snaps[-1] if snaps else -1
     if sum(1 for b in batches if b > last) >= (every or COMPACT_EVERY):
         return compact(spark, table_path, key)

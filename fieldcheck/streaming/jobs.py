@@ -267,7 +267,7 @@ def run_import_reports(
         "time_tested",
         F.col("r.outcome").alias("outcome"),
         F.col("r.serial").alias("serial"),
-        F.col("r.measured_value").try_cast("double").alias("measured_value"),
+        cleaning.reading(F.col("r.measured_value")).alias("measured_value"),
         F.col("time_tested").cast("date").alias("test_date"),
     )
     write_partitioned(facts, facts_path or f"{table}-facts", ["site", "test_date"])

@@ -70,10 +70,11 @@ def test_distributed_row_number_matches_window(spark):
         (F.col("id") % 7).cast("string").alias("g"), (F.col("id") * 7919 % 5003).alias("v"), "id"
     )
     order = [F.desc("v"), F.asc("id")]
+    names = ["-v", "id"]
     plain = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     plain_all = df.withColumn("want_all", F.row_number().over(Window.orderBy(*order)))
-    grouped = ranking.global_row_number(df, order, "got", ["g"], partitions=6)
-    whole = ranking.global_row_number(df, order, "got_all", partitions=6)
+    grouped = ranking.global_row_number(df, names, "got", ["g"], splits=6)
+    whole = ranking.global_row_number(df, names, "got_all", splits=6)
     a = grouped.join(plain, ["g", "v", "id"])
     assert a.count() == 5000 and a.where("got <> want").count() == 0
     b = whole.join(plain_all, ["g", "v", "id"])
