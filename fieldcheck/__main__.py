@@ -17,12 +17,12 @@ import argparse
 import inspect
 import sys
 
-from fieldcheck.plans import analytics, exports, imports, maintenance, notes, registry, reports
+from fieldcheck.plans import analytics, exports, imports, maintenance, notes, registry, reports, stored
 from fieldcheck.session import build_session
 from fieldcheck.streaming import jobs as streams
 
 # Jobs that write tables come first, before those of the same name that only return rows.
-_MODULES = [maintenance, exports, reports, notes, imports, registry, analytics]
+_MODULES = [stored, maintenance, exports, reports, notes, imports, registry, analytics]
 
 
 def available_jobs() -> dict:

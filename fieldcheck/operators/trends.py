@@ -35,8 +35,12 @@ def consolidated_trend(tests: DataFrame, sites: DataFrame) -> DataFrame:
     Rates stay per site; they are never pooled.  Unregistered site names are
     dropped before the aggregation with a broadcast semi-join.
     """
-    days = worst_daily_outcomes(only_registered(tests, sites))
-    trend = attach_site_order(daily_trend(days), sites)
+    return consolidated_trend_of_days(worst_daily_outcomes(only_registered(tests, sites)), sites)
+
+
+def consolidated_trend_of_days(device_days: DataFrame, sites: DataFrame) -> DataFrame:
+    """The same trend from device-days that have been worked out before."""
+    trend = attach_site_order(daily_trend(only_registered(device_days, sites)), sites)
     return trend.select(
         "site", "site_order", "test_date", "pass", "fail", "total_tests", "failure_rate"
     )

@@ -1,5 +1,6 @@
-"""Jobs that write tables: the fact load, the device-day rollup and its refresh,
-the workbook import, and the scheduled run that chains them with the reports.
+"""Jobs that write one table each: the fact load, the device-day rollup and its
+refresh, rows set aside by imports, the registry, and notes after requests.
+Jobs that change several stored tables together are in ``fieldcheck.plans.stored``.
 
 Tables are written below ``out_dir`` when given, else below a fresh folder
 in the session's shared checkpoint folder; each job returns the written
@@ -13,15 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcheck.operators import cleaning, failures, matrix, notes as note_ops, sites as site_ops, trends, verdicts
-from fieldcheck.plans import reports
-from fieldcheck.plans.defaults import MONTH_END, MONTH_START, QUARTER_END, QUARTER_START, REFRESH_CUTOFF
-from fieldcheck.plans.registry import DEFAULT_REMOVED, DEFAULT_RESET
+from fieldcheck.operators import cleaning, device_sets, notes as note_ops, sites as site_ops, verdicts
+from fieldcheck.operators.joins import only_registered
+from fieldcheck.plans import reports, stored
+from fieldcheck.plans.defaults import QUARTER_END, QUARTER_START, REFRESH_CUTOFF
 from fieldcheck.schemas import EQUIPMENT_NOTES, SITE_REGISTRY
 from fieldcheck.session import scratch_path
 from fieldcheck.sinks.tables import (
-    export_csv,
-    export_site_reports,
     read_device_days,
     write_device_days,
     write_partitioned,
@@ -37,11 +36,7 @@ from fieldcheck.sources.tables import (
 )
 
 
-FACT_SCHEMA = (
-    "file_id bigint, row_no bigint, site string, equipment_id string, serial string, equipment_type string, employee_id string, "
-    "technician_name string, section string, shift string, time_tested timestamp_ntz, gas_type string, measured_value double, "
-    "outcome string, test_date date"
-)
+DEFAULT_REMOVED = ("Anvil Hill",)
 
 
 def _out(spark: SparkSession, purpose: str, out_dir: str | None) -> str:
@@ -82,29 +77,15 @@ def _recompute_days(spark: SparkSession, tests: DataFrame, touched: DataFrame, p
     Dynamic partition overwrite replaces exactly those partitions, so a run
     restarted after a stop gives the same table.
     """
-    keys = scratch_path(spark, "touched-days")
-    write_table(touched.select("site", "test_date"), keys)
-    rows = verdicts.with_test_date(tests).join(spark.read.schema("site string, test_date date").parquet(keys), ["site", "test_date"], "left_semi")
+    path_of_keys = scratch_path(spark, "touched-days")
+    write_table(touched.select("site", "test_date"), path_of_keys)
+    keys = spark.read.schema("site string, test_date date").parquet(path_of_keys)
+    # The dates also reach the scan, as a filter that skips partitions or row groups.
+    dates = [r.test_date for r in keys.select("test_date").distinct().collect()]
+    rows = verdicts.with_test_date(tests).where(F.col("test_date").isin(dates)).join(keys, ["site", "test_date"], "left_semi")
     write_device_days(verdicts.device_days(rows), path)
 
 
-def absorb_tests(spark: SparkSession, tests: DataFrame, path: str, counts_path: str) -> None:
-    """Bring a rollup up to date with facts that only grow, wherever their new rows came from.
-
-    ``counts_path`` records how many rows of each site-date the rollup has
-    absorbed; site-dates with another number of rows now are recomputed.  The
-    record is replaced last: after a stop, the next run recomputes them again.
-    """
-    now_path = scratch_path(spark, "day-counts")
-    counts = "site string, test_date date, n bigint"
-    write_table(verdicts.with_test_date(verdicts.known_devices(tests)).groupBy("site", "test_date").agg(F.count(F.lit(1)).alias("n")), now_path)
-    now = spark.read.schema(counts).parquet(now_path)
-    known = _exists(spark, path) and _exists(spark, counts_path)
-    touched = now.join(spark.read.schema(counts).parquet(counts_path), ["site", "test_date", "n"], "left_anti") if known else now
-    _recompute_days(spark, tests, touched, path)
-    write_table(now, counts_path)
-
-
 def refresh_device_days(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF, out_dir: str | None = None) -> DataFrame:
     """Rollup of rows stored up to ``cutoff``, then refreshed with the rows stored after it."""
     path = _out(spark, "device-days-refresh", out_dir)
@@ -115,49 +96,6 @@ def refresh_device_days(spark: SparkSession, data_dir: str, cutoff: str = REFRES
     return read_device_days(spark, path)
 
 
-# Workbook import -----------------------------------------------------------
-
-
-def import_workbooks(
-    spark: SparkSession, files: DataFrame, rows: DataFrame, facts_path: str, audit_path: str, quarantine_path: str | None = None
-) -> DataFrame:
-    """Import received workbook rows: append facts once per file, write the audit.
-
-    Each run with new files adds a folder ``batch=N`` to every output, the
-    audit's last.  A batch counts once its audit is complete, so a run that
-    stopped at any point is replaced as a whole by the next one, and each file
-    is stored exactly once.  Returns the whole audit table.
-    """
-    batch = 0
-    while _exists(spark, f"{audit_path}/batch={batch}/_SUCCESS"):
-        batch += 1
-    if batch:
-        done = [f"{audit_path}/batch={k}" for k in range(batch)]
-        seen = spark.read.parquet(*done).select("file_id")
-        files = files.join(seen, "file_id", "left_anti")
-        rows = rows.join(seen, "file_id", "left_anti")
-    if not files.isEmpty():
-        write_partitioned(cleaning.import_reports(files, rows), f"{facts_path}/batch={batch}", ["site", "test_date"], dynamic=False)
-        if quarantine_path:
-            write_table(cleaning.quarantine_bad_rows(files, rows, with_cells=True), f"{quarantine_path}/batch={batch}")
-        write_table(cleaning.import_audit(files, rows), f"{audit_path}/batch={batch}")
-    return spark.read.parquet(audit_path).drop("batch")
-
-
-def _imported(spark: SparkSession, path: str) -> DataFrame:
-    """Imported facts of all batches."""
-    schema = f"{FACT_SCHEMA}, batch int"
-    return spark.read.schema(schema).parquet(path).select(*cleaning.FACT_COLUMNS)
-
-
-def import_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the received workbook rows into stored facts, with audit and quarantine beside them."""
-    base = _out(spark, "import", out_dir)
-    files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
-    import_workbooks(spark, files, rows, f"{base}/facts", f"{base}/audit", f"{base}/quarantine")
-    return _imported(spark, f"{base}/facts")
-
-
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the rows of accepted workbooks that import drops, with their cells and the reason."""
     path = _out(spark, "quarantine", out_dir)
@@ -166,10 +104,23 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path).select("file_id", "row_no", "reason")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def rolling_device_counts(
+    spark: SparkSession, data_dir: str, start: str = QUARTER_START, end: str = QUARTER_END, days: int = 30, out_dir: str | None = None
+) -> DataFrame:
+    """Different devices tested and failing in the report range that ends on each day, per registered site and over all.
+
+    The daily device sets are stored first and serve any other range as well
+    (``device_sets.trailing_counts``).
+    """
+    base = _out(spark, "device-sets", out_dir)
+    worst = verdicts.worst_daily_outcomes(only_registered(read_tests(spark, data_dir), read_sites(spark, data_dir)))
+    write_table(worst, f"{base}/days")
+    worst = spark.read.schema(worst.schema).parquet(f"{base}/days")
+    write_table(device_sets.number_devices(worst), f"{base}/numbers")
+    numbers = spark.read.schema("equipment_id string, number int").parquet(f"{base}/numbers")
+    write_table(device_sets.daily_sets(worst, numbers), f"{base}/sets")
+    sets = spark.read.schema(device_sets.SETS).parquet(f"{base}/sets")
+    return device_sets.trailing_counts(sets, dt.date.fromisoformat(start), dt.date.fromisoformat(end), days)
 
 
 # Registry and notes maintenance --------------------------------------------
@@ -184,113 +135,17 @@ def register_sites(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def remove_sites(spark: SparkSession, data_dir: str, names=DEFAULT_REMOVED, purge: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Write the registry without the named sites; with ``purge`` also the facts and notes without them."""
+    """Write the registry without the named sites; with ``purge`` the stored tests and notes lose them too."""
     base = _out(spark, "registry-remove", out_dir)
     write_table(site_ops.remove_sites(read_sites(spark, data_dir), names).coalesce(1), f"{base}/registry")
     if purge:
-        reset_sites(spark, data_dir, names, base)
+        stored.reset_sites(spark, data_dir, tuple(names), f"{base}/tables")
     return spark.read.schema(SITE_REGISTRY).parquet(f"{base}/registry")
 
 
-def reset_sites(spark: SparkSession, data_dir: str, names=DEFAULT_RESET, out_dir: str | None = None) -> DataFrame:
-    """Write new versions of the facts (by site and date) and notes without the named sites.
-
-    The new fact version only has partitions with rows, so no empty
-    partition of a reset site remains.
-    """
-    base = _out(spark, "reset", out_dir)
-    tests = site_ops.reset_sites(read_tests(spark, data_dir), names)
-    write_partitioned(tests, f"{base}/sensor_tests", ["site", "test_date"], dynamic=False)
-    write_table(site_ops.reset_sites(read_notes(spark, data_dir), names), f"{base}/equipment_notes")
-    return spark.read.parquet(f"{base}/sensor_tests").select("test_id", "site")
-
-
 def apply_note_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the notes table after applying the requests, as a whole new version."""
     path = _out(spark, "notes", out_dir)
     after = note_ops.apply_note_requests(read_notes(spark, data_dir), read_note_requests(spark, data_dir))
     write_table(after, path)
     return spark.read.schema(EQUIPMENT_NOTES).parquet(path)
-
-
-def add_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the notes table with the requested notes added under fresh ids; returns the added notes."""
-    path = _out(spark, "notes-add", out_dir)
-    notes, requests = read_notes(spark, data_dir), read_note_requests(spark, data_dir)
-    last = notes.agg(F.coalesce(F.max("note_id"), F.lit(0))).first()[0]
-    added = note_ops.add_notes(requests).withColumn("note_id", F.col("request_id") + last)
-    write_table(notes.unionByName(added, allowMissingColumns=True), path)
-    stored = spark.read.parquet(path).where(F.col("request_id").isNotNull())
-    return stored.select("request_id", "site", "equipment_id", "note_text", "created_date", "created_by")
-
-
-def delete_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the notes by site without those that requests delete; a site left without notes has no folder."""
-    path = _out(spark, "notes-delete", out_dir)
-    left = note_ops.delete_notes(read_notes(spark, data_dir), read_note_requests(spark, data_dir))
-    write_partitioned(left, path, ["site"], dynamic=False)
-    return spark.read.schema(EQUIPMENT_NOTES).parquet(path).select(*EQUIPMENT_NOTES.fieldNames())
-
-
-# Scheduled run -------------------------------------------------------------
-
-
-def scheduled_report_run(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    imports_path: str | None = None,
-    rollup_path: str | None = None,
-    start: str = QUARTER_START,
-    end: str = QUARTER_END,
-    matrix_start: str = MONTH_START,
-    matrix_end: str = MONTH_END,
-) -> DataFrame:
-    """Import new workbooks, refresh the rollup, then rewrite the reports.
-
-    Steps: append the received workbooks' rows to the imports table, once
-    per file (a rerun appends nothing twice); bring the device-day rollup up
-    to date by recomputing the site-dates whose rows it hasn't absorbed, from
-    either source; write the
-    consolidated trend, the ranking and the per-site failure exports with
-    the date-by-site grid from the stored plus imported facts; write one
-    status-matrix CSV per registered site with tests, read from the rollup.
-    Stored facts are read in place, never copied.  Returns one row per
-    written output with its row count.
-    """
-    base = _out(spark, "scheduled", out_dir)
-    imports_path = imports_path or f"{base}/imported"
-    rollup_path = rollup_path or f"{base}/device_days"
-    sites = read_sites(spark, data_dir)
-    common = ["site", "equipment_id", "serial", "time_tested", "outcome", "test_date"]
-
-    files, rows = read_report_files(spark, data_dir), read_report_rows(spark, data_dir)
-    import_workbooks(spark, files, rows, imports_path, f"{imports_path}_audit", f"{imports_path}_quarantine")
-    imported = _imported(spark, imports_path)
-    facts = read_tests(spark, data_dir).select(*common).unionByName(imported.select(*common))
-    absorb_tests(spark, facts, rollup_path, f"{rollup_path}_counts")
-
-    in_range = verdicts.filter_dates(facts, start, end)
-    outputs: list[tuple[str, DataFrame]] = []
-    trend = trends.consolidated_trend(in_range, sites)
-    write_table(trend, f"{base}/consolidated_trend")
-    outputs.append(("consolidated_trend", spark.read.parquet(f"{base}/consolidated_trend")))
-    report = failures.site_fail_export_rows(in_range, sites)
-    ranking = failures.consolidated_ranking(report, sites)
-    write_table(ranking, f"{base}/consolidated_ranking")
-    outputs.append(("consolidated_ranking", spark.read.parquet(f"{base}/consolidated_ranking")))
-    grid = trends.site_failure_grid(in_range, sites)
-    export_site_reports(report, trends.site_failure_grid_wide(grid), f"{base}/site_fail_export")
-    outputs.append(("site_fail_export", report))
-
-    month = verdicts.filter_dates(read_device_days(spark, rollup_path), matrix_start, matrix_end)
-    active = sorted(
-        r["site"]
-        for r in month.join(sites.select("site"), "site", "left_semi").select("site").distinct().collect()
-    )
-    for site in active:
-        cells = matrix.matrix_report(spark, month.where(F.col("site") == site))
-        export_csv(matrix.matrix_wide(cells), f"{base}/matrix/{site.replace('/', '_')}")
-        outputs.append((f"matrix_report:{site}", cells))
-    summary = [(name, df.count(), base) for name, df in outputs]
-    return spark.createDataFrame(summary, "output string, rows long, location string")

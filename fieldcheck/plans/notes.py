@@ -37,10 +37,6 @@ def flag_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flag_notes(read_tests(spark, data_dir), read_notes(spark, data_dir))
 
 
-def add_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.add_notes(read_note_requests(spark, data_dir))
-
-
 def latest_matching_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_matching_notes(read_notes(spark, data_dir), read_note_requests(spark, data_dir))
 

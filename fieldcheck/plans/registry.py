@@ -1,32 +1,12 @@
-"""Jobs over the site registry."""
+"""Jobs over the site registry that only return rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators import sites as ops
-from fieldcheck.sources.tables import read_notes, read_sites, read_tests
-
-DEFAULT_REMOVED = ("Anvil Hill",)
-DEFAULT_RESET = ("Redan 4",)
+from fieldcheck.sources.tables import read_sites, read_tests
 
 
 def site_storage_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.site_storage_names(read_sites(spark, data_dir), read_tests(spark, data_dir))
-
-
-def register_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.register_sites(read_sites(spark, data_dir), read_tests(spark, data_dir))
-
-
-def remove_sites(spark: SparkSession, data_dir: str, names: tuple[str, ...] = DEFAULT_REMOVED) -> DataFrame:
-    return ops.remove_sites(read_sites(spark, data_dir), names)
-
-
-def reset_sites(spark: SparkSession, data_dir: str, names: tuple[str, ...] = DEFAULT_RESET) -> DataFrame:
-    """Test rows left after removing the named sites' tests (the registry is unchanged)."""
-    return ops.reset_sites(read_tests(spark, data_dir), names).select("test_id", "site")
-
-
-def reset_site_notes(spark: SparkSession, data_dir: str, names: tuple[str, ...] = DEFAULT_RESET) -> DataFrame:
-    return ops.reset_sites(read_notes(spark, data_dir), names)

@@ -92,6 +92,42 @@ DEVICE_DAYS = _struct(
     ("any_failed", B),
 )
 
+# Stored tests: rows loaded from the fact table have a test id, imported ones their file's.
+STORED_TESTS = _struct(
+    ("test_id", L),
+    ("file_id", L),
+    ("row_no", L),
+    ("site", S),
+    ("equipment_id", S),
+    ("serial", S),
+    ("equipment_type", S),
+    ("employee_id", S),
+    ("technician_name", S),
+    ("section", S),
+    ("shift", S),
+    ("time_tested", TS),
+    ("gas_type", S),
+    ("measured_value", D),
+    ("outcome", S),
+    ("test_date", DT),
+)
+
+IMPORT_AUDIT = _struct(
+    ("file_id", L),
+    ("file_name", S),
+    ("status", S),
+    ("reason", S),
+    ("defaulted_columns", T.ArrayType(S)),
+    ("rows_read", L),
+    ("bad_dates", L),
+    ("duplicates", L),
+    ("rows_imported", L),
+)
+
+QUARANTINE = _struct(("file_id", L), ("row_no", L), ("reason", S), ("cells", T.ArrayType(S)))
+
+SITE_MOVES = _struct(("kind", S), ("row_id", L), ("old_site", S), ("new_site", S))
+
 TABLES: dict[str, T.StructType] = {
     "site_registry": SITE_REGISTRY,
     "sensor_tests": SENSOR_TESTS,

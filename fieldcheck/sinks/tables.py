@@ -54,17 +54,21 @@ def read_device_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEVICE_DAYS).parquet(path).select(*DEVICE_DAYS.fieldNames())
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """UTF-8 CSV with a header; one file in the frame's order when ``single_file``."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+def export_csv(df: DataFrame, path: str) -> None:
+    """UTF-8 CSV of a sorted frame, in numbered parts that follow each other in its order, each with a header.
+
+    Sorting deals the rows out by range, so no task holds a whole long report; a
+    short one is a single part.
+    """
+    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
 def export_site_reports(report: DataFrame, grid_wide: DataFrame, path: str, fmt: str = "csv") -> None:
-    """One report per site with failures, most failed days first, plus the date-by-site grid."""
-    ordered = report.repartition("site").sortWithinPartitions(
-        "site", F.desc("failed_days"), F.asc("equipment_id")
-    )
+    """One report per site with failures, most failed days first, plus the date-by-site grid.
+
+    A site's report is in numbered parts that follow each other in its order.
+    """
+    ordered = report.orderBy("site", F.desc("failed_days"), F.asc("equipment_id"))
     writer = ordered.write.mode("overwrite").partitionBy("site")
     if fmt == "csv":
         writer.option("header", True).csv(f"{path}/reports")

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from fieldcheck.sinks.tables import write_partitioned
 
-_LISTED = "name string, batch string, folder string"
+_LISTED = "name string, batch string, folder string, live boolean"
 
 
 def folder_values(folder: str) -> dict[str, str | None]:
@@ -35,6 +35,22 @@ def folder_values(folder: str) -> dict[str, str | None]:
     return {name: None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for name, value in pairs}
 
 
+def covering_paths(live: set[str], written: set[str], above: str = "") -> list[str]:
+    """The fewest folders that hold all of ``live`` and nothing else of ``written``."""
+    if live == written or not live:
+        return [above] if live else []
+    depth = above.count("/") + 1 if above else 0
+    if any(folder.count("/") < depth for folder in written):
+        return sorted(live)
+    groups: dict[str, tuple[set[str], set[str]]] = {}
+    for folder in written:
+        mine, all_of_them = groups.setdefault("/".join(folder.split("/")[: depth + 1]), (set(), set()))
+        all_of_them.add(folder)
+        if folder in live:
+            mine.add(folder)
+    return [path for prefix, (mine, rest) in sorted(groups.items()) for path in covering_paths(mine, rest, prefix)]
+
+
 class StoredTables:
     """The newest version of a folder of tables, and changes to it that aren't published yet.
 
@@ -43,6 +59,8 @@ class StoredTables:
 
     def __init__(self, spark: SparkSession, path: str, layouts: dict[str, tuple[StructType, list[str]]]) -> None:
         self.spark, self.path, self.layouts = spark, path.rstrip("/"), layouts
+        # All folders of each batch that is in use, to read it by as few paths as possible.
+        self.written: dict[tuple[str, str], set[str]] = {}
         self.published = self._newest()
         self.parts = {name: set(parts) for name, parts in self.published.items()}
 
@@ -64,7 +82,9 @@ class StoredTables:
         complete = [int(p.split("/")[1]) for p, _ in self._list("versions/*/_SUCCESS")]
         if complete:
             for row in self.spark.read.schema(_LISTED).json(f"{self.path}/versions/{max(complete):08d}").collect():
-                parts[row.name].add((row.batch, row.folder))
+                self.written.setdefault((row.name, row.batch), set()).add(row.folder)
+                if row.live:
+                    parts[row.name].add((row.batch, row.folder))
         return parts
 
     def folders(self, name: str, where: Callable[[dict[str, str | None]], bool] = lambda values: True) -> set[str]:
@@ -81,7 +101,10 @@ class StoredTables:
         if not parts:
             return self.spark.createDataFrame([], schema)
         root = f"{self.path}/{name}"
-        paths = [f"{root}/batch={batch}/{folder}".rstrip("/") for batch, folder in sorted(parts)]
+        live: dict[str, set[str]] = {}
+        for batch, folder in parts:
+            live.setdefault(batch, set()).add(folder)
+        paths = [f"{root}/batch={b}/{path}".rstrip("/") for b in sorted(live) for path in covering_paths(live[b], self.written[name, b])]
         return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
 
     def add(self, name: str, rows: DataFrame) -> set[tuple[str, str]]:
@@ -96,6 +119,7 @@ class StoredTables:
             rows.write.parquet(target)
         found = self._list("/".join([name, f"batch={batch}", *("*" for _ in keys)]))
         added = {(batch, "/".join(path.split("/")[2:])) for path, is_folder in found if is_folder}
+        self.written[name, batch] = {folder for _, folder in added}
         self.parts[name] |= added
         return added
 
@@ -119,6 +143,7 @@ class StoredTables:
         if self.parts == self.published:
             return
         version = 1 + max((int(p.split("/")[1]) for p, _ in self._list("versions/*")), default=0)
-        rows = [(name, *part) for name, parts in self.parts.items() for part in sorted(parts)]
+        in_use = {(name, batch) for name, parts in self.parts.items() for batch, _ in parts}
+        rows = [(*key, folder, (key[1], folder) in self.parts[key[0]]) for key in sorted(in_use) for folder in sorted(self.written[key])]
         self.spark.createDataFrame(rows, _LISTED).coalesce(1).write.json(f"{self.path}/versions/{version:08d}")
         self.published = {name: set(parts) for name, parts in self.parts.items()}

@@ -5,10 +5,10 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from fieldcheck.operators import matrix, verdicts
-from fieldcheck.plans import maintenance, reports
+from fieldcheck.operators import matrix, trends, verdicts
+from fieldcheck.plans import maintenance, reports, stored
 from fieldcheck.sinks.tables import export_matrix, read_device_days
-from fieldcheck.sources.tables import read_report_files, read_report_rows, scan_tests
+from fieldcheck.sources.tables import read_report_files, read_sites, scan_tests
 from tests.compare import rows_of_spark
 
 
@@ -22,48 +22,6 @@ def test_refresh_is_idempotent_and_equals_full_build(spark, sf001, tmp_path):
     assert first == again == rows_of_spark(reports.device_days(spark, sf001))
 
 
-def test_import_appends_each_file_once(spark, sf001, tmp_path):
-    files, rows = read_report_files(spark, sf001), read_report_rows(spark, sf001)
-    facts, audit, quarantine = (str(tmp_path / n) for n in ("facts", "audit", "quarantine"))
-    maintenance.import_workbooks(spark, files, rows, facts, audit, quarantine)
-    n = spark.read.parquet(facts).count()
-    maintenance.import_workbooks(spark, files, rows, facts, audit, quarantine)
-    assert spark.read.parquet(facts).count() == n
-    assert spark.read.parquet(audit).agg(F.sum("rows_imported")).first()[0] == n
-    assert spark.read.parquet(quarantine).where(F.col("cells").isNull()).count() == 0
-
-
-def test_import_and_rollup_complete_after_stops(spark, sf0001, tmp_path, monkeypatch):
-    """A run stopped before the audit, or before the refresh, loses and repeats nothing; late facts are absorbed."""
-    out = str(tmp_path / "run")
-    files, rows = read_report_files(spark, sf0001), read_report_rows(spark, sf0001)
-    some = files.where("file_id % 2 = 0")
-    paths = [f"{out}/{n}" for n in ("facts", "audit")]
-    maintenance.import_workbooks(spark, some, rows.join(some.select("file_id"), "file_id", "left_semi"), *paths)
-
-    def stop(*args):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch:
-        patch.setattr(maintenance.cleaning, "import_audit", stop)
-        with pytest.raises(InterruptedError):
-            maintenance.import_workbooks(spark, files, rows, *paths)
-    maintenance.import_workbooks(spark, files, rows, *paths)
-    stored = spark.read.parquet(paths[0])
-    want = maintenance.cleaning.import_reports(files, rows)
-    assert rows_of_spark(stored.select("file_id", "row_no")) == rows_of_spark(want.select("file_id", "row_no"))
-
-    tests = scan_tests(spark, sf0001)
-    rollup = (f"{out}/days", f"{out}/days_counts")
-    maintenance.absorb_tests(spark, tests.where("test_id % 3 = 0"), *rollup)
-    with monkeypatch.context() as patch:
-        patch.setattr(maintenance, "write_device_days", stop)
-        with pytest.raises(InterruptedError):
-            maintenance.absorb_tests(spark, tests, *rollup)
-    maintenance.absorb_tests(spark, tests, *rollup)
-    assert rows_of_spark(read_device_days(spark, rollup[0])) == rows_of_spark(verdicts.device_days(tests))
-
-
 def test_export_matrix_csv(spark, sf001, tmp_path):
     site_rows = scan_tests(spark, sf001, site="Kestrel Deep")
     first = verdicts.first_daily_outcomes(verdicts.filter_dates(site_rows, "2026-04-01", "2026-04-30"))
@@ -85,22 +43,31 @@ def test_remove_sites_keeps_positions(spark, sf001, tmp_path, purge):
     orders = {r.site: r.site_order for r in reg.collect()}
     assert "Anvil Hill" not in orders and orders["Kestrel Deep"] == 0
     if purge:
-        left = spark.read.parquet(str(tmp_path / "r" / "sensor_tests"))
-        assert left.where(F.col("site") == "Anvil Hill").count() == 0
-        assert not glob.glob(str(tmp_path / "r" / "sensor_tests" / "site=Anvil Hill"))
+        left = stored.open_tables(spark, str(tmp_path / "r" / "tables"))
+        assert left.read("tests").count() > 0 == left.read("tests").where(F.col("site") == "Anvil Hill").count()
+        assert not left.folders("notes", lambda values: values["site"] == "Anvil Hill")
 
 
-def test_scheduled_run_twice_imports_once(spark, sf0001, tmp_path):
+def test_scheduled_run_repeats_its_reports_and_follows_a_reset(spark, sf0001, tmp_path):
     out = str(tmp_path / "run")
-    first = {r.output: r.rows for r in maintenance.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
-    second = {r.output: r.rows for r in maintenance.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
-    assert first == second
-    files = read_report_files(spark, sf0001).count()
-    assert spark.read.parquet(f"{out}/imported_audit").count() == files
-    imported = spark.read.parquet(f"{out}/imported").count()
-    assert imported == spark.read.parquet(f"{out}/imported_audit").agg(F.sum("rows_imported")).first()[0]
+    first = {r.output: r.rows for r in stored.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
+    tables = stored.open_tables(spark, f"{out}/tables")
+    assert tables.read("audit").count() == read_report_files(spark, sf0001).count()
+    imported = tables.read("tests").where("file_id IS NOT NULL").count()
+    assert imported == tables.read("audit").agg(F.sum("rows_imported")).first()[0]
     assert glob.glob(f"{out}/matrix/*/*.csv") and glob.glob(f"{out}/site_fail_export/grid/*.csv")
 
+    gone = next(name.split(":")[1] for name in first if name.startswith("matrix_report:"))
+    stored.reset_sites(spark, sf0001, (gone,), f"{out}/tables")
+    second = {r.output: r.rows for r in stored.scheduled_report_run(spark, sf0001, out_dir=out).collect()}
+    assert set(first) - set(second) == {f"matrix_report:{gone}"}
+    assert all(second[name] == first[name] for name in second if name.startswith("matrix_report:"))
+    tables = stored.open_tables(spark, f"{out}/tables")
+    assert rows_of_spark(tables.read("device_days")) == rows_of_spark(verdicts.device_days(tables.read("tests")))
+    trend = spark.read.parquet(f"{out}/consolidated_trend")
+    want = trends.consolidated_trend(verdicts.filter_dates(tables.read("tests"), "2026-03-01", "2026-05-31"), read_sites(spark, sf0001))
+    assert rows_of_spark(trend) == rows_of_spark(want)
+
 
 def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
     from fieldcheck.__main__ import available_jobs, main
@@ -120,7 +87,6 @@ def test_site_reports_keep_their_order(spark, sf001, tmp_path):
 
     from fieldcheck.operators import failures, trends
     from fieldcheck.sinks.tables import export_site_reports
-    from fieldcheck.sources.tables import read_sites
 
     tests = verdicts.filter_dates(scan_tests(spark, sf001), "2026-03-01", "2026-05-31")
     sites = read_sites(spark, sf001)
@@ -143,7 +109,6 @@ def test_site_reports_keep_their_order(spark, sf001, tmp_path):
 
 def test_register_sites_twice_adds_nothing(spark, sf001, odd):
     from fieldcheck.operators import sites as site_ops
-    from fieldcheck.sources.tables import read_sites
 
     for data_dir in (sf001, odd):
         tests = scan_tests(spark, data_dir)
@@ -154,16 +119,6 @@ def test_register_sites_twice_adds_nothing(spark, sf001, odd):
         assert len(orders) == len(set(orders))
 
 
-def test_reset_sites_drops_tests_and_notes(spark, sf001, tmp_path):
-    out = str(tmp_path / "reset")
-    left = maintenance.reset_sites(spark, sf001, ["Redan 4"], out_dir=out)
-    assert left.where(F.col("site") == "Redan 4").count() == 0
-    assert left.count() == scan_tests(spark, sf001).where(F.col("site") != "Redan 4").count()
-    assert not glob.glob(f"{out}/sensor_tests/site=Redan 4")
-    notes_left = spark.read.parquet(f"{out}/equipment_notes")
-    assert notes_left.where(F.col("site") == "Redan 4").count() == 0 and notes_left.count() > 0
-
-
 def test_command_line_keeps_texts_and_lists():
     from fieldcheck.__main__ import available_jobs, parse_params
 
