@@ -35,13 +35,12 @@ def failed_days(tests: DataFrame) -> DataFrame:
 def modal_serial(tests: DataFrame) -> DataFrame:
     """Per site and device, the most frequent non-NULL serial (ties: smallest), '' if none.
 
-    ``mode`` keeps one counter per distinct serial of a device and merges
-    partial buffers across tasks, so a device with many rows is not moved
-    to one task as raw rows.
+    Rows are counted per serial first, by partial aggregation in every task, so
+    only one row per device and serial is left to choose from.
     """
-    return known_devices(tests).groupBy("site", "equipment_id").agg(
-        F.coalesce(F.mode("serial", deterministic=True), F.lit("")).alias("serial")
-    )
+    counts = known_devices(tests).groupBy("site", "equipment_id", "serial").agg(F.count(F.lit(1)).alias("n"))
+    most = F.when(F.col("serial").isNotNull(), F.struct(-F.col("n"), F.col("serial")))
+    return counts.groupBy("site", "equipment_id").agg(F.coalesce(F.min_by("serial", most), F.lit("")).alias("serial"))
 
 
 def site_fail_report(tests: DataFrame) -> DataFrame:

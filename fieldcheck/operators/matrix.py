@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import format_date, numeric_key, percent_text
 from fieldcheck.operators.ranking import global_row_number
+from fieldcheck.operators.verdicts import known_devices
 from fieldcheck.session import shared_dir
 
 METRIC_ROWS = ["Total Failures", "Failure Rate", "Availability"]
@@ -179,13 +180,20 @@ def matrix_wide(report: DataFrame) -> DataFrame:
     )
 
 
+def row_labels(tests: DataFrame) -> DataFrame:
+    """``row_kind`` and ``row_label`` of the matrix rows over one site's tests, without working out any cell."""
+    devices = known_devices(tests).select("equipment_id").distinct()
+    metrics = devices.limit(1).select(F.lit("metric").alias("row_kind"), F.explode(F.array(*map(F.lit, METRIC_ROWS))).alias("row_label"))
+    return devices.select(F.lit("device").alias("row_kind"), F.col("equipment_id").alias("row_label")).unionByName(metrics)
+
+
 def search_matrix(report: DataFrame, pattern: str) -> DataFrame:
     """Matrix rows whose lower-cased device id contains a regex match; metric rows always kept.
 
     The pattern is trimmed and lower-cased; a blank pattern keeps every row.
     """
     p = (pattern or "").strip().lower()
-    rows = report.select("row_order", "row_kind", "row_label").distinct()
+    rows = report.select("row_kind", "row_label").distinct()
     if not p:
         return rows
     keep = (F.col("row_kind") == "metric") | F.lower("row_label").rlike(p)

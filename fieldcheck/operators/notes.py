@@ -78,14 +78,8 @@ def search_noted_equipment(notes: DataFrame, text: str) -> DataFrame:
         F.count(F.lit(1)).alias("note_count"), F.max("created_date").alias("last_note")
     )
     match = F.lower("equipment_id").contains(F.lit(needle))
-    per_site = Window.partitionBy("site")
-    flagged = summary.select(
-        "*",
-        match.alias("match"),
-        F.count_if(match).over(per_site).alias("shown"),
-        F.count(F.lit(1)).over(per_site).alias("total"),
-    )
-    return flagged.where("match").select(
+    counts = summary.groupBy("site").agg(F.count_if(match).alias("shown"), F.count(F.lit(1)).alias("total"))
+    return summary.where(match).join(counts, "site").select(
         "site", "equipment_id", "note_count", "last_note", "shown", "total"
     )
 
@@ -116,13 +110,13 @@ def add_notes(requests: DataFrame) -> DataFrame:
 def latest_matching_notes(notes: DataFrame, requests: DataFrame) -> DataFrame:
     """For each delete request, the newest stored note with the same site, device and text.
 
-    Notes are first reduced to their newest per key, so the join sees one
-    candidate per request whatever the number of repeated notes.
+    Only notes with a requested key are aggregated, to their newest per key, so
+    the join sees one candidate per request whatever the number of repeated notes.
     """
-    newest = notes.groupBy(*NOTE_KEY).agg(
+    deletes = requests.where(F.col("action") == "delete").select("request_id", *NOTE_KEY)
+    newest = notes.join(deletes.select(*NOTE_KEY), NOTE_KEY, "left_semi").groupBy(*NOTE_KEY).agg(
         F.max(F.struct("created_date", "note_id")).alias("newest")
     )
-    deletes = requests.where(F.col("action") == "delete").select("request_id", *NOTE_KEY)
     joined = deletes.join(newest, NOTE_KEY, "inner")
     return joined.select("request_id", "newest.note_id", "newest.created_date")
 

@@ -75,19 +75,18 @@ def device_days(tests: DataFrame) -> DataFrame:
         "site",
         "equipment_id",
         "test_date",
-        floor_time("time_tested").alias("minute"),
+        "time_tested",
         is_fail("outcome").alias("fail"),
     )
+    # Only the two earliest times of a device-day are floored to the minute, not every row's.
     agg = rows.groupBy(*DEVICE_DAY_KEY).agg(
-        F.min("minute").alias("first_minute"),
-        F.min(F.when(F.col("fail"), F.col("minute"))).alias("first_fail_minute"),
+        F.min("time_tested").alias("first_time"),
+        F.min(F.when(F.col("fail"), F.col("time_tested"))).alias("first_fail_time"),
         F.bool_or("fail").alias("any_failed"),
     )
     return agg.select(
         *DEVICE_DAY_KEY,
-        F.coalesce(F.col("first_fail_minute") == F.col("first_minute"), F.lit(False)).alias(
-            "first_failed"
-        ),
+        F.coalesce(floor_time("first_fail_time") == floor_time("first_time"), F.lit(False)).alias("first_failed"),
         "any_failed",
     )
 

@@ -178,8 +178,10 @@ def _first_days(spark: SparkSession, data_dir: str, site: str, start: str, end:
 
 
 def status_matrix(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
-    days = _first_days(spark, data_dir, site, start, end)
-    return matrix.status_matrix(days, matrix.tested_dates(days))
+    tests = _site_tests(spark, data_dir, site, start, end)
+    # The dates alone don't need the verdicts.
+    dates = sorted(r.test_date for r in verdicts.known_devices(tests).select("test_date").distinct().collect())
+    return matrix.status_matrix(verdicts.first_daily_outcomes(tests), dates)
 
 
 def first_test_failures(spark: SparkSession, data_dir: str, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
@@ -201,13 +203,13 @@ def sort_report(spark: SparkSession, data_dir: str, column: str = matrix.FAILED_
 
 def search_matrix(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_MATRIX_PATTERN) -> DataFrame:
     matrix.check_pattern(spark, pattern)
-    return matrix.search_matrix(matrix_report(spark, data_dir), pattern).select("row_kind", "row_label")
+    return matrix.search_matrix(matrix.row_labels(_site_tests(spark, data_dir, DEFAULT_SITE, MONTH_START, MONTH_END)), pattern)
 
 
 def tag_rows(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_MATRIX_PATTERN, site: str = DEFAULT_SITE) -> DataFrame:
     matrix.check_pattern(spark, pattern)
     noted = read_notes(spark, data_dir).where(F.col("site") == site)
-    return matrix.tag_rows(matrix_report(spark, data_dir, site), noted, pattern)
+    return matrix.tag_rows(matrix.row_labels(_site_tests(spark, data_dir, site, MONTH_START, MONTH_END)), noted, pattern)
 
 
 # Profiles and activity ---------------------------------------------------
