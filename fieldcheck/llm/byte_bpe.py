@@ -30,7 +30,7 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words whose ids a Python worker remembers, and the longest word it remembers.
-MEMO_WORDS = 800_000
+MEMO_WORDS = 250_000
 MEMO_LENGTH = 64
 
 _WHITE_RUN = re.compile(r"\s ")
@@ -175,21 +175,51 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]):
     return encode
 
 
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A column function from packed token ids to the bytes they stand for."""
+def token_list(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token, by its id."""
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    shared = spark.sparkContext.broadcast(tokens)
+    return tokens
+
+
+def decode_ids(packed: bytes | None, tokens: list[bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())) if packed else b""
+
+
+def decoder(spark: SparkSession, ranks: dict[bytes, int]):
+    """A column function from packed token ids to the bytes they stand for."""
+    shared = spark.sparkContext.broadcast(token_list(ranks))
 
     @F.pandas_udf(BinaryType())
     def decode(ids: pd.Series) -> pd.Series:
-        token = shared.value.__getitem__
-        return pd.Series([b"".join(map(token, np.frombuffer(x, "<u4").tolist())) if x else b"" for x in ids], dtype=object)
+        return pd.Series([decode_ids(x, shared.value) for x in ids], dtype=object)
 
     return decode
 
 
+def add_round_trip(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Add each text's packed token ids and the bytes that these decode to.
+
+    Both come from the same Python worker, so there is one vocabulary in memory for
+    each task.  Null and empty texts have no ids and no bytes; repeated rows have the
+    same ones.  Columns of those names are replaced.
+    """
+    shared = df.sparkSession.sparkContext.broadcast((ranks, []))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def convert(texts: pd.Series) -> pd.DataFrame:
+        table, kept = shared.value
+        if not kept:
+            kept += [TextEncoder(table), token_list(table)]
+        packed = [kept[0].encode(t) if t else b"" for t in texts]
+        return pd.DataFrame({"ids": packed, "decoded": [decode_ids(x, kept[1]) for x in packed]})
+
+    both = df.withColumn("_coded", convert(F.col(text).cast("string")))
+    return both.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
+
+
 def add_token_ids(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the packed token ids of each row's whole text; a column of that name is replaced."""
     encoded = encoder(df.sparkSession, ranks)(F.col(text).cast("string"))

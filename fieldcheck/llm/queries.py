@@ -72,12 +72,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.add_token_ids(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    encoded = byte_bpe.add_round_trip(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return encoded.select(
         "doc_id",
         byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoder(spark, ranks)("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

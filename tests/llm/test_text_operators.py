@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fieldcheck.llm import byte_bpe, decontamination, lm_scoring, quality, sharding, simhash, token_files, toxicity, url_rules, warc
+from fieldcheck.llm import byte_bpe, decontamination, lm_scoring, quality, queries, sharding, simhash, token_files, toxicity, url_rules, warc
 from fieldcheck.operators.components import connected_components
 
 TEXTS = [
@@ -79,6 +79,19 @@ def test_decoding_gives_the_text_back(spark, texts):
         assert bytes(r.back) == (r.text or "").encode()
 
 
+def test_round_trip_of_documents_matches_the_tokenizer_library(spark, sf001, texts):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = {r.doc_id: r for r in queries.token_digests(spark, sf001).collect()}
+    documents = queries.table(spark, sf001, "documents").collect()
+    assert len(found) == len(documents)
+    for r in documents:
+        ids = library.encode_ordinary(r.text or "")
+        assert (found[r.doc_id].n_tokens, found[r.doc_id].ids_sha256) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
+        assert found[r.doc_id].decoded_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest()
+    assert byte_bpe.add_round_trip(texts.limit(0), ranks).count() == 0
+
+
 def test_encoded_documents_decode_to_their_text(spark, texts):
     rows = corpus_pipeline.encode_texts(spark, texts.where("doc_id > 0"), "").collect()
     assert rows and all(r.decoded_sha256 == hashlib.sha256(TEXTS[r.doc_id].encode()).hexdigest() for r in rows)
