@@ -52,9 +52,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian 32-bit integers, and the digest of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.add_token_ids(docs.select("doc_id", "text"), ranks)
-    decoded = byte_bpe.decoder(spark, ranks)("token_ids")
-    return encoded.select("doc_id", byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"), "token_ids", F.sha2(decoded, 256).alias("decoded_sha256"))
+    coded = byte_bpe.add_round_trip(docs.select("doc_id", "text"), ranks)
+    return coded.select("doc_id", byte_bpe.token_count(F.col("token_ids")).alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from fieldcheck.llm.frames import join_spread
 from fieldcheck.operators.components import connected_components
 from fieldcheck.portable import ship_by_value
 from fieldcheck.session import shared_dir
@@ -147,7 +148,8 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", id: str = "doc_id")
     rows = df.select(df[id].alias("id"), fingerprint(df[text].cast("string")).alias("fingerprint")).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
     component = connected_components(fingerprint_links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
-    named = prints.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = prints.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = named.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+    # One group may hold a large part of all rows, or of all fingerprints.
+    groups = join_spread(named, smallest, "component").select("fingerprint", "component_id").checkpoint()
+    return join_spread(rows, groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")

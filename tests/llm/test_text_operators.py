@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -118,6 +119,22 @@ def test_near_duplicate_groups(texts):
     assert simhash.near_duplicate_groups(texts.limit(0)).count() == 0
 
 
+def test_fingerprints_match_a_plain_implementation(spark, sf001, texts):
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    documents = {r.doc_id: r.text for r in queries.table(spark, sf001, "documents").where("length(text) < 3000").collect()}
+    found = {r.doc_id: r for r in queries.near_duplicates(spark, sf001).collect()}
+    assert all(found[i].fingerprint == f"{plain(t):016x}" for i, t in documents.items())
+    # One group of copies that holds most of the rows.
+    hot = spark.range(3000).selectExpr("id AS doc_id", "if(id % 5 = 0, concat('w', id, ' x', id, ' y', id, ' z', id), 'the same few words again') AS text")
+    rows = simhash.near_duplicate_groups(hot).collect()
+    assert len(rows) == 3000 and {r.component_id for r in rows if r.doc_id % 5} == {1}
+
+
 def test_one_document_of_each_near_duplicate_group_stays(spark):
     words = [" ".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for k in range(5)]
     rows = [(None, words[0]), (None, words[1]), (None, words[1]), (7, words[2]), (7, words[2]), (None, words[3]), (9, words[3]), (8, words[3]), (7, words[4])]
