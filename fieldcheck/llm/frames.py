@@ -22,20 +22,6 @@ def empty_if_null(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def join_spread(rows: DataFrame, facts: DataFrame, key: str, share: int = 1000) -> DataFrame:
-    """Inner join of many rows with one fact row per key, also where few keys hold most rows.
-
-    Fewer than ``share`` keys can each hold more than one in ``share`` of the rows, so
-    their facts are broadcast and their rows stay where they are.  Both frames are
-    read more than once and should be stored.
-    """
-    limit = rows.count() / share
-    hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(key)
-    common = F.broadcast(facts.join(F.broadcast(hot), key, "left_semi"))
-    rest = rows.join(F.broadcast(hot), key, "left_anti")
-    return rows.join(common, key).unionByName(rest.join(facts, key))
-
-
 def task_slices(df: DataFrame, per_task: int = 4) -> int:
     """How many slices spread rows evenly over the session's shuffle partitions."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * per_task
