@@ -49,8 +49,9 @@ def global_row_number(df: DataFrame, order: list[str], name: str, partition_by:
     sliced = df.withColumn(_KEYS, keys).withColumn(_POINTS, points.scalar()).withColumn(_SLICE, F.size(earlier)).drop(_KEYS, _POINTS)
     counts = sliced.groupBy(*groups, _SLICE).agg(F.count(F.lit(1)).alias("n"))
     running = F.sum("n").over(Window.partitionBy(*groups).orderBy(_SLICE)) - F.col("n")
-    bases = counts.select(*(F.col(g).alias(f"__{g}") for g in groups), F.col(_SLICE).alias("__of"), running.alias(_BASE))
-    same = reduce(lambda a, b: a & b, (F.col(g).eqNullSafe(F.col(f"__{g}")) for g in groups), F.col(_SLICE) == F.col("__of"))
+    # The starts are looked up by group and slice: one entry for each, whatever the number of rows.
+    slice_key = F.to_json(F.struct(*groups, _SLICE))
+    starts = counts.select(F.struct(slice_key, running).alias(_BASE)).agg(F.map_from_entries(F.collect_list(_BASE)))
     place = F.row_number().over(Window.partitionBy(*groups, _SLICE).orderBy(*map(_sort_key, order)))
-    numbered = sliced.withColumn(name, place).join(bases, same)
-    return numbered.withColumn(name, (F.col(name) + F.col(_BASE)).cast("int")).drop(_SLICE, _BASE, "__of", *(f"__{g}" for g in groups))
+    numbered = sliced.withColumn(name, place).withColumn(_BASE, starts.scalar())
+    return numbered.withColumn(name, (F.col(name) + F.element_at(_BASE, slice_key)).cast("int")).drop(_SLICE, _BASE)
