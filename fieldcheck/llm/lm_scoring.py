@@ -1,20 +1,26 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-The model predicts a token from the three before it.  Each token that occurs often
-enough to learn from has vectors of its own, so the vocabulary grows with the
-corpus; the rarer ones share one entry, within which a token has its smoothed share
-of the corpus counts.  Entries are grouped by frequency, and a probability is that
-of the group times that of the entry within its group, both normalised.  Groups
-hold few frequent or many rare entries, which keeps the scores per token far below
-the size of the vocabulary.  Tasks train on their share of the texts with
-noise-contrastive estimation, from one common start, and what they learnt of each
-vector is averaged.
+The model predicts a token from the three before it.  It has the same size for
+every corpus: the ``OWN`` most frequent tokens have an entry, and so vectors, of
+their own, and the others are spread by hash over ``SHARED`` entries.  Within a
+shared entry a token has its smoothed share of the corpus counts, which stay in a
+table and are joined, so every token of the corpus keeps its own probability.
+
+Entries are grouped by frequency, and a probability is that of the group times that
+of the entry within its group, both normalised.  Groups hold few frequent or many
+rare entries, which keeps the scores per token far below the number of entries.
+Tasks train on their share of the texts with noise-contrastive estimation, from one
+common start, and what they learnt of each vector is averaged.
+
+Without texts to learn from, every token is equally likely.  Repeated rows are
+learnt from and scored one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,14 +33,17 @@ from fieldcheck.session import scratch_path, shared_dir
 
 ship_by_value(__name__)
 
-# Tokens seen less often share an entry; a few occurrences don't teach a vector.
-MIN_COUNT = 5
+# Tokens with an entry of their own, and entries that the others share.
+OWN = 1 << 16
+SHARED = 1 << 12
 CONTEXT = 3
-WIDTH = 16
+WIDTH = 15
 # Noise groups for each batch, and noise entries for each token within its group.
 NOISE = 64
-NOISE_WITHIN = 4
-BATCH = 2048
+NOISE_WITHIN = 2
+BATCH = 4096
+# Tokens whose scores of all groups, or of all entries of a group, are held at once.
+SCORED = 512
 # Tokens that are scored together.
 RUN = 1 << 17
 RATE = 0.1
@@ -91,15 +100,15 @@ class Network:
     def log_probabilities(self, contexts: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Natural logarithm of each entry's probability after its context."""
         mixed, group, out = self.mix(contexts), self.group[entries], np.empty(len(entries))
-        for a in range(0, len(entries), BATCH):
-            part = slice(a, a + BATCH)
+        for a in range(0, len(entries), SCORED):
+            part = slice(a, a + SCORED)
             out[part] = _log_share(mixed[part], self.group_target, group[part])
         order = np.argsort(group)
         limits = np.append(0, np.cumsum(np.bincount(group, minlength=len(self.first))))
         for g in np.flatnonzero(np.diff(limits)):
             within = self.target[self.first[g] : self.first[g] + self.sizes[g]]
-            for a in range(limits[g], limits[g + 1], BATCH):
-                part = order[a : min(a + BATCH, limits[g + 1])]
+            for a in range(limits[g], limits[g + 1], SCORED):
+                part = order[a : min(a + SCORED, limits[g + 1])]
                 out[part] += _log_share(mixed.take(part, 0), within, entries[part] - self.first[g])
         return out
 
@@ -150,8 +159,10 @@ class Learner:
 
     def move(self, index: np.ndarray, steps: np.ndarray) -> None:
         """Move rows by the sums of their steps."""
-        found, place = np.unique(index, return_inverse=True)
-        total = np.stack([np.bincount(place, column) for column in steps.T], 1).astype("f4")
+        order = np.argsort(index)
+        sorted_index = index[order]
+        first = np.flatnonzero(np.diff(sorted_index, prepend=-1))
+        found, total = sorted_index[first], np.add.reduceat(steps.take(order, 0), first, axis=0)
         self.sums[found] += np.einsum("nw,nw->n", total, total) / total.shape[1]
         self.steps[found] += 1
         self.network.rows[found] += RATE * total / np.sqrt(self.sums[found] + 1e-8)[:, None]
@@ -184,30 +195,52 @@ def contexts_of(classes: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray
 
 
 @dataclass
-class LanguageModel:
-    """Corpus counts and a trained network.
+class Entries:
+    """Where each token stands in the network, and the entries' smoothed counts, the largest first."""
 
-    ``entries`` are the places of the tokens with vectors of their own and of None,
-    the entry that all others share; ``sizes`` are the entries' smoothed counts.
-    """
+    own: dict[bytes, int]
+    shared: list[int]
+    sizes: np.ndarray
+
+    @property
+    def end(self) -> int:
+        return self.own[END.encode()]
+
+    def places(self, words: list[bytes]) -> list[int]:
+        own, shared = self.own, self.shared
+        return [own[w] if w in own else shared[crc32(w) % len(shared)] for w in words]
+
+
+@dataclass
+class LanguageModel:
+    """Corpus counts and a trained network."""
 
     counts: DataFrame
     tokens: int
     distinct: int
-    entries: dict[bytes | None, int]
-    sizes: np.ndarray
+    entries: Entries
     network: Network
 
 
-def _entries(counts: DataFrame, whole: int) -> tuple[dict[bytes | None, int], np.ndarray]:
-    """Places and smoothed counts of the entries, the most frequent first."""
-    own = counts.where((F.col("n") >= MIN_COUNT) | (F.col("token") == END)).select(F.encode("token", "UTF-8").alias("token"), "n").toArrow()
+def choose_entries(counts: DataFrame) -> Entries:
+    """Own entries for the most frequent tokens and the end, shared ones for all others."""
+    end = F.col("token") == END
+    frequent = counts.orderBy(end.desc(), F.col("n").desc(), "token").limit(OWN)
+    own = frequent.select(F.encode("token", "UTF-8").alias("token"), "n").toArrow()
     names, sizes = own["token"].to_pylist(), own["n"].to_numpy() + 1
     if END.encode() not in names:
         names, sizes = [*names, END.encode()], np.append(sizes, 1)
-    names, sizes = [*names, None], np.append(sizes, max(1, whole - sizes.sum()))
-    order = sorted(range(len(names)), key=lambda k: (-sizes[k], names[k] or b""))
-    return {names[k]: place for place, k in enumerate(order)}, sizes[order]
+    # Every shared entry has room for one token that the corpus lacks.
+    shared, bucket = np.ones(SHARED, "i8"), F.crc32(F.encode("token", "UTF-8")) % SHARED
+    smoothed = (F.col("n") + 1).alias("n")
+    everything = counts.groupBy(bucket.alias("bucket")).agg(F.sum(smoothed).alias("n")).toArrow()
+    shared[everything["bucket"].to_numpy()] += everything["n"].to_numpy()
+    np.subtract.at(shared, [crc32(name) % SHARED for name, size in zip(names, sizes, strict=True) if size > 1], sizes[sizes > 1])
+    sizes = np.concatenate([sizes, shared])
+    order = np.argsort(-sizes, kind="stable")
+    place = np.empty(len(order), "i8")
+    place[order] = np.arange(len(order))
+    return Entries(dict(zip(names, place.tolist(), strict=False)), place[len(names) :].tolist(), sizes[order])
 
 
 def train(texts: DataFrame, text: str = "text") -> LanguageModel:
@@ -217,8 +250,8 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     count_tokens(texts, text).write.parquet(kept)
     counts = spark.read.schema("token string, n bigint").parquet(kept)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    entries, sizes = _entries(counts, tokens + distinct + 1)
-    shares = sizes / sizes.sum()
+    entries = choose_entries(counts)
+    shares = entries.sizes / entries.sizes.sum()
     shared = spark.sparkContext.broadcast((entries, shares))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,7 +260,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
             entries, shares = shared.value
             learner = learner or Learner(Network(shares))
             for _, ids, starts in entry_runs(batch["text"], entries):
-                contexts, order = contexts_of(ids, starts, entries[END.encode()]), learner.random.permutation(len(ids))
+                contexts, order = contexts_of(ids, starts, entries.end), learner.random.permutation(len(ids))
                 for a in range(0, len(ids), BATCH):
                     part = order[a : a + BATCH]
                     learner.learn(contexts[part], ids[part])
@@ -241,7 +274,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     network = Network(shares)
     for rows, values in zip(means["rows"], means["values"], strict=True):
         network.rows[np.frombuffer(rows.as_py(), "i4")] = np.frombuffer(values.as_py(), "f4").reshape(-1, WIDTH + 1)
-    return LanguageModel(counts, tokens, distinct, entries, sizes, network)
+    return LanguageModel(counts, tokens, distinct, entries, network)
 
 
 def _average(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,13 +295,13 @@ def _packed(block: int, rows: np.ndarray, steps: np.ndarray, values: np.ndarray)
     return pd.DataFrame({"block": [block], "rows": [rows.astype("i4").tobytes()], "steps": [steps.astype("i4").tobytes()], "values": [values.astype("f4").tobytes()]})
 
 
-def entry_runs(texts: pd.Series, entries: dict[bytes | None, int]) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
+def entry_runs(texts: pd.Series, entries: Entries) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``RUN`` tokens: their words, the words' entries, and where each text starts."""
-    other, run, ids, starts = entries[None], [], [], [0]
+    run, ids, starts = [], [], [0]
     for text in texts:
         words = words_of(text)
         run.append(words)
-        ids += [entries.get(w, other) for w in words]
+        ids += entries.places(words)
         starts.append(len(ids))
         if len(ids) >= RUN:
             yield run, np.array(ids), np.array(starts)
@@ -282,23 +315,23 @@ PARTS = "n_tokens bigint, n_counted bigint, counted double, network double, rare
 
 
 def _scorer(df: DataFrame, model: LanguageModel):
-    """Per text: sums over tokens with an entry of their own, over the network's entries, and the tokens to look up."""
-    shared = df.sparkSession.sparkContext.broadcast((model.entries, model.sizes, model.network))
+    """Per text: sums over tokens with an entry of their own, over all tokens' entries, and the tokens whose counts are still missing."""
+    shared = df.sparkSession.sparkContext.broadcast((model.entries, model.network))
 
     @F.pandas_udf(PARTS)
     def score(texts: pd.Series) -> pd.DataFrame:
-        entries, sizes, network = shared.value
-        other, end, logarithm, rows = entries[None], entries[END.encode()], np.log10(sizes), []
+        entries, network = shared.value
+        logarithm, is_shared, rows = np.log10(entries.sizes), np.zeros(len(entries.sizes), "?"), []
+        is_shared[entries.shared] = True
         for run, ids, starts in entry_runs(texts, entries):
-            logs = network.log_probabilities(contexts_of(ids, starts, end), ids) / np.log(10)
-            own = ids != other
-            counted = np.where(own, logarithm[ids], 0)
+            own, sizes = ~is_shared[ids], logarithm[ids]
+            logs = network.log_probabilities(contexts_of(ids, starts, entries.end), ids) / np.log(10)
             # An entry of size one is that of an end token that no text had.
-            seen = np.add.reduceat(own & (sizes[ids] > 1), starts[:-1], dtype="i8")
-            sums = [np.add.reduceat(x, starts[:-1]) for x in (counted, logs)]
+            seen = np.add.reduceat(own & (sizes > 0), starts[:-1], dtype="i8")
+            counted, scored = (np.add.reduceat(x, starts[:-1]) for x in (np.where(own, sizes, 0), np.where(own, logs, logs - sizes)))
             for k, words in enumerate(run):
                 rare = [words[i].decode() for i in np.flatnonzero(~own[starts[k] : starts[k + 1]])]
-                rows.append((len(words), seen[k], sums[0][k], sums[1][k], rare))
+                rows.append((len(words), seen[k], counted[k], scored[k], rare))
         return pd.DataFrame(rows, columns=["n_tokens", "n_counted", "counted", "network", "rare"])
 
     return score
@@ -312,7 +345,7 @@ def score_texts(df: DataFrame, model: LanguageModel, text: str = "text", id: str
     """
     spark = df.sparkSession
     shared_dir(spark)
-    whole, rest = model.tokens + model.distinct + 1, int(model.sizes[model.entries[None]])
+    whole = model.tokens + model.distinct + 1
     kept = scratch_path(spark, "text-scores")
     body = df[text].cast("string")
     scored = df.select(df[id].alias("id"), F.xxhash64(df[id], body).alias("row"), _scorer(df, model)(body).alias("s"))
@@ -334,6 +367,6 @@ def score_texts(df: DataFrame, model: LanguageModel, text: str = "text", id: str
             "n_tokens",
             (F.col("n_counted") + F.coalesce(F.round(F.col("known") * rare), F.lit(0))).cast("long").alias("n_known"),
             (F.col("counted") + found - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
-            (F.col("network") + found - rare * float(np.log10(rest))).alias("score"),
+            (F.col("network") + found).alias("score"),
         )
     )

@@ -189,7 +189,9 @@ def test_model_tells_infrequent_words_apart_by_context(spark):
     assert sum(scores[k] > scores[300 + k] for k in range(300)) > 270
 
 
-def test_unigram_scores(texts):
+@pytest.mark.parametrize("own", [lm_scoring.OWN, 5])
+def test_unigram_scores(texts, monkeypatch, own):
+    monkeypatch.setattr(lm_scoring, "OWN", own)
     model = lm_scoring.train(texts)
     counts = collections.Counter(w for r in texts.collect() for w in lm_scoring.words_of(r.text))
     whole = sum(counts.values()) + len(counts) + 1
@@ -200,6 +202,34 @@ def test_unigram_scores(texts):
         assert rows[i].base_score == pytest.approx(sum(np.log10((counts[w] + 1) / whole) for w in words))
 
 
+def test_tokens_of_a_shared_entry_divide_its_probability(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "OWN", 3)
+    monkeypatch.setattr(lm_scoring, "SHARED", 2)
+    words = [f"w{k}" for k in range(20)]
+    model = lm_scoring.train(spark.createDataFrame([(k, " ".join(words[k:])) for k in range(20)], "doc_id bigint, text string"))
+    scored = lm_scoring.score_texts(spark.createDataFrame([(k, w) for k, w in enumerate([*words, ""])], "doc_id bigint, text string"), model)
+    end, start = model.entries.end, [model.entries.end] * lm_scoring.CONTEXT
+    total = 0
+    for r in scored.collect():
+        place = model.entries.places(lm_scoring.words_of(words[r.doc_id]))[0] if r.doc_id < 20 else None
+        after = start if place is None else [place, *start[1:]]
+        total += 10 ** (r.score - model.network.log_probabilities(np.array([after]), np.array([end]))[0] / np.log(10)) if place is not None else 10**r.score
+    # What is missing to one is kept for tokens that the texts lack.
+    assert 0.9 < total < 1
+
+
+def test_held_out_documents_are_likelier_than_by_counts_alone(spark, sf001):
+    rows = queries.text_log_probabilities(spark, sf001).where("held_out")
+    score, base = rows.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+    assert score > base + 0.05
+
+
+def test_empty_tables_have_no_scores(texts):
+    model = lm_scoring.train(texts.limit(0))
+    assert lm_scoring.score_texts(texts.limit(0), model).count() == 0
+    assert all(r.n_known == 0 and np.isfinite(r.score) for r in lm_scoring.score_texts(texts, model).collect())
+
+
 def test_archives_round_trip(spark, tmp_path):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\n12345\r\n\r\n"  # made up to look like a record
     big = fake * 30
