@@ -49,8 +49,9 @@ def judge_urls(df: DataFrame, rules: DataFrame, url: str = "url", default: str =
     The rule with the most characters in host and path together wins; among
     equally long ones that with the longer host.  A rule given twice counts once,
     and as ``block`` if the two verdicts differ.  Without a rule, ``rule`` is null
-    and the verdict is ``default``; this holds for null URLs too.  Columns of
-    ``df`` with one of the four names are replaced.
+    and the verdict is ``default``; this holds for null URLs too.  Work and memory
+    for a URL grow in proportion to its length.  Columns of ``df`` with one of the
+    four names are replaced.
     """
     names = [c for c in df.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     rows = df.select(*(df[c] for c in names), url_host(df[url]).alias("host"), url_path(df[url]).alias("path"))
@@ -64,13 +65,18 @@ def judge_urls(df: DataFrame, rules: DataFrame, url: str = "url", default: str =
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning rule of each distinct (host, path) that any rule fits."""
     slices = task_slices(urls)
-    labels = F.reverse(F.split("host", r"\."))
+    # No rule fits a suffix with more labels than any rule's host, or needs more of a key than the longest rule:
+    # keys end there, however long the host and the path of a URL are.
+    host, path = F.coalesce("host", F.lit("")), F.coalesce("path", F.lit(""))
+    most_labels = rules.select(F.coalesce(F.max(F.size(F.split(host, r"\."))), F.lit(1))).scalar()
+    longest = rules.select(F.coalesce(F.max(F.length(host) + F.length(path) + 1), F.lit(1))).scalar()
+    labels = F.slice(F.reverse(F.split("host", r"\.")), F.lit(1), most_labels)
     # One key for each host suffix, because a rule's host may be any of them.
     keys = (
         urls.withColumn("slice", F.pmod(F.xxhash64("host", "path"), F.lit(slices)).cast("int"))
         .withColumn("labels", labels)
         .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("labels"))))
-        .select("slice", "host", "path", _key(F.array_join(F.slice("labels", F.lit(1), F.col("depth")), "."), F.col("path")).alias("key"))
+        .select("slice", "host", "path", _key(F.array_join(F.slice("labels", F.lit(1), F.col("depth")), "."), F.col("path")).substr(F.lit(1), longest).alias("key"))
     )
     starts = rule_stacks(rules).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     events = keys.withColumn("stack", F.lit(None).cast(starts.schema["stack"].dataType)).unionByName(

@@ -44,6 +44,15 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.rule_frame(spark, rules)).count() == 0
 
 
+def test_url_with_very_many_labels(spark):
+    rules = url_rules.rule_frame(spark, [("com", "/", "allow"), ("a.b.com", "/en/", "block"), ("b.com", "", "allow")])
+    hosts = ["a." * 40_000 + "b.com", "a." * 40_000 + "c.com", "b" * 80_000 + ".com", "x." * 40_000 + "org"]
+    pages = spark.createDataFrame([(k, f"http://{host}/en/{'y' * 50_000}") for k, host in enumerate(hosts)], "page_id int, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {0: ("a.b.com/en/", "block"), 1: ("com/", "allow"), 2: ("com/", "allow"), 3: (None, "allow")}
+    assert url_rules.judge_urls(pages, rules.limit(0)).where("rule IS NULL").count() == len(hosts)
+
+
 def test_quality_counts(texts):
     for r in quality.judge_quality(texts.where("doc_id IS NOT NULL")).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
