@@ -165,7 +165,9 @@ class Learner:
         found, total = sorted_index[first], np.add.reduceat(steps.take(order, 0), first, axis=0)
         self.sums[found] += np.einsum("nw,nw->n", total, total) / total.shape[1]
         self.steps[found] += 1
-        self.network.rows[found] += RATE * total / np.sqrt(self.sums[found] + 1e-8)[:, None]
+        total *= (RATE / np.sqrt(self.sums[found] + 1e-8))[:, None]
+        total += self.network.rows.take(found, 0)
+        self.network.rows[found] = total
 
     def learnt(self) -> Iterator[pd.DataFrame]:
         """The rows that were moved, in blocks."""
@@ -176,7 +178,10 @@ class Learner:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    out = np.clip(x, -30, 30)
+    np.exp(np.negative(out, out=out), out=out)
+    out += 1
+    return np.reciprocal(out, out=out)
 
 
 def words_of(text: str | None) -> list[bytes]:
