@@ -218,6 +218,13 @@ def test_sound_workbooks_are_decoded_with_the_text_columns_of_their_files(spark)
     assert got == [("one", 2, ["x", "y"], None), ("one", 3, ["z", None], None), ("three", 0, None, "unreadable: BadZipFile"), ("two", 0, None, None)]
 
 
+def test_folders_of_workbooks_are_read_with_their_file_names(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(row(1, "a") + row(2, "x")))
+    (tmp_path / "b.xls").write_bytes(b"not a workbook")
+    got = sorted((r.file_name, r.row_no, r.cells, r.error) for r in workbooks.read_workbooks(spark, str(tmp_path)).collect())
+    assert got == [("a.xlsx", 2, ["x"], None), ("b.xls", None, None, "unreadable: BadZipFile")]
+
+
 def test_time_formats(spark):
     texts = ["2026-03-01 06:00:05.25", "1/2/2026 7:05", "01.02.2026", "2026-02-30 00:00:00", "2026-03-01T06:00:05", "x2026-03-01T06:00:05", None]
     formats = {"yyyy-MM-dd HH:mm:ss[.S]": {0: "2026-03-01 06:00:05"}, "d/M/yyyy H:mm": {1: "2026-02-01 07:05:00"},
