@@ -28,6 +28,15 @@ CONTENT_COLUMNS = [
 ]
 
 
+def copies_together(tests: DataFrame) -> DataFrame:
+    """Bring copies of a row into one partition, so that grouping by content needs no further shuffle.
+
+    Few rows have copies.  Grouping them before the shuffle too would keep
+    nearly every row of a task's input in memory and save nothing.
+    """
+    return tests.repartition("source_file", "source_row", "time_tested", "equipment_id")
+
+
 def serial_changes(tests: DataFrame) -> DataFrame:
     """Per device recorded under two or more serials at a site: when each serial was seen.
 
@@ -65,7 +74,7 @@ def repeated_imports(tests: DataFrame) -> DataFrame:
 
     Grouping treats NULLs as equal, as the rule requires.
     """
-    agg = tests.groupBy(*CONTENT_COLUMNS).agg(
+    agg = copies_together(tests).groupBy(*CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("test_id").alias("first_test_id"),
         F.min("imported_at").alias("first_imported_at"),

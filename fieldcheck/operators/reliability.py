@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import clean_text
 from fieldcheck.operators.joins import only_registered
-from fieldcheck.operators.lineage import CONTENT_COLUMNS
+from fieldcheck.operators.lineage import CONTENT_COLUMNS, copies_together
 from fieldcheck.operators.verdicts import worst_daily_outcomes
 
 
@@ -27,10 +27,13 @@ def sensor_drift(tests: DataFrame, as_of: str | dt.date, days: int = 30) -> Data
     end = dt.date.fromisoformat(str(as_of))
     start = end - dt.timedelta(days=days - 1)
     value = F.col("measured_value")
-    readings = (
+    usable = (
         tests.where(F.col("time_tested") < F.lit(str(end + dt.timedelta(days=1))).cast("timestamp_ntz"))
         .where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf")))
         .select(*CONTENT_COLUMNS)
+    )
+    readings = (
+        copies_together(usable)
         .distinct()
         .withColumn("gas", F.upper(clean_text("gas_type")))
         .where(_filled("equipment_id") & _filled("serial") & _filled("gas"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldcheck.plans import imports, notes, reports
+from fieldcheck.plans import analytics, imports, notes, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -104,3 +104,10 @@ def test_matrix_input_is_a_pruned_site_scan(spark, sf001):
     plan = plan_of(verdicts.first_daily_outcomes(site_rows.where("site = 'Kestrel Deep'")))
     scan = next(block for block in plan.split("\n\n") if "Scan parquet" in block and "PushedFilters" in block)
     assert "EqualTo(site,Kestrel Deep)" in scan and "GreaterThanOrEqual(time_tested" in scan
+
+
+@pytest.mark.parametrize("job", [analytics.sensor_drift, analytics.repeated_imports], ids=lambda j: j.__name__)
+def test_copies_are_grouped_only_after_their_shuffle(spark, sf001, job):
+    tree = plan_of(job(spark, sf001)).split("\n\n")[0]
+    assert "Scan parquet" in tree
+    assert "Aggregate" in tree and "Aggregate" not in tree[tree.rindex("Exchange"):]
