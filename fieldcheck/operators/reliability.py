@@ -57,7 +57,8 @@ def technician_failure_ratio(tests: DataFrame) -> DataFrame:
     summed per device and technician, so a device that many technicians test
     is only a few rows when its share of failures is taken.
     """
-    counted = tests.where(F.col("equipment_id").isNotNull() & _filled("employee_id")).select(*CONTENT_COLUMNS).distinct()
+    usable = tests.where(F.col("equipment_id").isNotNull() & _filled("employee_id")).select(*CONTENT_COLUMNS)
+    counted = copies_together(usable).distinct()
     failed = F.count_if(F.col("outcome") == "fail")
     pairs = counted.groupBy("site", "equipment_id", "employee_id").agg(F.count(F.lit(1)).alias("tests"), failed.alias("failures"))
     device = Window.partitionBy("site", "equipment_id")

@@ -106,7 +106,7 @@ def test_matrix_input_is_a_pruned_site_scan(spark, sf001):
     assert "EqualTo(site,Kestrel Deep)" in scan and "GreaterThanOrEqual(time_tested" in scan
 
 
-@pytest.mark.parametrize("job", [analytics.sensor_drift, analytics.repeated_imports], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [analytics.sensor_drift, analytics.technician_failure_ratio, analytics.repeated_imports], ids=lambda j: j.__name__)
 def test_copies_are_grouped_only_after_their_shuffle(spark, sf001, job):
     tree = plan_of(job(spark, sf001)).split("\n\n")[0]
     assert "Scan parquet" in tree
