@@ -43,8 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that benchmark items share."""
-    found = decontamination.find_benchmark_passages(docs.select(F.struct(*docs.columns).alias("_row"), F.col("text")), queries.table(spark, sf_dir, "benchmark"))
-    clean = found.select("_row", F.when(F.size("spans") > 0, decontamination.remove_spans("text", "spans")).otherwise(F.col("text")).alias("text"), (F.size("spans") > 0).alias("cut"))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text"))
+    found = decontamination.find_benchmark_passages(rows, queries.table(spark, sf_dir, "benchmark"), cleaned="text")
+    clean = found.select("_row", "text", (F.size("spans") > 0).alias("cut"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("cut"), F.length("text")).otherwise(F.col("_row.n_chars"))}
     return clean.select(*(changed.get(c, F.col("_row")[c]).cast(t).alias(c) for c, t in docs.dtypes))
 

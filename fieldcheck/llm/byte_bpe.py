@@ -14,10 +14,12 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from collections.abc import Iterable
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,22 +201,32 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     return decode
 
 
+def binary_array(values: Iterable[bytes]) -> pa.Array:
+    """An Arrow array of the values, none of which is kept besides."""
+    data, ends = bytearray(), array("i", [0])
+    for value in values:
+        data += value
+        ends.append(len(data))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def add_round_trip(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add each text's packed token ids and the bytes that these decode to.
 
     Both come from the same Python worker, so there is one vocabulary in memory for
-    each task.  Null and empty texts have no ids and no bytes; repeated rows have the
-    same ones.  Columns of those names are replaced.
+    each task, and are collected in Arrow's form, so each is in memory once.  Null and
+    empty texts have no ids and no bytes; repeated rows have the same ones.  Columns of
+    those names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast((ranks, []))
 
-    @F.pandas_udf("ids binary, decoded binary")
-    def convert(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("ids binary, decoded binary")
+    def convert(texts: pa.Array) -> pa.Array:
         table, kept = shared.value
         if not kept:
             kept += [TextEncoder(table), token_list(table)]
-        packed = [kept[0].encode(t) if t else b"" for t in texts]
-        return pd.DataFrame({"ids": packed, "decoded": [decode_ids(x, kept[1]) for x in packed]})
+        packed = binary_array(kept[0].encode(t.as_py() or "") for t in texts)
+        return pa.StructArray.from_arrays([packed, binary_array(decode_ids(x.as_py(), kept[1]) for x in packed)], ["ids", "decoded"])
 
     both = df.withColumn("_coded", convert(F.col(text).cast("string")))
     return both.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")

@@ -14,7 +14,8 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -169,17 +170,26 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _searcher(spark: SparkSession, phrases: tuple):
-    shared = spark.sparkContext.broadcast(phrases)
-
-    @F.pandas_udf(FOUND)
+def _searcher(blocks: list[Broadcast], clean: bool):
+    @F.pandas_udf(FOUND + ", cleaned string" * clean)
     def search(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(find_in_shard(list(texts), *shared.value), columns=["n_words", "spans", "item_ids"])
+        texts = list(texts)
+        found = [find_in_shard(texts, *phrases.value) for phrases in blocks]
+        rows = found[0] if len(found) == 1 else [_combined(x) for x in zip(*found, strict=True)]
+        out = pd.DataFrame(rows, columns=["n_words", "spans", "item_ids"])
+        if clean:
+            out["cleaned"] = pd.Series([cut_spans(t, r[1]) if r[1] else None for t, r in zip(texts, rows, strict=True)], dtype=object)
+        return out
 
     return search
 
 
-def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+def _combined(found: tuple[tuple, ...]) -> tuple:
+    """What several parts of the benchmark found in one text."""
+    return found[0][0], merge_spans([s for _, spans, _ in found for s in spans]), sorted({i for *_, items in found for i in items})
+
+
+def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", cleaned: str | None = None) -> DataFrame:
     """Add ``n_words``, ``spans`` and ``item_ids`` to every row.
 
     A phrase is ten consecutive words of an item, or a whole shorter item.
@@ -187,48 +197,36 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "te
     and in order; ``item_ids`` the items with an occurring phrase.  Null and empty
     texts have no words and no spans; items without words match nothing; items
     without an id give spans only.  The benchmark is searched in blocks of bounded
-    size, each in its own pass over the texts.  Columns of ``df`` with the names of
-    results are replaced.
+    size, each in its own pass over the texts.  A column named by ``cleaned`` gets the
+    texts without their spans, as ``remove_spans`` gives them, but from the Python
+    worker that finds the spans, so that a task needs only one.  Columns of ``df``
+    with the names of results are replaced.
     """
     spark = df.sparkSession
     items = benchmark.select(benchmark[item].alias("item"), benchmark[item_text].cast("string").alias("body"))
     chars = items.agg(F.sum(F.length("body"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == block)
-        search = _searcher(spark, phrase_table([tuple(r) for r in part.collect()]))
-        found.append(f"_found_{block}")
-        df = df.withColumn(found[-1], search(F.col(text).cast("string")))
-    if blocks == 1:
-        spans, ids = F.col("_found_0.spans"), F.col("_found_0.item_ids")
-    else:
-        spans = _merged(F.array_sort(F.concat(*(F.col(f"{x}.spans") for x in found))))
-        ids = F.array_sort(F.array_distinct(F.concat(*(F.col(f"{x}.item_ids") for x in found))))
-    return df.withColumns({"n_words": F.col("_found_0.n_words"), "spans": spans, "item_ids": ids}).drop(*found)
-
-
-def _merged(spans):
-    def add(done, x):
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["stop"], x["stop"]).alias("stop"))
-        return F.when(x["start"] <= last["stop"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(x)))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start:int,stop:int>>"), add)
-
-
-def cut_spans(text: str, spans) -> str:
+    parts = (items.where(F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == block) for block in range(blocks))
+    phrases = [spark.sparkContext.broadcast(phrase_table([tuple(r) for r in part.collect()])) for part in parts]
+    found = df.withColumn("_found", _searcher(phrases, cleaned is not None)(F.col(text).cast("string")))
+    results = {name: F.col(f"_found.{name}") for name in ("n_words", "spans", "item_ids")}
+    if cleaned is not None:
+        results[cleaned] = F.coalesce("_found.cleaned", F.col(text).cast("string"))
+    return found.withColumns(results).drop("_found")
+
+
+def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the words of the spans and what stands between them."""
     raw = text.encode()
     places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_WORD_BYTES))]
     kept, at = [], 0
-    for span in spans:
-        kept.append(raw[at : places[span["start"]][0]])
-        at = places[span["stop"] - 1][1]
+    for start, stop in spans:
+        kept.append(raw[at : places[start][0]])
+        at = places[stop - 1][1]
     return b"".join([*kept, raw[at:]]).decode()
 
 
 @F.pandas_udf(StringType())
 def remove_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Texts without their spans; those without any stay as they are."""
-    return pd.Series([cut_spans(t, s) if t is not None and s is not None and len(s) else t for t, s in zip(texts, spans, strict=True)], dtype=object)
+    return pd.Series([cut_spans(t, [(x["start"], x["stop"]) for x in s]) if t is not None and s is not None and len(s) else t for t, s in zip(texts, spans, strict=True)], dtype=object)

@@ -182,6 +182,23 @@ def test_passages_are_cut_from_texts(spark):
     assert [r[0] for r in found.select(decontamination.remove_spans("text", "spans")).collect()] == ["Before, ! after", None, "clean"]
 
 
+@pytest.mark.parametrize("block_chars", [50_000_000, 20])
+def test_passages_are_cut_where_they_are_found(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+    docs = spark.createDataFrame([("Before, ONE two-three! four five; after six",), (None,), ("clean",), ("",)], "text string")
+    items = spark.createDataFrame([(1, "one two three"), (2, "three four"), (3, "six"), (None, "five"), (4, None)], "item_id bigint, text string")
+    found = decontamination.find_benchmark_passages(docs, items, cleaned="cut")
+    got = [(r.n_words, [tuple(s) for s in r.spans], r.item_ids, r.cut) for r in found.collect()]
+    assert got == [(8, [(1, 6), (7, 8)], [1, 2, 3], "Before, ; after "), (0, [], [], None), (1, [], [], "clean"), (0, [], [], "")]
+    assert [r.cut for r in found.select(decontamination.remove_spans("text", "spans").alias("cut")).collect()] == [r[3] for r in got]
+
+
+def test_cutting_passages_takes_one_python_worker_a_task(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    plan = corpus_pipeline.cut_benchmark_passages(spark, docs, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_model_probabilities_sum_to_one():
     net = lm_scoring.Network(np.full(20, 0.05))
     for context in ([1, 2, 3], [0, 0, 0]):
