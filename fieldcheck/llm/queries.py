@@ -135,7 +135,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weight of each document for the benchmark's kind of text, and its rank among those drawn."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    weighed = resampling.fit(documents, table(spark, data_dir, "benchmark")).add_weight(documents).drop("text")
+    path = scratch_path(spark, "ngrams")
+    found = resampling.add_ngrams(documents).drop("text")
+    found.write.parquet(path)
+    stored = spark.read.schema(found.schema).parquet(path)
+    model = resampling.fit(stored, table(spark, data_dir, "benchmark"), ngrams="ngrams")
+    weighed = model.add_weight(stored, ngrams="ngrams").drop("ngrams")
     drawn = resampling.draw(weighed, DRAWN_PERCENT, DRAWN_MIN_WORDS)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 

@@ -67,6 +67,17 @@ def test_weights_and_draw_match_brute_force(spark, texts):
     assert [r.doc_id for r in ranked] == [x[0] for x in able[: len(ranked)]]
 
 
+@pytest.mark.parametrize("buckets", [50, 10_000, 70_000])
+def test_stored_ngrams_replace_the_texts(spark, texts, tmp_path, buckets):
+    target = spark.createDataFrame([("the cat",), (None,)], "text string")
+    resampling.add_ngrams(texts, buckets=buckets).drop("text").write.parquet(f"{tmp_path}/ngrams")
+    stored = spark.read.parquet(f"{tmp_path}/ngrams")
+    model, plain = resampling.fit(stored, target, buckets=buckets, ngrams="ngrams"), resampling.fit(texts, target, buckets=buckets)
+    assert (model.gains == plain.gains).all()
+    weighed = model.add_weight(stored, ngrams="ngrams").drop("ngrams")
+    assert Counter(weighed.collect()) == Counter(plain.add_weight(texts).drop("text").collect())
+
+
 def test_nothing_is_drawn_from_an_empty_table(spark, texts):
     none = texts.limit(0)
     assert resampling.draw(resampling.fit(none, none).add_weight(none), 25, 20).count() == 0
