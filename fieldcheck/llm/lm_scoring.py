@@ -24,10 +24,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.llm.frames import ascii_lower, empty_if_null, task_slices
+from fieldcheck.llm.frames import empty_if_null, task_slices
 from fieldcheck.portable import ship_by_value
 from fieldcheck.session import scratch_path, shared_dir
 
@@ -46,20 +48,31 @@ BATCH = 4096
 SCORED = 512
 # Tokens that are scored together.
 RUN = 1 << 17
+# Characters of text that are split into tokens at once.
+SPLIT = 1 << 22
 RATE = 0.1
 # Vectors that travel together when tasks' results are averaged.
 BLOCK = 4096
 END = ""
 
 
-def tokens_of(text: Column) -> Column:
+def tokens_of(texts: pa.Array) -> pa.ListArray:
     """Words between ASCII white space with A-Z lower-cased, then one end token."""
-    return F.concat(F.array_remove(F.split(ascii_lower(text), r"[\x20\x09-\x0D]+"), ""), F.array(F.lit(END)))
+    # The space added to each text leaves an empty word behind it, which is the end.
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), END, " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
 
 
 def count_tokens(texts: DataFrame, text: str = "text") -> DataFrame:
     """``token`` and ``n`` over all rows."""
-    return texts.select(F.explode(tokens_of(empty_if_null(text))).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token, n = pc.value_counts(tokens_of(batch["text"]).flatten()).flatten()
+            yield pa.record_batch({"token": token, "n": n})
+
+    counted = texts.select(empty_if_null(text).alias("text")).mapInArrow(count, "token string, n bigint")
+    return counted.groupBy("token").agg(F.sum("n").alias("n"))
 
 
 class Network:
@@ -93,8 +106,12 @@ class Network:
 
     def mix(self, contexts: np.ndarray) -> np.ndarray:
         """Scaled sum of the context's vectors, and a one for the bias."""
-        out = np.ones((len(contexts), WIDTH + 1), "f4")
-        out[:, :WIDTH] = sum(self.rows.take(contexts[:, j], 0)[:, :WIDTH] * self.scale[j] for j in range(CONTEXT))
+        out = np.zeros((len(contexts), WIDTH + 1), "f4")
+        for j in range(CONTEXT):
+            vectors = self.rows.take(contexts[:, j], 0)
+            vectors *= self.rows[j - CONTEXT]
+            out += vectors
+        out[:, -1] = 1
         return out
 
     def log_probabilities(self, contexts: np.ndarray, entries: np.ndarray) -> np.ndarray:
@@ -162,7 +179,14 @@ class Learner:
         order = np.argsort(index)
         sorted_index = index[order]
         first = np.flatnonzero(np.diff(sorted_index, prepend=-1))
-        found, total = sorted_index[first], np.add.reduceat(steps.take(order, 0), first, axis=0)
+        found, total = sorted_index[first], steps.take(order[first], 0)
+        # Most rows have one step; only the others need sums.
+        counts = np.diff(first, append=len(index))
+        several = np.flatnonzero(counts > 1)
+        if len(several):
+            summed = steps.take(order[np.repeat(counts > 1, counts)], 0)
+            counts = counts[several]
+            total[several] = np.add.reduceat(summed, np.cumsum(counts) - counts, axis=0)
         self.sums[found] += np.einsum("nw,nw->n", total, total) / total.shape[1]
         self.steps[found] += 1
         total *= (RATE / np.sqrt(self.sums[found] + 1e-8))[:, None]
@@ -185,8 +209,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """The same tokens as ``tokens_of``, in UTF-8."""
-    return [*(text or "").encode().lower().split(), END.encode()]
+    """The tokens of one text, in UTF-8."""
+    return tokens_of(pa.array([text or ""])).flatten().cast("binary").to_pylist()
 
 
 def contexts_of(classes: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
@@ -203,17 +227,21 @@ def contexts_of(classes: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray
 class Entries:
     """Where each token stands in the network, and the entries' smoothed counts, the largest first."""
 
-    own: dict[bytes, int]
-    shared: list[int]
+    own: pa.Array
+    own_places: np.ndarray
+    shared: np.ndarray
     sizes: np.ndarray
 
     @property
     def end(self) -> int:
-        return self.own[END.encode()]
+        return self.places([END.encode()])[0]
 
-    def places(self, words: list[bytes]) -> list[int]:
-        own, shared = self.own, self.shared
-        return [own[w] if w in own else shared[crc32(w) % len(shared)] for w in words]
+    def places(self, words: pa.Array | list[bytes]) -> np.ndarray:
+        words = words if isinstance(words, pa.Array) else pa.array(words, "binary")
+        found = pc.index_in(words, self.own).fill_null(-1).to_numpy()
+        out, others = self.own_places[found], np.flatnonzero(found < 0)
+        out[others] = self.shared[[crc32(w) % len(self.shared) for w in words.take(others).to_numpy(zero_copy_only=False)]]
+        return out
 
 
 @dataclass
@@ -245,7 +273,7 @@ def choose_entries(counts: DataFrame) -> Entries:
     order = np.argsort(-sizes, kind="stable")
     place = np.empty(len(order), "i8")
     place[order] = np.arange(len(order))
-    return Entries(dict(zip(names, place.tolist(), strict=False)), place[len(names) :].tolist(), sizes[order])
+    return Entries(pa.array(names, "binary"), place[: len(names)], place[len(names) :], sizes[order])
 
 
 def train(texts: DataFrame, text: str = "text") -> LanguageModel:
@@ -300,19 +328,23 @@ def _packed(block: int, rows: np.ndarray, steps: np.ndarray, values: np.ndarray)
     return pd.DataFrame({"block": [block], "rows": [rows.astype("i4").tobytes()], "steps": [steps.astype("i4").tobytes()], "values": [values.astype("f4").tobytes()]})
 
 
-def entry_runs(texts: pd.Series, entries: Entries) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
+def entry_runs(texts: pd.Series, entries: Entries) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``RUN`` tokens: their words, the words' entries, and where each text starts."""
-    run, ids, starts = [], [], [0]
-    for text in texts:
-        words = words_of(text)
-        run.append(words)
-        ids += entries.places(words)
-        starts.append(len(ids))
-        if len(ids) >= RUN:
-            yield run, np.array(ids), np.array(starts)
-            run, ids, starts = [], [], [0]
-    if run:
-        yield run, np.array(ids), np.array(starts)
+    plain = np.array(["" if text is None else text for text in texts], object)
+    parts = np.cumsum([len(text) for text in plain]) // SPLIT
+    words, places, starts = pa.array([], "binary"), np.zeros(0, "i8"), np.zeros(1, "i8")
+    for part in np.split(plain, np.flatnonzero(np.diff(parts)) + 1):
+        tokens = tokens_of(pa.array(part, "string"))
+        found = tokens.flatten().cast("binary")
+        words, places = pa.concat_arrays([words, found]), np.append(places, entries.places(found))
+        starts = np.append(starts, starts[-1] + tokens.offsets.to_numpy()[1:])
+        while starts[-1] >= RUN:
+            b = np.searchsorted(starts, RUN)
+            end = starts[b]
+            yield words[:end], places[:end], starts[: b + 1]
+            words, places, starts = words[end:], places[end:], starts[b:] - end
+    if len(starts) > 1:
+        yield words, places, starts
 
 
 LEARNT = "block int, rows binary, steps binary, values binary"
@@ -334,9 +366,10 @@ def _scorer(df: DataFrame, model: LanguageModel):
             # An entry of size one is that of an end token that no text had.
             seen = np.add.reduceat(own & (sizes > 0), starts[:-1], dtype="i8")
             counted, scored = (np.add.reduceat(x, starts[:-1]) for x in (np.where(own, sizes, 0), np.where(own, logs, logs - sizes)))
-            for k, words in enumerate(run):
-                rare = [words[i].decode() for i in np.flatnonzero(~own[starts[k] : starts[k + 1]])]
-                rows.append((len(words), seen[k], counted[k], scored[k], rare))
+            others = np.flatnonzero(~own)
+            rare, limits = run.take(others).cast("string").to_numpy(zero_copy_only=False).tolist(), np.searchsorted(others, starts)
+            for k, size in enumerate(np.diff(starts)):
+                rows.append((size, seen[k], counted[k], scored[k], rare[limits[k] : limits[k + 1]]))
         return pd.DataFrame(rows, columns=["n_tokens", "n_counted", "counted", "network", "rare"])
 
     return score

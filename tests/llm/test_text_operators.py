@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -215,6 +216,12 @@ def test_model_tells_infrequent_words_apart_by_context(spark):
     assert sum(scores[k] > scores[300 + k] for k in range(300)) > 270
 
 
+def test_whole_batches_are_split_like_single_texts():
+    rnd = random.Random(6)
+    texts = ["", " ", *("".join(rnd.choices("aBÉé漢 \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\x00", k=rnd.randint(0, 12))) for _ in range(3000))]
+    assert lm_scoring.tokens_of(pa.array(texts)).cast(pa.list_(pa.binary())).to_pylist() == [[*t.encode().lower().split(), b""] for t in texts]
+
+
 @pytest.mark.parametrize("own", [lm_scoring.OWN, 5])
 def test_unigram_scores(texts, monkeypatch, own):
     monkeypatch.setattr(lm_scoring, "OWN", own)
