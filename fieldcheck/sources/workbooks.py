@@ -24,7 +24,7 @@ from collections.abc import Iterator
 from itertools import islice
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +33,18 @@ from fieldcheck.portable import ship_by_value
 ship_by_value(__name__)
 
 CHUNK_ROWS = 10_000
+# Rows of small workbooks are given to Spark together, this many or a few more at a time.
+GATHERED_ROWS = 1_000
 MAX_COLUMNS = 16_384
 SHEET_ROWS_SCHEMA = "row_no long, headers array<string>, cells array<string>, numeric array<boolean>, date_1904 boolean, error string"
-_FIELDS = ["row_no", "headers", "cells", "numeric", "date_1904", "error"]
+_ARROW_TYPES = {
+    "row_no": pa.int64(),
+    "headers": pa.list_(pa.string()),
+    "cells": pa.list_(pa.string()),
+    "numeric": pa.list_(pa.bool_()),
+    "date_1904": pa.bool_(),
+    "error": pa.string(),
+}
 
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 _LETTERS = re.compile("[A-Z]+")
@@ -159,26 +168,37 @@ def decode_workbook(content: bytes | None, with_file_row: bool = False) -> Itera
         data = list(islice(rows, CHUNK_ROWS))
 
 
+def gathered_rows(contents: pa.Array, with_file_row: bool) -> Iterator[tuple[list[int], list[tuple]]]:
+    """Output rows of many workbooks, some at a time, and for each row the place of its workbook."""
+    places: list[int] = []
+    rows: list[tuple] = []
+    for place, content in enumerate(contents):
+        for chunk in decode_workbook(content.as_py(), with_file_row):
+            places += [place] * len(chunk)
+            rows += chunk
+            if len(rows) >= GATHERED_ROWS:
+                yield places, rows
+                places, rows = [], []
+    if rows:
+        yield places, rows
+
+
 def decode_workbooks(files: DataFrame, content: str = "content", with_file_row: bool = False) -> DataFrame:
     """Rows of the workbooks in a column of bytes, with the other columns of their files.
 
     NULL, empty, damaged and legacy ``.xls`` contents give one row with ``error``.
     """
-    others = [f for f in files.schema.fields if f.name != content]
+    others = files.select(*(c for c in files.columns if c != content)).schema
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(len(batch)):
-                kept = {f.name: batch[f.name].iloc[at] for f in others}
-                for rows in decode_workbook(batch[content].iloc[at], with_file_row):
-                    out = pd.DataFrame(rows, columns=_FIELDS).astype({"row_no": "Int64"})
-                    for name, value in kept.items():
-                        out[name] = [value] * len(out)
-                    yield out[[*kept, *_FIELDS]]
-
-    schema = files.select(*(f.name for f in others)).schema
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    return files.select(*schema.fieldNames(), content).mapInPandas(decode, f"{names}, {SHEET_ROWS_SCHEMA}")
+            for places, rows in gathered_rows(batch.column(content), with_file_row):
+                kept = {name: batch.column(name).take(pa.array(places)) for name in others.names}
+                read = {name: pa.array(values, kind) for (name, kind), values in zip(_ARROW_TYPES.items(), zip(*rows))}
+                yield pa.RecordBatch.from_pydict(kept | read)
+
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
+    return files.select(*others.names, content).mapInArrow(decode, f"{names}, {SHEET_ROWS_SCHEMA}")
 
 
 def read_workbooks(spark: SparkSession, paths: str | list[str], glob: str = "*.xls*") -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,22 @@ def test_sound_workbooks_are_decoded_with_the_text_columns_of_their_files(spark)
     assert got == [("one", 2, ["x", "y"], None), ("one", 3, ["z", None], None), ("three", 0, None, "unreadable: BadZipFile"), ("two", 0, None, None)]
 
 
+def test_small_workbooks_are_given_out_together(monkeypatch):
+    monkeypatch.setattr(workbooks, "GATHERED_ROWS", 5)
+    book = workbook(row(1, "a") + row(2, "x") + row(3, "y"))
+    long = workbook(row(1, "a") + "".join(row(n, "z") for n in range(2, 10)))
+    got = [(places, [r[0] for r in rows]) for places, rows in workbooks.gathered_rows(pa.array([book, None, book, book, long, book]), False)]
+    assert got == [([0, 0, 1, 2, 2], [2, 3, None, 2, 3]), ([3, 3] + [4] * 8, [2, 3, *range(2, 10)]), ([5, 5], [2, 3])]
+    assert list(workbooks.gathered_rows(pa.array([], pa.binary()), False)) == []
+
+
+def test_decoded_rows_keep_repeated_missing_and_timed_values_of_their_files(spark):
+    book = bytearray(workbook(row(1, "a") + row(2, "x") + row(3, "y")))
+    files = spark.createDataFrame([(7, "one", DAY, book), (7, None, DAY, book), (8, "", DAY, None)], "id long, name string, at timestamp_ntz, content binary")
+    got = [(r.id, r["name"], r.at, r.row_no) for r in workbooks.decode_workbooks(files.coalesce(1)).collect()]
+    assert got == [(7, "one", DAY, 2), (7, "one", DAY, 3), (7, None, DAY, 2), (7, None, DAY, 3), (8, "", DAY, None)]
+
+
 def test_folders_of_workbooks_are_read_with_their_file_names(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(workbook(row(1, "a") + row(2, "x")))
     (tmp_path / "b.xls").write_bytes(b"not a workbook")
