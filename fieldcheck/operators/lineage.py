@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcheck.operators.components import connected_components
@@ -28,13 +30,29 @@ CONTENT_COLUMNS = [
 ]
 
 
-def copies_together(tests: DataFrame) -> DataFrame:
+def copies_together(tests: DataFrame, by: Sequence[str] = ("source_file", "source_row", "time_tested", "equipment_id")) -> DataFrame:
     """Bring copies of a row into one partition, so that grouping by content needs no further shuffle.
 
     Few rows have copies.  Grouping them before the shuffle too would keep
     nearly every row of a task's input in memory and save nothing.
     """
-    return tests.repartition("source_file", "source_row", "time_tested", "equipment_id")
+    return tests.repartition(*by)
+
+
+def without_copies(tests: DataFrame) -> DataFrame:
+    """One row of each group of copies.
+
+    The rows of a device in one file are shuffled together: they share most
+    texts, so they compress well, and later sums per device start from fewer
+    rows.  A device with very many tests still spreads over its files.  Copies
+    are found by sorting, which holds each row of a task once; grouping by all
+    columns would hold it twice.
+    """
+    # Numbers that tell most rows apart come first, so that sorting seldom compares texts.
+    first = ["source_row", "time_tested"]
+    copies = Window.partitionBy(*first, *(c for c in CONTENT_COLUMNS if c not in first)).orderBy("source_row")
+    placed = copies_together(tests, ["source_file", "equipment_id"]).withColumn("place", F.row_number().over(copies))
+    return placed.where("place = 1").drop("place")
 
 
 def serial_changes(tests: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import clean_text
 from fieldcheck.operators.joins import only_registered
-from fieldcheck.operators.lineage import CONTENT_COLUMNS, copies_together
+from fieldcheck.operators.lineage import CONTENT_COLUMNS, copies_together, without_copies
 from fieldcheck.operators.verdicts import worst_daily_outcomes
 
 
@@ -32,10 +32,10 @@ def sensor_drift(tests: DataFrame, as_of: str | dt.date, days: int = 30) -> Data
         .where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf")))
         .select(*CONTENT_COLUMNS)
     )
+    # Adding 0.0 turns a reading of -0.0 into 0.0.
     readings = (
-        copies_together(usable)
-        .distinct()
-        .withColumn("gas", F.upper(clean_text("gas_type")))
+        without_copies(usable)
+        .withColumns({"gas": F.upper(clean_text("gas_type")), "measured_value": value + F.lit(0.0)})
         .where(_filled("equipment_id") & _filled("serial") & _filled("gas"))
     )
     recent = F.col("time_tested") >= F.lit(str(start)).cast("timestamp_ntz")

@@ -1,14 +1,17 @@
 """Serial groups against union-find, estimated counts within bounds, and risk model quality."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from fieldcheck.operators import lineage, risk
+from fieldcheck.operators import lineage, reliability, risk
 from fieldcheck.plans import analytics, reports
 from fieldcheck.schemas import SENSOR_TESTS
 from fieldcheck.sources.tables import read_tests
+from tests.test_plans import plan_of
 
 
 def union_find_groups(links):
@@ -100,3 +103,33 @@ def test_serial_groups_long_chain(spark):
     got = {r.equipment_id: (r.group_id, r.group_size) for r in lineage.serial_device_groups(spark, tests).collect()}
     want = {f"D{i:04d}": ("D0000", 300) for i in range(300)} | {f"H{i:03d}": ("H000", 50) for i in range(50)}
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def copied_tests(spark):
+    """Invented tests of one sensor: copies, rows that differ from each other in a single cell, and rows without a device."""
+    usual = {
+        "site": "Pit One", "equipment_id": "D1", "serial": "S1", "employee_id": "E1", "time_tested": dt.datetime(2026, 5, 20, 6), "gas_type": " co",
+        "measured_value": 0.0, "outcome": "fail", "source_file": "a.xlsx", "source_row": 2, "imported_at": dt.datetime(2026, 5, 21),
+    }
+    earlier = {"time_tested": dt.datetime(2026, 4, 1, 6), "measured_value": 4.0, "outcome": "pass"}
+    changes = [
+        {}, {"measured_value": -0.0}, {"source_row": 3, "measured_value": -0.0}, earlier, earlier, earlier | {"section": "A"}, earlier | {"shift": "A"},
+        earlier | {"measured_value": 1.0, "source_file": "b.xlsx"}, {"equipment_id": None}, {"equipment_id": None}, {"employee_id": ""}, {"serial": None, "employee_id": None},
+    ]
+    rows = [usual | change | {"test_id": i} for i, change in enumerate(changes)]
+    return spark.createDataFrame([tuple(r.get(f) for f in SENSOR_TESTS.fieldNames()) for r in rows], SENSOR_TESTS)
+
+
+def test_sensor_drift_counts_copies_once(copied_tests):
+    got = [tuple(r) for r in reliability.sensor_drift(copied_tests, "2026-05-31").collect()]
+    # The row without an employee is another reading of the sensor; the one without a serial is none.
+    assert [(*r[:5], str(r[5]), r[6], str(r[7])) for r in got] == [("D1", "S1", "CO", 3, 4, "0.0", 4.0, "0.0")]
+    assert reliability.sensor_drift(copied_tests.limit(0), "2026-05-31").collect() == []
+
+
+@pytest.mark.parametrize("job", [analytics.sensor_drift], ids=lambda j: j.__name__)
+def test_rows_of_a_device_in_one_file_are_shuffled_together(spark, sf0001, job):
+    plan = plan_of(job(spark, sf0001))
+    widest = next(line for line in plan.splitlines() if "hashpartitioning(source_file#" in line)
+    assert "equipment_id#" in widest and "time_tested#" not in widest and "source_row#" not in widest
