@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.columns import clean_text
 from fieldcheck.operators.joins import only_registered
-from fieldcheck.operators.lineage import CONTENT_COLUMNS, copies_together, without_copies
+from fieldcheck.operators.lineage import CONTENT_COLUMNS, without_copies
 from fieldcheck.operators.verdicts import worst_daily_outcomes
 
 
@@ -58,7 +58,7 @@ def technician_failure_ratio(tests: DataFrame) -> DataFrame:
     is only a few rows when its share of failures is taken.
     """
     usable = tests.where(F.col("equipment_id").isNotNull() & _filled("employee_id")).select(*CONTENT_COLUMNS)
-    counted = copies_together(usable).distinct()
+    counted = without_copies(usable)
     failed = F.count_if(F.col("outcome") == "fail")
     pairs = counted.groupBy("site", "equipment_id", "employee_id").agg(F.count(F.lit(1)).alias("tests"), failed.alias("failures"))
     device = Window.partitionBy("site", "equipment_id")

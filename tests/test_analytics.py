@@ -128,7 +128,14 @@ def test_sensor_drift_counts_copies_once(copied_tests):
     assert reliability.sensor_drift(copied_tests.limit(0), "2026-05-31").collect() == []
 
 
-@pytest.mark.parametrize("job", [analytics.sensor_drift], ids=lambda j: j.__name__)
+def test_technician_failure_ratio_counts_copies_once(copied_tests):
+    got = [tuple(r) for r in reliability.technician_failure_ratio(copied_tests).collect()]
+    # Of six different tests of the device two failed; the rows without a device or an employee don't count.
+    assert got == [("E1", 6, 2, 2.0, 1.0)]
+    assert reliability.technician_failure_ratio(copied_tests.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("job", [analytics.sensor_drift, analytics.technician_failure_ratio], ids=lambda j: j.__name__)
 def test_rows_of_a_device_in_one_file_are_shuffled_together(spark, sf0001, job):
     plan = plan_of(job(spark, sf0001))
     widest = next(line for line in plan.splitlines() if "hashpartitioning(source_file#" in line)
